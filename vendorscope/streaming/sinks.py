@@ -1,0 +1,31 @@
+"""Batch-id keyed writes for ``foreachBatch`` sinks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import Window
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch's rows tagged with ``batch_id``.
+
+    Spark's file commit makes the rows of a batch appear together at job
+    commit.  If the same batch is replayed after a failure, its rows are
+    written again with the same id and identical content, which
+    ``latest_per_key`` and ``distinct_batches`` read back as one copy.
+    """
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+
+def distinct_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows appended by ``append_batch``, replayed batches counted once."""
+    return spark.read.parquet(path).dropDuplicates()
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """For running totals written in update mode: the row of the newest batch per key."""
+    rows = spark.read.parquet(path)
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return (rows.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).drop("_rank", "batch_id"))
