@@ -46,3 +46,22 @@ def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
         F.sum("SalesDollars").alias("SalesDollars"),
         F.sum("SalesPrice").alias("SalesPrice"),
         F.sum("SalesQuantity").alias("SalesQuantity"))
+
+
+# Reference SQL (DuckDB dialect) for the drill-downs, at vendor {vendor}.
+VENDOR_PURCHASE_SLICE_SQL = "SELECT * FROM purchases WHERE VendorNumber = {vendor}"
+VENDOR_SALES_SLICE_SQL = "SELECT * FROM retail_sales WHERE VendorNo = {vendor}"
+VENDOR_INVOICE_SLICE_SQL = "SELECT * FROM vendor_invoice WHERE VendorNumber = {vendor}"
+VENDOR_PRICE_SLICE_SQL = "SELECT * FROM purchase_prices WHERE VendorNumber = {vendor}"
+VENDOR_PURCHASES_BY_BRAND_SQL = """
+SELECT Brand, PurchasePrice, CAST(SUM(Quantity) AS BIGINT) AS Quantity, SUM(Dollars) AS Dollars
+FROM purchases WHERE VendorNumber = {vendor} AND Brand IS NOT NULL AND PurchasePrice IS NOT NULL
+GROUP BY Brand, PurchasePrice"""
+VENDOR_PO_COUNT_SQL = """
+SELECT CAST({vendor} AS BIGINT) AS VendorNumber, COUNT(DISTINCT PONumber) AS n_orders,
+       COUNT(*) AS n_invoices
+FROM vendor_invoice WHERE VendorNumber = {vendor}"""
+VENDOR_SALES_BY_BRAND_SQL = """
+SELECT Brand, SUM(SalesDollars) AS SalesDollars, SUM(SalesPrice) AS SalesPrice,
+       CAST(SUM(SalesQuantity) AS BIGINT) AS SalesQuantity
+FROM retail_sales WHERE VendorNo = {vendor} AND Brand IS NOT NULL GROUP BY Brand"""

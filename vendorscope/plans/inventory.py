@@ -97,3 +97,73 @@ def never_sold_products(summary: DataFrame) -> DataFrame:
     return rows.select(*SEVEN_KEYS, "TotalPurchaseQuantity", "TotalPurchaseDollars",
                        tied.cast("decimal(31,2)").alias("tied_up"),
                        sold.isNotNull().alias("sold_match"))
+
+
+# Reference SQL (DuckDB dialect), over the clean CTE of ``kpis.with_kpis``.
+_UNSOLD = "CAST(TotalPurchaseQuantity - TotalSalesQuantity AS DECIMAL(20,0)) * PurchasePrice"
+
+_BUCKETS_SELECT = """
+SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume, ActualPrice,
+       TotalPurchaseQuantity,
+       CAST(TotalPurchaseDollars AS DOUBLE) / NULLIF(CAST(TotalPurchaseQuantity AS DOUBLE), 0)
+         AS UnitPurchasePrice,
+       CASE WHEN TotalPurchaseQuantity <= e.e1 THEN 'Small'
+            WHEN TotalPurchaseQuantity <= e.e2 THEN 'Medium'
+            WHEN TotalPurchaseQuantity IS NOT NULL THEN 'Large' END AS OrderSize
+FROM clean,
+     (SELECT quantile_cont(CAST(TotalPurchaseQuantity AS DOUBLE), 1.0 / 3) AS e1,
+             quantile_cont(CAST(TotalPurchaseQuantity AS DOUBLE), 2.0 / 3) AS e2 FROM clean) e"""
+
+
+def _with_kpis(select_sql: str) -> str:
+    from vendorscope.plans.kpis import with_kpis
+    return with_kpis(select_sql)
+
+
+ORDER_SIZE_BUCKETS_SQL = _with_kpis(_BUCKETS_SELECT)
+
+UNIT_PRICE_BY_ORDER_SIZE_SQL = _with_kpis(f"""
+SELECT l.OrderSize, AVG(b.UnitPurchasePrice) AS UnitPurchasePrice
+FROM (VALUES ('Small'), ('Medium'), ('Large')) l(OrderSize)
+LEFT JOIN ({_BUCKETS_SELECT}) b ON b.OrderSize = l.OrderSize
+GROUP BY l.OrderSize""")
+
+UNIT_PRICE_BOX_BY_ORDER_SIZE_SQL = _with_kpis(f"""
+, b AS (SELECT OrderSize, UnitPurchasePrice AS v FROM ({_BUCKETS_SELECT}) WHERE UnitPurchasePrice IS NOT NULL),
+q AS (SELECT OrderSize, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM b GROUP BY OrderSize)
+SELECT q.OrderSize, n, q1, median, q3,
+       MIN(CASE WHEN v >= q1 - 1.5 * (q3 - q1) AND v <= q3 + 1.5 * (q3 - q1) THEN v END) AS whisker_lo,
+       MAX(CASE WHEN v >= q1 - 1.5 * (q3 - q1) AND v <= q3 + 1.5 * (q3 - q1) THEN v END) AS whisker_hi,
+       COUNT(CASE WHEN v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1) THEN 1 END) AS n_outliers
+FROM q JOIN b ON q.OrderSize = b.OrderSize
+GROUP BY q.OrderSize, n, q1, median, q3""").replace("clean)\n, b AS", "clean), b AS")
+
+def _total_unsold_sql() -> str:
+    from vendorscope.plans.ranking import AMOUNT_LABEL_SQL
+    label = AMOUNT_LABEL_SQL.format(x="total_unsold_value")
+    return _with_kpis(f"""
+SELECT total_unsold_value, {label} AS total_label
+FROM (SELECT COALESCE(SUM({_UNSOLD}), 0) AS total_unsold_value FROM clean)""")
+
+
+TOTAL_UNSOLD_CAPITAL_SQL = _total_unsold_sql()
+
+UNSOLD_CAPITAL_BY_VENDOR_SQL = _with_kpis(f"""
+SELECT VendorName, SUM({_UNSOLD}) AS UnsoldInventoryValue FROM clean GROUP BY VendorName""")
+
+SLOW_MOVING_VENDORS_SQL = _with_kpis("""
+SELECT VendorName, AVG(StockTurnover) AS StockTurnover FROM clean WHERE StockTurnover < 1
+GROUP BY VendorName ORDER BY StockTurnover, VendorName LIMIT 10""")
+
+OVERSOLD_PRODUCTS_SQL = _with_kpis("""
+SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume, ActualPrice,
+       TotalPurchaseQuantity, TotalSalesQuantity, TotalSalesQuantity - TotalPurchaseQuantity AS excess
+FROM kpis WHERE TotalSalesQuantity > TotalPurchaseQuantity""")
+
+NEVER_SOLD_PRODUCTS_SQL = _with_kpis("""
+SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume, ActualPrice,
+       TotalPurchaseQuantity, TotalPurchaseDollars,
+       CAST(TotalPurchaseQuantity AS DECIMAL(20,0)) * PurchasePrice AS tied_up,
+       TotalSalesQuantity IS NOT NULL AS sold_match
+FROM summary WHERE TotalSalesQuantity IS NULL OR TotalSalesQuantity = 0""")

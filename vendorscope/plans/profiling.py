@@ -176,3 +176,117 @@ def outlier_rows(kpis: DataFrame) -> DataFrame:
 def correlation_matrix(clean: DataFrame) -> DataFrame:
     """Pearson r of every ordered pair of numeric KPI columns."""
     return pearson_matrix(clean, NUMERIC_KPI_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect), over the CTEs of ``kpis.with_kpis``.
+def _with_kpis(select_sql: str) -> str:
+    from vendorscope.plans.kpis import with_kpis
+    return with_kpis(select_sql)
+
+
+def _long(table: str, keys: str = "") -> str:
+    """Unpivot the numeric KPI columns of ``table`` into (keys, col_name, value double)."""
+    parts = [f"SELECT {keys}'{c}' AS col_name, CAST({c} AS DOUBLE) AS value FROM {table}"
+             for c in NUMERIC_KPI_COLUMNS]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Summary columns with the Spark type names the summary is declared with.
+SUMMARY_DTYPES = [
+    ("VendorNumber", "bigint"), ("VendorName", "string"), ("Brand", "bigint"),
+    ("Description", "string"), ("PurchasePrice", "decimal(10,2)"), ("ActualPrice", "decimal(10,2)"),
+    ("Volume", "string"), ("TotalPurchaseQuantity", "bigint"), ("TotalPurchaseDollars", "decimal(25,2)"),
+    ("TotalSalesQuantity", "bigint"), ("TotalSalesDollars", "decimal(25,2)"),
+    ("TotalSalesPrice", "decimal(20,2)"), ("TotalExciseTax", "decimal(25,2)"),
+    ("FreightCost", "decimal(25,2)"),
+]
+
+
+def _column_profile_sql() -> str:
+    from vendorscope.plans.summary import SUMMARY_CTE_SQL
+    parts = [f"SELECT '{c}' AS col_name, '{t}' AS dtype, COUNT(*) - COUNT({c}) AS n_null FROM summary"
+             for c, t in SUMMARY_DTYPES]
+    return "WITH " + SUMMARY_CTE_SQL + "\n" + "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+NUMERIC_COLUMNS_SQL = _with_kpis("SELECT " + ", ".join(NUMERIC_KPI_COLUMNS) + " FROM kpis")
+
+DISTINCT_VALUES_SQL = _with_kpis("""
+SELECT DISTINCT 'VendorName' AS col_name, VendorName AS value FROM kpis
+UNION ALL
+SELECT DISTINCT 'Description' AS col_name, Description AS value FROM kpis""")
+
+MIN_GROSS_PROFIT_SQL = _with_kpis(
+    "SELECT MIN(COALESCE(TotalSalesDollars, 0) - COALESCE(TotalPurchaseDollars, 0)) "
+    "AS min_gross_profit FROM summary")
+
+VOLUME_CAST_SQL = """
+SELECT Volume, volume_ml, volume_ml IS NOT NULL AS parsed FROM (
+  SELECT DISTINCT Volume,
+         CASE WHEN regexp_full_match(trim(Volume, ' ' || chr(9) || chr(10) || chr(13)),
+                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(trim(Volume, ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END AS volume_ml
+  FROM purchase_prices WHERE Volume IS NOT NULL)"""
+
+DESCRIBE_NUMERIC_SQL = _with_kpis(f"""
+SELECT col_name, COUNT(value) AS n, AVG(value) AS mean, stddev_samp(value) AS std,
+       MIN(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, MAX(value) AS max
+FROM ({_long('kpis')}) GROUP BY col_name""")
+
+QUANTILE_THRESHOLDS_SQL = _with_kpis("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col_name, {p} AS p, quantile_cont(CAST({c} AS DOUBLE), {p}) AS value FROM clean"
+    for c in THRESHOLD_COLUMNS for p in THRESHOLD_PROBS))
+
+_BOX_SELECT = """
+q AS (SELECT col_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM lv WHERE value IS NOT NULL GROUP BY col_name),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)"""
+
+BOX_STATS_SQL = _with_kpis(f"""
+, lv AS ({_long('kpis')}), {_BOX_SELECT}
+SELECT f.col_name, q1, median, q3,
+       MIN(CASE WHEN value >= lo AND value <= hi THEN value END) AS whisker_lo,
+       MAX(CASE WHEN value >= lo AND value <= hi THEN value END) AS whisker_hi,
+       COUNT(CASE WHEN value < lo OR value > hi THEN 1 END) AS n_outliers
+FROM f JOIN lv ON f.col_name = lv.col_name WHERE value IS NOT NULL
+GROUP BY f.col_name, q1, median, q3""")
+
+OUTLIER_ROWS_SQL = _with_kpis(f"""
+, lv AS ({_long('kpis', 'VendorNumber AS vn, VendorName AS vname, Brand AS br, Description AS de, ')}),
+{_BOX_SELECT}
+SELECT vn AS VendorNumber, vname AS VendorName, br AS Brand, de AS Description, lv.col_name, value
+FROM lv JOIN f ON lv.col_name = f.col_name WHERE value < lo OR value > hi""")
+
+KPI_HISTOGRAMS_SQL = _with_kpis(f"""
+, lv AS (SELECT 'kpis' AS source, * FROM ({_long('kpis')})
+         UNION ALL SELECT 'clean' AS source, * FROM ({_long('clean')})),
+r AS (SELECT source, col_name,
+             CASE WHEN MIN(value) = MAX(value) THEN MIN(value) - 0.5 ELSE MIN(value) END AS a,
+             CASE WHEN MIN(value) = MAX(value) THEN MAX(value) + 0.5 ELSE MAX(value) END AS b
+      FROM lv WHERE value IS NOT NULL GROUP BY source, col_name),
+e AS (SELECT source, col_name, i AS bin,
+             a + (i - 1) * ((b - a) / 30) AS lo,
+             CASE WHEN i = 30 THEN b ELSE a + i * ((b - a) / 30) END AS hi
+      FROM r, range(1, 31) t(i)),
+c AS (SELECT e.source, e.col_name, e.bin, COUNT(lv.value) AS n
+      FROM e LEFT JOIN lv ON lv.source = e.source AND lv.col_name = e.col_name
+        AND lv.value >= e.lo AND (lv.value < e.hi OR (e.bin = 30 AND lv.value <= e.hi))
+      GROUP BY e.source, e.col_name, e.bin)
+SELECT e.source, e.col_name, e.bin, e.lo, e.hi, c.n
+FROM e JOIN c ON e.source = c.source AND e.col_name = c.col_name AND e.bin = c.bin""")
+
+CORRELATION_MATRIX_SQL = _with_kpis("""
+SELECT x.c AS col_x, y.c AS col_y,
+       CASE WHEN regr_count(y.v, x.v) >= 2 AND regr_sxx(y.v, x.v) > 0 AND regr_syy(y.v, x.v) > 0
+            THEN CASE WHEN x.c = y.c THEN 1.0
+                      ELSE regr_sxy(y.v, x.v) / sqrt(regr_sxx(y.v, x.v) * regr_syy(y.v, x.v)) END
+       END AS r
+FROM (SELECT row_number() OVER () AS rid, * FROM clean) t,
+     LATERAL (SELECT * FROM (VALUES """ + ", ".join(
+    f"('{c}', CAST(t.{c} AS DOUBLE))" for c in NUMERIC_KPI_COLUMNS) + """) v(c, v)) x,
+     LATERAL (SELECT * FROM (VALUES """ + ", ".join(
+    f"('{c}', CAST(t.{c} AS DOUBLE))" for c in NUMERIC_KPI_COLUMNS) + """) v(c, v)) y
+GROUP BY x.c, y.c""")

@@ -56,3 +56,28 @@ def price_list_conflicts(prices: DataFrame) -> DataFrame:
         F.min("Price").alias("min_price"),
         F.max("Price").alias("max_price"))
         .where(F.col("n_rows") >= 2))
+
+
+# Reference SQL (DuckDB dialect).
+UNMATCHED_SALES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM retail_sales),
+pairs AS (
+  SELECT DISTINCT p.VendorNumber, p.Brand FROM purchases p
+  WHERE p.PurchasePrice > 0 AND p.Brand IN (SELECT Brand FROM purchase_prices))
+SELECT VendorNo, Brand, COUNT(*) AS n_lines, CAST(SUM(SalesQuantity) AS BIGINT) AS TotalSalesQuantity,
+       SUM(SalesDollars) AS TotalSalesDollars
+FROM s WHERE VendorNo IS NOT NULL AND Brand IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pairs WHERE pairs.VendorNumber = s.VendorNo AND pairs.Brand = s.Brand)
+GROUP BY VendorNo, Brand"""
+
+UNPRICED_PURCHASES_SQL = """
+SELECT VendorNumber, Brand, COUNT(*) AS n_lines, CAST(SUM(Quantity) AS BIGINT) AS Quantity,
+       SUM(Dollars) AS Dollars
+FROM (SELECT DISTINCT * FROM purchases) p
+WHERE NOT EXISTS (SELECT 1 FROM purchase_prices pp WHERE pp.Brand = p.Brand)
+GROUP BY VendorNumber, Brand"""
+
+PRICE_LIST_CONFLICTS_SQL = """
+SELECT Brand, COUNT(*) AS n_rows, COUNT(DISTINCT VendorNumber) AS n_vendors,
+       COUNT(DISTINCT Price) AS n_prices, MIN(Price) AS min_price, MAX(Price) AS max_price
+FROM purchase_prices GROUP BY Brand HAVING COUNT(*) >= 2"""

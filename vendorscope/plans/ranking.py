@@ -124,7 +124,7 @@ def vendor_pareto_classes(spend: DataFrame, a_share: float = 0.8, b_share: float
     ranked = _global_running_sum(spend, "spend",
                                  [F.col("spend").desc_nulls_last(), F.col("VendorNumber").asc()])
     cum_share = F.try_divide(F.col("running").cast("double"), F.nullif(total, F.lit(0.0)))
-    before = F.try_divide((F.col("running") - F.col("spend")).cast("double"),
+    before = F.try_divide((F.col("running") - F.coalesce(F.col("spend"), F.lit(0))).cast("double"),
                           F.nullif(total, F.lit(0.0)))
     klass = (F.when(F.col("rank") == 1, "A")
              .when(before < a_share, "A")
@@ -159,3 +159,103 @@ def _global_running_sum(df: DataFrame, value: str, order: list, slices: int | No
             .withColumns({"rank": F.col("_rn") + F.col("_n_before"),
                           "running": F.col("_run") + F.col("_s_before")})
             .drop("_slice", "_rn", "_run", "_n_before", "_s_before"))
+
+
+# Reference SQL (DuckDB dialect), each over the clean CTE of ``kpis.with_kpis``.
+# Amount labels: two decimals of the amount in millions or thousands, halves
+# to even, else the plain amount with one trailing zero dropped.
+AMOUNT_LABEL_SQL = """CASE
+  WHEN {x} >= 1000000 THEN printf('%.2f', round_even(CAST({x} AS DECIMAL(38,2)) / 1000000, 2)) || 'M'
+  WHEN {x} >= 1000 THEN printf('%.2f', round_even(CAST({x} AS DECIMAL(38,2)) / 1000, 2)) || 'K'
+  ELSE regexp_replace(printf('%.2f', CAST({x} AS DECIMAL(38,2))), '(\\.[0-9])0$', '\\1') END"""
+
+
+def _label(x: str) -> str:
+    return AMOUNT_LABEL_SQL.format(x=x)
+
+
+def _with_kpis(select_sql: str) -> str:
+    from vendorscope.plans.kpis import with_kpis
+    return with_kpis(select_sql)
+
+
+TOP_VENDORS_BY_SALES_SQL = _with_kpis(f"""
+SELECT VendorName, TotalSalesDollars, {_label('TotalSalesDollars')} AS sales_label FROM (
+  SELECT VendorName, SUM(TotalSalesDollars) AS TotalSalesDollars FROM clean GROUP BY VendorName)
+ORDER BY TotalSalesDollars DESC, VendorName LIMIT 10""")
+
+TOP_BRANDS_BY_SALES_SQL = _with_kpis(f"""
+SELECT Description, TotalSalesDollars, {_label('TotalSalesDollars')} AS sales_label FROM (
+  SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars FROM clean GROUP BY Description)
+ORDER BY TotalSalesDollars DESC, Description LIMIT 10""")
+
+TOP_CATEGORIES_SQL = _with_kpis("""
+SELECT * FROM (SELECT 'VendorName' AS col_name, VendorName AS value, COUNT(*) AS n FROM clean
+               GROUP BY VendorName ORDER BY n DESC, value LIMIT 10)
+UNION ALL
+SELECT * FROM (SELECT 'Description' AS col_name, Description AS value, COUNT(*) AS n FROM clean
+               GROUP BY Description ORDER BY n DESC, value LIMIT 10)""")
+
+BRAND_PERFORMANCE_SQL = _with_kpis("""
+SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars, AVG(ProfitMargin) AS ProfitMargin
+FROM clean GROUP BY Description""")
+
+VENDOR_PERFORMANCE_SQL = _with_kpis("""
+SELECT VendorName, SUM(TotalPurchaseDollars) AS TotalPurchaseDollars,
+       SUM(GrossProfit) AS GrossProfit, SUM(TotalSalesDollars) AS TotalSalesDollars
+FROM clean GROUP BY VendorName""")
+
+_CONTRIBUTION_SELECT = """
+SELECT VendorName, TotalPurchaseDollars, GrossProfit, TotalSalesDollars,
+       CAST(TotalPurchaseDollars AS DOUBLE)
+         / NULLIF(SUM(CAST(TotalPurchaseDollars AS DOUBLE)) OVER (), 0) AS PurchaseContribution
+FROM (SELECT VendorName, SUM(TotalPurchaseDollars) AS TotalPurchaseDollars,
+             SUM(GrossProfit) AS GrossProfit, SUM(TotalSalesDollars) AS TotalSalesDollars
+      FROM clean GROUP BY VendorName)"""
+
+PURCHASE_CONTRIBUTION_SQL = _with_kpis(_CONTRIBUTION_SELECT)
+
+_TOP_PURCHASERS_SELECT = f"""
+SELECT VendorName,
+       {_label('TotalPurchaseDollars_num')} AS TotalPurchaseDollars,
+       {_label('GrossProfit_num')} AS GrossProfit,
+       {_label('TotalSalesDollars_num')} AS TotalSalesDollars,
+       PurchaseContribution, TotalPurchaseDollars_num, GrossProfit_num, TotalSalesDollars_num
+FROM (SELECT VendorName,
+             round_even(CAST(TotalPurchaseDollars AS DOUBLE) * 100, 0) / 100 AS TotalPurchaseDollars_num,
+             round_even(CAST(GrossProfit AS DOUBLE) * 100, 0) / 100 AS GrossProfit_num,
+             round_even(CAST(TotalSalesDollars AS DOUBLE) * 100, 0) / 100 AS TotalSalesDollars_num,
+             round_even(share * 100, 0) / 100 AS PurchaseContribution
+      FROM (SELECT *, PurchaseContribution AS share FROM ({_CONTRIBUTION_SELECT})
+            ORDER BY share DESC, VendorName LIMIT 10))"""
+TOP_VENDORS_BY_PURCHASES_SQL = _with_kpis(_TOP_PURCHASERS_SELECT)
+
+TOP_VENDOR_SHARES_SQL = _with_kpis(f"""
+SELECT VendorName,
+       round_even(TotalSalesDollars_num * 100 / NULLIF(SUM(TotalSalesDollars_num) OVER (), 0), 1)
+         AS sales_share_pct,
+       round_even(TotalPurchaseDollars_num * 100 / NULLIF(SUM(TotalPurchaseDollars_num) OVER (), 0), 1)
+         AS purchase_share_pct,
+       round_even(GrossProfit_num * 100 / NULLIF(SUM(GrossProfit_num) OVER (), 0), 1)
+         AS profit_share_pct
+FROM ({_TOP_PURCHASERS_SELECT})""")
+
+VENDOR_PARETO_CLASSES_SQL = """
+WITH spend AS (
+  SELECT VendorNumber, SUM(Dollars) AS spend FROM (SELECT DISTINCT * FROM purchases)
+  WHERE PurchasePrice > 0 GROUP BY VendorNumber),
+ranked AS (
+  SELECT VendorNumber, spend,
+         CAST(ROW_NUMBER() OVER (ORDER BY spend DESC NULLS LAST, VendorNumber) AS INTEGER) AS rank,
+         SUM(spend) OVER (ORDER BY spend DESC NULLS LAST, VendorNumber
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         SUM(spend) OVER () AS total
+  FROM spend)
+SELECT VendorNumber, spend, rank,
+       CAST(running AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS cum_share,
+       CASE WHEN rank = 1 THEN 'A'
+            WHEN CAST(running - COALESCE(spend, 0) AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) < 0.8 THEN 'A'
+            WHEN CAST(running - COALESCE(spend, 0) AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) < 0.95 THEN 'B'
+            ELSE 'C' END AS class
+FROM ranked
+"""

@@ -44,3 +44,13 @@ def stored_counts(spark: SparkSession, store_root: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "n_rows") for name in REFRESHED]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _refresh_counts_sql() -> str:
+    from vendorscope.plans.kpis import with_kpis
+    return with_kpis("\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS n_rows FROM {name}" for name in REFRESHED))
+
+
+# Reference SQL (DuckDB dialect): row counts of the three published tables.
+KPIS_REFRESH_SQL = _refresh_counts_sql()

@@ -61,3 +61,34 @@ def margin_t_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
     return welch_t_test(cohorts, "ProfitMargin", "cohort", "top", "low", alpha).select(
         "n_top", "mean_top", "var_top", "n_low", "mean_low", "var_low",
         "t", "dof", "p", "reject")
+
+
+# Reference SQL (DuckDB dialect), over the clean CTE of ``kpis.with_kpis``.
+def _with_kpis(select_sql: str) -> str:
+    from vendorscope.plans.kpis import with_kpis
+    return with_kpis(select_sql)
+
+
+PROMOTION_CANDIDATES_SQL = _with_kpis("""
+, brands AS (SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars,
+                    AVG(ProfitMargin) AS ProfitMargin FROM clean GROUP BY Description),
+cuts AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.15) AS low,
+                quantile_cont(ProfitMargin, 0.85) AS high FROM brands)
+SELECT Description, TotalSalesDollars, ProfitMargin FROM brands, cuts
+WHERE CAST(TotalSalesDollars AS DOUBLE) <= low AND ProfitMargin >= high
+ORDER BY TotalSalesDollars, Description""")
+
+_COHORTS_SELECT = """
+SELECT * FROM (
+  SELECT 'top' AS cohort, VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume,
+         ActualPrice, TotalSalesDollars, ProfitMargin
+  FROM clean WHERE CAST(TotalSalesDollars AS DOUBLE) >=
+        (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.75) FROM clean)
+  UNION ALL
+  SELECT 'low' AS cohort, VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume,
+         ActualPrice, TotalSalesDollars, ProfitMargin
+  FROM clean WHERE CAST(TotalSalesDollars AS DOUBLE) <=
+        (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.25) FROM clean))
+WHERE ProfitMargin IS NOT NULL"""
+
+SALES_COHORTS_SQL = _with_kpis(_COHORTS_SELECT)

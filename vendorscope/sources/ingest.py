@@ -70,3 +70,20 @@ def load_raw_tables(spark: SparkSession, tables_dir: str, store_root: str,
             (F.col("kept") - F.col("bad")).alias("rows_written")))
     store.commit_run(spark, store_root, run_id)
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB dialect): the counts a load over the raw tables reports.
+def _load_counts_sql() -> str:
+    parts = []
+    for name in RAW_TABLES:
+        bad = " OR ".join(f"{c} IS NULL" for c in REQUIRED_VALUES[name])
+        kept = f"(SELECT DISTINCT * FROM {name})" if name in LINE_IDS else name
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS rows_read, "
+            f"(SELECT COUNT(*) FROM {name}) - (SELECT COUNT(*) FROM {kept}) AS rows_repeated, "
+            f"(SELECT COUNT(*) FROM {kept} WHERE {bad}) AS rows_quarantined, "
+            f"(SELECT COUNT(*) FROM {kept} WHERE NOT ({bad})) AS rows_written")
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAD_RAW_TABLES_SQL = _load_counts_sql()

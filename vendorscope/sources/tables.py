@@ -87,3 +87,15 @@ def table_shape(df: DataFrame, n_cols: int | None = None) -> DataFrame:
     cols = len(df.columns) if n_cols is None else n_cols
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows", F.lit(cols).cast("int").alias("n_cols"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the raw tables.
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS n_rows FROM {name}" for name in RAW_TABLES)
+
+TABLE_PREVIEW_SQL = """
+SELECT * FROM vendor_invoice
+ORDER BY PONumber NULLS FIRST, VendorNumber NULLS FIRST, VendorName NULLS FIRST,
+         InvoiceDate NULLS FIRST, PODate NULLS FIRST, PayDate NULLS FIRST, Quantity NULLS FIRST,
+         Dollars NULLS FIRST, Freight NULLS FIRST, Approval NULLS FIRST
+LIMIT 5"""

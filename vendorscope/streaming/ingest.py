@@ -82,3 +82,13 @@ def run_ingest(spark: SparkSession, name: str, source: str, work_dir: str,
     query.awaitTermination()
     return accepted_lines(spark, name, f"{work_dir}/out")
 
+
+
+# Reference SQL (DuckDB dialect): the accepted lines once the whole table has streamed.
+STREAM_SALES_INGEST_SQL = """
+SELECT DISTINCT * FROM retail_sales
+WHERE SalesQuantity IS NOT NULL AND SalesDollars IS NOT NULL AND SalesPrice IS NOT NULL"""
+
+STREAM_PURCHASE_INGEST_SQL = """
+SELECT DISTINCT * FROM purchases
+WHERE PurchasePrice IS NOT NULL AND Quantity IS NOT NULL AND Dollars IS NOT NULL"""

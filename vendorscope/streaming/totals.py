@@ -99,3 +99,16 @@ def run_daily_vendor_sales(spark: SparkSession, source: str, work_dir: str,
         F.col("SalesDollars").cast("decimal(25,2)"))
     late_counts = latest_per_key(spark, late_out, ["VendorNo", "day"])
     return totals, late_counts
+
+
+# Reference SQL (DuckDB dialect): the totals once the whole stream has been read.
+STREAM_FREIGHT_TOTALS_SQL = """
+SELECT VendorNumber, SUM(Freight) AS FreightCost, COUNT(*) AS n_invoices
+FROM vendor_invoice GROUP BY VendorNumber"""
+
+STREAM_DAILY_VENDOR_SALES_SQL = """
+SELECT VendorNo, CAST(SalesDate AS DATE) AS day, COUNT(*) AS n_lines,
+       CAST(SUM(SalesQuantity) AS BIGINT) AS SalesQuantity, SUM(SalesDollars) AS SalesDollars
+FROM (SELECT DISTINCT * FROM retail_sales)
+WHERE LoadedAt <= SalesDate + INTERVAL 8 DAY
+GROUP BY VendorNo, day"""
