@@ -12,6 +12,10 @@ aggregation buffer, so a large (or hot) group ends up in one task's memory.
 4. Only the buckets holding a target rank are sorted, each within its own
    task, and the values at the target ranks are read off.
 
+The (value, multiplicity) table is checkpointed once, so the input is
+computed a single time however many passes follow, and its measured size
+decides whether a single bounded buffer per group suffices.
+
 The quantile at probability p uses the linear rule: over the n sorted values
 v[0..n-1], h = p(n - 1) and the result is v[floor h] + (h - floor h) *
 (v[floor h + 1] - v[floor h]).
@@ -24,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorscope.operators.materialize import materialize
+
 _ALL = "_all_rows"
 
 
@@ -39,60 +45,87 @@ def _join_bounded(big: DataFrame, small: DataFrame, keys: list[str], bounded: bo
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), buckets: int = 256) -> DataFrame:
+                    group_cols: Sequence[str] = (), buckets: int = 256,
+                    max_buffered: int = 2_000_000) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
     Returns one row per (group, p) for every group holding at least one
     non-NULL value: the group columns, ``p`` and ``value`` (double).
+
+    The distinct (value, multiplicity) table is materialized first and its
+    size checked: when it has at most ``max_buffered`` rows, no group can
+    hold more, so Spark's exact ``percentile`` with frequencies runs as one
+    aggregate whose per-group buffer is bounded by that check.  Beyond it
+    the bucketed plan above is used, which never gathers a group.
     """
     data, g = _grouping(df.select(*group_cols, F.col(value_col).cast("double").alias("_v")),
                         group_cols)
-    bounded = not group_cols
     vals = (data.where(F.col("_v").isNotNull())
             .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    vals = materialize(vals)
+    if vals.count() <= max_buffered:
+        out = _buffered_quantiles(vals, g, probs)
+    else:
+        out = _bucketed_quantiles(vals, g, probs, buckets, bounded=not group_cols)
+    return out.select(*group_cols, "p", "value")
+
+
+def _buffered_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
+    prob_list = [float(p) for p in probs]
+    q = vals.groupBy(*g).agg(F.percentile("_v", prob_list, F.col("_c")).alias("_q"))
+    prob_arr = F.array(*[F.lit(p) for p in prob_list])
+    return q.select(*g, F.inline(F.arrays_zip(prob_arr.alias("p"), F.col("_q").alias("value"))))
+
+
+def _bucketed_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float], buckets: int,
+                        bounded: bool) -> DataFrame:
     cuts = [i / buckets for i in range(1, buckets)]
-    stats = vals.groupBy(*g).agg(
-        F.sum("_c").alias("_n"),
+    sketch = vals.groupBy(*g).agg(
         F.percentile_approx("_v", cuts, max(1000, 4 * buckets)).alias("_cuts"))
-
-    bucketed = _join_bounded(vals, stats.select(*g, "_cuts"), g, bounded).select(
+    bucketed = _join_bounded(vals, sketch, g, bounded).select(
         *g, "_v", "_c", F.size(F.filter("_cuts", lambda s: s < F.col("_v"))).alias("_b"))
 
+    # One row per group: bucket ids in order with their first rank and size.
     per_bucket = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
     layout = per_bucket.groupBy(*g).agg(
-        F.sort_array(F.collect_list(F.struct("_start", "_bc", "_b"))).alias("_layout"))
+        F.sort_array(F.collect_list(F.struct("_b", "_bc"))).alias("_l"))
+    layout = layout.withColumn("_ends", F.transform(
+        "_l", lambda x, i: F.aggregate(F.slice("_l", 1, i + 1), F.lit(0).cast("bigint"),
+                                       lambda acc, y: acc + y["_bc"])))
+    layout = layout.withColumn("_n", F.element_at("_ends", -1))
 
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (stats.select(*g, "_n", F.explode(prob_arr).alias("p"))
-               .withColumn("_h", F.col("p") * (F.col("_n") - 1))
+    targets = layout.select(*g, "_l", "_ends", "_n", F.explode(prob_arr).alias("p"))
+    targets = (targets.withColumn("_h", F.col("p") * (F.col("_n") - 1))
                .withColumn("_lo", F.floor("_h").cast("bigint"))
                .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
                .withColumn("_frac", F.col("_h") - F.col("_lo")))
 
-    ranks = targets.select(*g, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    located = _join_bounded(ranks, layout, g, bounded).select(
-        *g, "_r", F.get(F.filter("_layout", lambda x: (x["_start"] <= F.col("_r"))
-                                 & (F.col("_r") < x["_start"] + x["_bc"])), 0).alias("_slot"))
-    needed = (located.groupBy(*g, F.col("_slot._b").alias("_b"), F.col("_slot._start").alias("_bs"))
-              .agg(F.collect_set("_r").alias("_ranks")))
+    def bucket_of(rank):
+        # Index of the first bucket whose end exceeds the rank.
+        return F.size(F.filter("_ends", lambda e: e <= rank))
+
+    ranks = targets.select(*g, "_l", "_ends", F.explode(F.array("_lo", "_hi")).alias("_r"))
+    ranks = ranks.withColumn("_i", bucket_of(F.col("_r")))
+    ranks = ranks.select(*g, "_r",
+                         F.element_at("_l", F.col("_i") + 1)["_b"].alias("_b"),
+                         (F.element_at("_ends", F.col("_i") + 1)
+                          - F.element_at("_l", F.col("_i") + 1)["_bc"]).alias("_bs"))
+    needed = ranks.groupBy(*g, "_b", "_bs").agg(F.collect_set("_r").alias("_ranks"))
 
     in_bucket = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    rows = (bucketed.join(needed, [*g, "_b"])
+    rows = (_join_bounded(bucketed, needed, [*g, "_b"], bounded)
             .withColumn("_end", F.col("_bs") + F.sum("_c").over(in_bucket))
             .withColumn("_begin", F.col("_end") - F.col("_c")))
-    hits = rows.select(*g, "_v", F.explode(F.filter(
-        "_ranks", lambda r: (F.col("_begin") <= r) & (r < F.col("_end")))).alias("_r"))
-
-    lo = hits.select(*g, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = hits.select(*g, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    value = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    value = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(value)
-    out = (targets.join(lo, [*g, "_lo"]).join(hi, [*g, "_hi"])
-           .select(*group_cols, "p", value.alias("value")))
-    return out
+    hits = rows.select(*g, F.explode(F.filter(
+        "_ranks", lambda r: (F.col("_begin") <= r) & (r < F.col("_end")))).alias("_r"), "_v")
+    found = hits.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at"))
+
+    vlo = F.element_at("_at", F.col("_lo"))
+    vhi = F.element_at("_at", F.col("_hi"))
+    value = F.when(F.col("_frac") == 0, vlo).otherwise(vlo + F.col("_frac") * (vhi - vlo))
+    return _join_bounded(targets, found, g, bounded).select(*g, "p", value.alias("value"))
 
 
 def approx_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],

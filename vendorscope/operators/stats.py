@@ -153,12 +153,17 @@ def _kde_setup(long_df: DataFrame, g: list[str], value: str, points: int, bins_f
 
 def _kde_sum(weighted: DataFrame, moments: DataFrame, g: list[str], points: int,
              at: str, weight: str) -> DataFrame:
-    """Sum Gaussian kernels centred at ``at`` with weights over the evaluation grid."""
+    """Sum Gaussian kernels centred at ``at`` with weights over the evaluation grid.
+
+    Each centre is paired with the grid indices by ``explode(sequence(...))``
+    and the kernel is plain column arithmetic, so the whole step stays in
+    generated code; the sum per grid point combines map-side.
+    """
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = weighted.select(*g, F.posexplode(F.transform(grid, lambda i: F.col(weight) * F.exp(
-        -0.5 * F.pow((F.col("_min") + i * F.col("_dx") - F.col(at)) / F.col("_h"), 2)))).alias("i", "_k"))
-    sums = contrib.groupBy(*g, "i").agg(F.sum("_k").alias("_sum"))
+    on_grid = weighted.select(*g, at, weight, "_min", "_dx", "_h",
+                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    z = (F.col("_min") + F.col("i") * F.col("_dx") - F.col(at)) / F.col("_h")
+    sums = on_grid.groupBy(*g, "i").agg(F.sum(F.col(weight) * F.exp(-0.5 * z * z)).alias("_sum"))
     out = sums.join(F.broadcast(moments), g)
     density = F.col("_sum") * norm / (F.col("_n") * F.col("_h"))
     x = F.when(F.col("i") == points - 1, F.col("_max")).otherwise(F.col("_min") + F.col("i") * F.col("_dx"))
@@ -215,28 +220,28 @@ def binned_density_curve(long_df: DataFrame, group_cols: Sequence[str], points:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` over pairwise-complete rows.
 
-    One aggregation pass computes co-moments for the upper triangle; r is
-    NULL when fewer than two complete rows exist or either column is constant
-    over them, and the lower triangle mirrors the upper exactly.
+    Each row emits its value pairs for the upper triangle (diagonal
+    included); one grouped aggregation over the pairs merges co-moments
+    (``regr_*``, numerically stable, skipping rows where either value is
+    NULL) with map-side partial aggregation, so the shuffle carries one
+    small state per pair and task.  r is NULL when fewer than two complete
+    rows exist or either column is constant over them; the lower triangle
+    mirrors the upper exactly.
     """
     cols = list(cols)
-    aggs = []
-    names = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            tag = f"{i}_{cols.index(y)}"
-            xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
-            aggs += [F.regr_count(yv, xv).alias(f"n{tag}"), F.regr_sxx(yv, xv).alias(f"sxx{tag}"),
-                     F.regr_syy(yv, xv).alias(f"syy{tag}"), F.regr_sxy(yv, xv).alias(f"sxy{tag}")]
-            names.append((x, y, tag))
-    moments = df.agg(*aggs)
-    cells = []
-    for x, y, tag in names:
-        n, sxx, syy, sxy = (F.col(f"{k}{tag}") for k in ("n", "sxx", "syy", "sxy"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if x == y else sxy / F.sqrt(sxx * syy)
-        r = F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        cells.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), r.alias("r")))
-        if x != y:
-            cells.append(F.struct(F.lit(y).alias("col_x"), F.lit(x).alias("col_y"), r.alias("r")))
-    return moments.select(F.inline(F.array(*cells)))
+    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
+    cells = F.array(*[F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"),
+                               F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+                      for x, y in pairs])
+    moments = df.select(F.inline(cells)).groupBy("col_x", "col_y").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("col_x") == F.col("col_y"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
+    r = F.when(ok, r)
+    both = F.when(F.col("col_x") == F.col("col_y"),
+                  F.array(F.struct(F.col("col_x"), F.col("col_y"), r.alias("r")))).otherwise(
+        F.array(F.struct(F.col("col_x"), F.col("col_y"), r.alias("r")),
+                F.struct(F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"), r.alias("r"))))
+    return moments.select(F.inline(both))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vendorscope.functions.amounts import abbreviate_amount
 from vendorscope.functions.kpi import unit_purchase_price, unsold_inventory_value
+from vendorscope.operators.materialize import materialize
 from vendorscope.operators.quantiles import exact_quantiles
 from vendorscope.operators.stats import box_stats
 from vendorscope.operators.topk import top_k
@@ -23,6 +24,7 @@ def order_size_buckets(clean: DataFrame, labels: tuple[str, str, str] = ORDER_SI
     when at most the second edge, else the third: equal quantities always
     share a label and coinciding edges give the lowest label.
     """
+    clean = materialize(clean)
     q = exact_quantiles(clean, "TotalPurchaseQuantity", [1 / 3, 2 / 3])
     e1 = q.where(F.col("p") < 0.5).select("value").scalar()
     e2 = q.where(F.col("p") > 0.5).select("value").scalar()
@@ -50,8 +52,8 @@ def unit_price_by_order_size(buckets: DataFrame,
 
 def unit_price_box_by_order_size(buckets: DataFrame) -> DataFrame:
     """Box-plot figures of unit purchase price per order-size label present."""
-    rows = buckets.where(F.col("UnitPurchasePrice").isNotNull()).select(
-        "OrderSize", F.col("UnitPurchasePrice").alias("value"))
+    rows = materialize(buckets.where(F.col("UnitPurchasePrice").isNotNull()).select(
+        "OrderSize", F.col("UnitPurchasePrice").alias("value")))
     figures, _ = box_stats(rows, ["OrderSize"])
     return figures.select("OrderSize", "n", "q1", "median", "q3", "whisker_lo",
                           "whisker_hi", "n_outliers")

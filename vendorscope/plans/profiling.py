@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vendorscope.functions.kpi import plain_gross_profit
 from vendorscope.functions.text import parse_volume
+from vendorscope.operators.materialize import materialize
 from vendorscope.operators.quantiles import approx_quantiles, exact_quantiles, widen
 from vendorscope.operators.stats import (
     binned_density_curve,
@@ -87,14 +88,13 @@ def volume_cast(prices: DataFrame, strict: bool = False) -> DataFrame:
         "parsed", F.col("volume_ml").isNotNull())
 
 
-def _describe(kpis: DataFrame, quartiles: DataFrame) -> DataFrame:
-    values = long_values(kpis, NUMERIC_KPI_COLUMNS)
+def _describe(values: DataFrame, quartiles: DataFrame) -> DataFrame:
     v = F.col("value")
     moments = values.groupBy("col_name").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"), F.max(v).alias("max"))
     wide = widen(quartiles, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["col_name"])
-    names = F.broadcast(_column_list(kpis.sparkSession, NUMERIC_KPI_COLUMNS))
+    names = F.broadcast(_column_list(values.sparkSession, NUMERIC_KPI_COLUMNS))
     return (names.join(moments, "col_name", "left").join(wide, "col_name", "left")
             .select("col_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     "mean", "std", "min", "p25", "p50", "p75", "max"))
@@ -102,16 +102,16 @@ def _describe(kpis: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def describe_numeric(kpis: DataFrame) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of every numeric KPI column."""
-    q = exact_quantiles(long_values(kpis, NUMERIC_KPI_COLUMNS), "value",
-                        [0.25, 0.5, 0.75], ["col_name"])
-    return _describe(kpis, q)
+    values = materialize(long_values(kpis, NUMERIC_KPI_COLUMNS))
+    q = exact_quantiles(values, "value", [0.25, 0.5, 0.75], ["col_name"])
+    return _describe(values, q)
 
 
 def approx_describe_numeric(kpis: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``describe_numeric`` with sketch-based quartiles (rank error under n / accuracy)."""
-    q = approx_quantiles(long_values(kpis, NUMERIC_KPI_COLUMNS), "value",
-                         [0.25, 0.5, 0.75], ["col_name"], accuracy)
-    return _describe(kpis, q)
+    values = materialize(long_values(kpis, NUMERIC_KPI_COLUMNS))
+    q = approx_quantiles(values, "value", [0.25, 0.5, 0.75], ["col_name"], accuracy)
+    return _describe(values, q)
 
 
 def _thresholds(clean: DataFrame, quantiles: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def approx_quantile_thresholds(clean: DataFrame, accuracy: int = 10000) -> DataF
 def _per_source(sources: dict[str, DataFrame], build) -> DataFrame:
     parts = []
     for name, df in sources.items():
-        values = long_values(df, NUMERIC_KPI_COLUMNS)
+        values = materialize(long_values(df, NUMERIC_KPI_COLUMNS))
         parts.append(build(values).select(F.lit(name).alias("source"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -159,14 +159,14 @@ def approx_density_curves(sources: dict[str, DataFrame], points: int = 200) -> D
 
 def box_stats(kpis: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every numeric KPI column with values."""
-    figures, _ = box_figures(long_values(kpis, NUMERIC_KPI_COLUMNS), ["col_name"])
+    figures, _ = box_figures(materialize(long_values(kpis, NUMERIC_KPI_COLUMNS)), ["col_name"])
     return figures.select("col_name", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def outlier_rows(kpis: DataFrame) -> DataFrame:
     """Every (KPI row, column) whose value lies strictly outside the column's box-plot fences."""
-    values = long_values(kpis, NUMERIC_KPI_COLUMNS, keys=ROW_LABEL)
-    _, fences = box_figures(long_values(kpis, NUMERIC_KPI_COLUMNS), ["col_name"])
+    values = materialize(long_values(kpis, NUMERIC_KPI_COLUMNS, keys=ROW_LABEL))
+    _, fences = box_figures(values, ["col_name"])
     v = F.col("value")
     return (values.where(v.isNotNull()).join(F.broadcast(fences), "col_name")
             .where((v < F.col("_lo")) | (v > F.col("_hi")))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendorscope.operators.materialize import materialize
 from vendorscope.operators.quantiles import exact_quantiles
 from vendorscope.operators.stats import welch_t_test
 
@@ -19,9 +20,15 @@ SEVEN_KEYS = ["VendorNumber", "VendorName", "Brand", "Description",
               "PurchasePrice", "Volume", "ActualPrice"]
 
 
-def quantile_value(df: DataFrame, col: str, p: float):
-    """The exact p-quantile of ``col`` over ``df`` as a scalar-subquery Column."""
-    return exact_quantiles(df, col, [p]).select("value").scalar()
+def quantile_values(df: DataFrame, col: str, probs: list[float]) -> list:
+    """Exact quantiles of ``col`` over ``df`` at ``probs``, as scalar-subquery Columns.
+
+    All probabilities come from one quantile job; each Column picks its value
+    out of the same small result.
+    """
+    q = exact_quantiles(df, col, probs)
+    return [q.where(F.abs(F.col("p") - F.lit(float(p))) < 1e-12).select("value").scalar()
+            for p in probs]
 
 
 def promotion_candidates(brands: DataFrame, low_sales: float = 0.15,
@@ -32,8 +39,9 @@ def promotion_candidates(brands: DataFrame, low_sales: float = 0.15,
     bounds are its own quantiles: sales at or below the ``low_sales``
     quantile and margin at or above the ``high_margin`` quantile.
     """
-    low = quantile_value(brands, "TotalSalesDollars", low_sales)
-    high = quantile_value(brands, "ProfitMargin", high_margin)
+    brands = materialize(brands)
+    (low,) = quantile_values(brands, "TotalSalesDollars", [low_sales])
+    (high,) = quantile_values(brands, "ProfitMargin", [high_margin])
     picked = brands.where((F.col("TotalSalesDollars").cast("double") <= low)
                           & (F.col("ProfitMargin") >= high))
     return picked.select("Description", "TotalSalesDollars", "ProfitMargin").orderBy(
@@ -47,8 +55,8 @@ def sales_cohorts(clean: DataFrame, low: float = 0.25, high: float = 0.75) -> Da
     quantiles are equal; rows with NULL ProfitMargin are dropped.
     """
     sales = F.col("TotalSalesDollars").cast("double")
-    top_cut = quantile_value(clean, "TotalSalesDollars", high)
-    low_cut = quantile_value(clean, "TotalSalesDollars", low)
+    clean = materialize(clean)
+    top_cut, low_cut = quantile_values(clean, "TotalSalesDollars", [high, low])
     cols = [*SEVEN_KEYS, "TotalSalesDollars", "ProfitMargin"]
     rows = clean.where(F.col("ProfitMargin").isNotNull())
     parts = [rows.where(sales >= top_cut).select(F.lit("top").alias("cohort"), *cols),
