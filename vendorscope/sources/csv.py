@@ -12,8 +12,9 @@ from vendorscope.sources.schemas import PURCHASES
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = PURCHASES) -> DataFrame:
     """Read CSV files with a header row using the declared schema (no inference).
 
-    Empty fields are NULL; quoted fields may hold commas, quotes (doubled) and
-    line breaks; timestamps are ISO text.  A value that does not fit its
+    Empty fields are NULL (an empty quoted text field too); quoted fields may hold commas, quotes (doubled) and
+    line breaks; timestamps are ISO text.  Leading and trailing spaces in
+    text are kept as they are.  A value that does not fit its
     column fails the read (FAILFAST) instead of silently becoming NULL.
     """
     return (spark.read.schema(schema)
@@ -21,6 +22,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = PURCHASES) -
             .option("mode", "FAILFAST")
             .option("multiLine", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .csv(path))
