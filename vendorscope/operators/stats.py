@@ -230,12 +230,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    cells = F.array(*[F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"),
-                               F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-                      for x, y in pairs])
-    moments = df.select(F.inline(cells)).groupBy("col_x", "col_y").agg(
+    # Pairs are keyed by their position (an int hashes and compares faster
+    # than two strings on every exploded row); names are attached after.
+    cells = F.array(*[F.struct(F.lit(k).alias("_k"), F.col(x).cast("double").alias("x"),
+                               F.col(y).cast("double").alias("y"))
+                      for k, (x, y) in enumerate(pairs)])
+    moments = df.select(F.inline(cells)).groupBy("_k").agg(
         F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    name_at = F.col("_k") + 1
+    moments = moments.select(
+        F.element_at(F.array(*[F.lit(x) for x, _ in pairs]), name_at).alias("col_x"),
+        F.element_at(F.array(*[F.lit(y) for _, y in pairs]), name_at).alias("col_y"),
+        "n", "sxx", "syy", "sxy")
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(F.col("col_x") == F.col("col_y"), F.lit(1.0)).otherwise(
         F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
