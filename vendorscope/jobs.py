@@ -361,8 +361,16 @@ def approx_quantile_thresholds(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _kpis_and_clean(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The numeric KPI columns, stored once, and the clean rows filtered from them.
+
+    Both profiles read the one stored table, so the four-table summary runs
+    a single time per job; the per-column unpivot is a narrow step redone on
+    each pass rather than a sixteen-times-longer table written out.
+    """
+    from vendorscope.operators.materialize import materialize
+    from vendorscope.plans.kpis import NUMERIC_KPI_COLUMNS
     from vendorscope.plans.kpis import profitable_rows as clean_of
-    kpis = kpi_rows(spark, tables_dir)
+    kpis = materialize(kpi_rows(spark, tables_dir).select(*NUMERIC_KPI_COLUMNS))
     return {"kpis": kpis, "clean": clean_of(kpis)}
 
 
