@@ -159,13 +159,15 @@ def approx_density_curves(sources: dict[str, DataFrame], points: int = 200) -> D
 
 def box_stats(kpis: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every numeric KPI column with values."""
-    figures, _ = box_figures(materialize(long_values(kpis, NUMERIC_KPI_COLUMNS)), ["col_name"])
+    wide = materialize(kpis.select(*NUMERIC_KPI_COLUMNS))
+    figures, _ = box_figures(long_values(wide, NUMERIC_KPI_COLUMNS), ["col_name"])
     return figures.select("col_name", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def outlier_rows(kpis: DataFrame) -> DataFrame:
     """Every (KPI row, column) whose value lies strictly outside the column's box-plot fences."""
-    values = materialize(long_values(kpis, NUMERIC_KPI_COLUMNS, keys=ROW_LABEL))
+    wide = materialize(kpis.select(*dict.fromkeys([*ROW_LABEL, *NUMERIC_KPI_COLUMNS])))
+    values = long_values(wide, NUMERIC_KPI_COLUMNS, keys=ROW_LABEL)
     _, fences = box_figures(values, ["col_name"])
     v = F.col("value")
     return (values.where(v.isNotNull()).join(F.broadcast(fences), "col_name")
