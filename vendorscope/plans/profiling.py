@@ -102,14 +102,14 @@ def _describe(values: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def describe_numeric(kpis: DataFrame) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of every numeric KPI column."""
-    values = materialize(long_values(kpis, NUMERIC_KPI_COLUMNS))
+    values = long_values(materialize(kpis.select(*NUMERIC_KPI_COLUMNS)), NUMERIC_KPI_COLUMNS)
     q = exact_quantiles(values, "value", [0.25, 0.5, 0.75], ["col_name"])
     return _describe(values, q)
 
 
 def approx_describe_numeric(kpis: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``describe_numeric`` with sketch-based quartiles (rank error under n / accuracy)."""
-    values = materialize(long_values(kpis, NUMERIC_KPI_COLUMNS))
+    values = long_values(materialize(kpis.select(*NUMERIC_KPI_COLUMNS)), NUMERIC_KPI_COLUMNS)
     q = approx_quantiles(values, "value", [0.25, 0.5, 0.75], ["col_name"], accuracy)
     return _describe(values, q)
 
