@@ -6,25 +6,31 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "vendorscope",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the library expects.
 
     Adaptive query execution stays on so Spark can coalesce small shuffle
     partitions, split skewed join partitions and turn a join into a broadcast
     join once the real size of one side is known.  The session time zone is
     UTC; the tables store wall-clock timestamps that are read as UTC.
+
+    ``shuffle_partitions`` is set only when given: on a cluster the
+    configured count (sized so a partition fits an executor's memory at the
+    data's scale) stays in force, and adaptive execution coalesces it down
+    where a stage turns out small.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
