@@ -120,9 +120,10 @@ def vendor_pareto_classes(spend: DataFrame, a_share: float = 0.8, b_share: float
     computes its own running sum and row number, and a bounded table of slice
     totals (one row per slice) turns those into global offsets.
     """
-    total = spend.select(F.sum("spend").cast("double")).scalar()
     ranked = _global_running_sum(spend, "spend",
-                                 [F.col("spend").desc_nulls_last(), F.col("VendorNumber").asc()])
+                                 [F.col("spend").desc_nulls_last(), F.col("VendorNumber").asc()],
+                                 with_total=True)
+    total = F.col("total").cast("double")
     cum_share = F.try_divide(F.col("running").cast("double"), F.nullif(total, F.lit(0.0)))
     before = F.try_divide((F.col("running") - F.coalesce(F.col("spend"), F.lit(0))).cast("double"),
                           F.nullif(total, F.lit(0.0)))
@@ -134,12 +135,15 @@ def vendor_pareto_classes(spend: DataFrame, a_share: float = 0.8, b_share: float
                          cum_share.alias("cum_share"), klass.alias("class"))
 
 
-def _global_running_sum(df: DataFrame, value: str, order: list, slices: int | None = None) -> DataFrame:
+def _global_running_sum(df: DataFrame, value: str, order: list, slices: int | None = None,
+                        with_total: bool = False) -> DataFrame:
     """Add ``rank`` (1-based row number) and ``running`` (inclusive running sum) in ``order``.
 
     Range partitioning splits the ordered rows into contiguous slices; the
     per-slice counts and sums (one row per slice, a bounded table) give each
-    slice its offset.  Each task only sorts its own slice.
+    slice its offset.  Each task only sorts its own slice.  With
+    ``with_total`` the grand total, summed from the same slice table, is
+    added as ``total``, so no separate pass over the input is needed.
     """
     n_slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n_slices, *order).withColumn("_slice", F.spark_partition_id())
@@ -154,11 +158,14 @@ def _global_running_sum(df: DataFrame, value: str, order: list, slices: int | No
     offsets = per_slice.select(
         "_slice",
         F.coalesce(F.sum("_n").over(upto), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_s").over(upto), F.lit(0)).alias("_s_before"))
-    return (local.join(F.broadcast(offsets), "_slice")
-            .withColumns({"rank": F.col("_rn") + F.col("_n_before"),
-                          "running": F.col("_run") + F.col("_s_before")})
-            .drop("_slice", "_rn", "_run", "_n_before", "_s_before"))
+        F.coalesce(F.sum("_s").over(upto), F.lit(0)).alias("_s_before"),
+        F.sum("_s").over(Window.partitionBy()).alias("_s_all"))
+    out = (local.join(F.broadcast(offsets), "_slice")
+           .withColumns({"rank": F.col("_rn") + F.col("_n_before"),
+                         "running": F.col("_run") + F.col("_s_before")}))
+    if with_total:
+        out = out.withColumnRenamed("_s_all", "total")
+    return out.drop("_slice", "_rn", "_run", "_n_before", "_s_before", "_s_all")
 
 
 # Reference SQL (DuckDB dialect), each over the clean CTE of ``kpis.with_kpis``.
