@@ -465,6 +465,12 @@ def vendor_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.vendor_sales_trend(monthly_vendor_sales(spark, tables_dir))
 
 
+def vendor_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight as a percent of goods billed, per vendor and invoice month."""
+    from vendorscope.plans import operations
+    return operations.vendor_freight_share(read_table(spark, tables_dir, "vendor_invoice"))
+
+
 def vendor_landed_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: profit after freight and excise tax."""
     from vendorscope.plans import operations
