@@ -471,6 +471,13 @@ def vendor_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.vendor_freight_share(read_table(spark, tables_dir, "vendor_invoice"))
 
 
+def monthly_stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold over units received, per vendor and calendar month."""
+    from vendorscope.plans import operations
+    t = read_raw_tables(spark, tables_dir)
+    return operations.monthly_stock_turnover(t.purchases, t.retail_sales)
+
+
 def vendor_landed_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: profit after freight and excise tax."""
     from vendorscope.plans import operations
