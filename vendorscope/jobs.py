@@ -478,6 +478,12 @@ def monthly_stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.monthly_stock_turnover(t.purchases, t.retail_sales)
 
 
+def brand_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand: log-log slope of monthly units sold on the month's average price."""
+    from vendorscope.plans import operations
+    return operations.brand_price_elasticity(read_table(spark, tables_dir, "retail_sales"))
+
+
 def vendor_landed_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: profit after freight and excise tax."""
     from vendorscope.plans import operations
