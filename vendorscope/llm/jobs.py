@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorscope.llm import decontaminate, language, mixing, quality, simhash, token_files
+from vendorscope.llm import (decontaminate, language, mixing, pages, personal_data, quality, repeats, simhash,
+                             token_files, vector_search)
 from vendorscope.llm.common import held_out, read, work_path
 
 
@@ -67,3 +68,27 @@ def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "token-files")
     token_files.write(read(spark, tables_dir, "documents"), "doc_id", "text", path, tokenizer_text(), end_id=2)
     return token_files.read_ids(spark, path, with_ids=False).drop("ids")
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = read(spark, tables_dir, "pages").select("page_id", "url", pages.extract(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all the others."""
+    return vector_search.top_k(read(spark, tables_dir, "embeddings"), "vec_id", "embedding",
+                               F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of over 50 words that a document shares with another one."""
+    return repeats.repeated_passages(read(spark, tables_dir, "documents"), "doc_id", "text", least=51)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card or phone numbers."""
+    docs = read(spark, tables_dir, "documents")
+    field = personal_data.train(docs, "text", "doc_id")
+    return docs.select("doc_id", personal_data.find(F.col("text"), field).alias("p")).select("doc_id", "p.*")

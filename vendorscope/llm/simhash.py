@@ -163,23 +163,43 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """One row per row of ``docs``: its key, ``text_hash``, ``fingerprint`` and ``component_id``.
+    """One row per row of ``docs``: its key, ``row_hash``, ``fingerprint``, ``component_id`` and ``group``.
 
     Texts whose fingerprints differ in at most ``max_bits`` bits (an even
     number) are linked; ``component_id`` is the smallest key reachable over
     links, the row's own included.  Null and empty texts have fingerprint zero
     and are linked like any other.  A null key stays null and never names a
-    component unless no other key is in it.
+    component unless no other key is in it; ``group`` tells components apart
+    even then.  ``row_hash`` is ``row_hash(key, text)``.
     """
     if max_bits % 2 or max_bits < 0 or max_bits > 4:
         raise ValueError("max_bits must be 0, 2 or 4")
-    rows = store(docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"),
+    rows = store(docs.select(F.col(key).alias("doc_id"), row_hash(F.col(key), F.col(text)).alias("row_hash"),
                              fingerprint(F.col(text), shingle).alias("print")), "fingerprints")
     prints = store(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(_links(prints, max_bits // 2))
     grouped = store(prints.join(roots.withColumnRenamed("node", "print"), "print", "left")
                     .select("print", "first", F.coalesce("root", "print").alias("root")), "groups")
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = grouped.join(smallest, "root").select("print", "component_id")
+    names = grouped.join(smallest, "root").select("print", "component_id", F.col("root").alias("group"))
     return rows.join(names, "print").select(
-        "doc_id", "text_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", "row_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "group")
+
+
+def row_hash(key: Column, text: Column) -> Column:
+    """128 bits that tell rows with another key or text apart, also where either is null."""
+    return F.struct(F.xxhash64(key, text).alias("a"), F.xxhash64(F.lit("row"), text, key).alias("b"))
+
+
+def one_of_each(docs: DataFrame, key: str, text: str, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the row with the smallest key stays.
+
+    Null keys come last; between equal keys a hash of the text decides, and of
+    rows that repeat both, one stays.
+    """
+    found = near_duplicates(docs, key, text, shingle, max_bits)
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first"))
+    kept = first.select("first.row_hash.a", "first.row_hash.b")
+    rows = docs.select(F.struct("*").alias("row"), row_hash(F.col(key), F.col(text)).alias("h"))
+    rows = rows.select("row", "h.a", "h.b").join(kept, ["a", "b"], "left_semi")
+    return rows.dropDuplicates(["a", "b"]).select("row.*")
