@@ -13,13 +13,17 @@ The files are Parquet tables, so Spark writes and reads them in any store:
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,40 +32,72 @@ from vendorscope.llm.common import delete_stored, store
 
 MOST_BITS = 18
 STEP = 64
-#: A single blank between two other characters: byte-level tokenizers never join what it separates.
-BREAK = re.compile(r"(?<=\S) (?=\S)")
-ODD_BLANKS = re.compile(r"\s\s|^\s|\s$")
+#: Byte-level tokenizers never join a blank to the character before it, unless that is a blank, too.
+BREAK = re.compile(r"(?<=\S) ")
+BLANK_BEFORE_BLANK = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 
 
 class WordIds(dict):
     """Remembers the ids of each word (with the blank before it), up to a bounded number of words."""
 
-    limit = 400_000
+    limit = 300_000
 
-    def __init__(self, tokenizer, kind: str):
-        self.tokenizer, self.kind = tokenizer, kind
+    def __init__(self, tokenizer: Tokenizer, kind: str):
+        self.tokenizer, self.kind, self.code = tokenizer, kind, {"<u2": "H", "<u4": "I"}[kind]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the unknown ones of ``words`` in one go; a final full stop or comma is a token of its own."""
+    def learn(self, words: list[str]) -> None:
+        """Encode the unknown ones of ``words`` in one go; a full stop or comma behind a letter is a token of its own."""
         if len(self) > self.limit:
             self.clear()
-        ends = [w for w in words if w not in self and w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        new = [w for w in words.difference(ends).union(w[:-1] for w in ends).union(".,") if w not in self]
-        for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[w] = np.array(e.ids, dtype=self.kind).tobytes()
+        unknown = {w for w in words if w not in self}
+        ends = [w for w in unknown if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
+        new = list(unknown.difference(ends).union([w[:-1] for w in ends], ".,").difference(self))
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[w] = array(self.code, e.ids).tobytes()
         for w in ends:
             self[w] = self[w[:-1]] + self[w[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for t in texts:
-            first, *others = BREAK.split(t) if ODD_BLANKS.search(t) else t.split(" ")
-            split.append([first, *[" " + w for w in others]])
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-
-def splits_at_blanks(tokenizer) -> bool:
+        """The ids of each text: every distinct word is looked up once, then set in wherever it stands."""
+        column = pa.array(texts, pa.string())
+        odd = pc.match_substring_regex(column, BLANK_BEFORE_BLANK).to_numpy(zero_copy_only=False)
+        out: list[bytes] = [b""] * len(texts)
+        for which, split in ((~odd, lambda c: pc.split_pattern(c, " ")),
+                             (odd, lambda c: pa.array([BREAK.split(t) for t in c.to_pylist()], pa.list_(pa.string())))):
+            if which.any():
+                for i, ids in zip(np.flatnonzero(which), self._set_in(split(column.filter(pa.array(which)))), strict=True):
+                    out[i] = ids
+        return out
+
+    def _set_in(self, lists: pa.ListArray) -> list[bytes]:
+        words = lists.flatten().dictionary_encode()
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        firsts = np.append(0, ends[:-1])
+        known = words.dictionary.to_pylist()
+        at = words.indices.to_numpy().astype(np.int64)
+        distinct = [" " + w for w in known] + [known[i] for i in at[firsts]]  # a text's first word has no blank before it
+        at[firsts] = len(known) + np.arange(len(firsts))
+        self.learn(distinct)
+        ids = [self[w] for w in distinct]
+        size = np.dtype(self.kind).itemsize
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // size
+        flat, begins = np.frombuffer(b"".join(ids), self.kind), np.cumsum(lengths) - lengths
+        n = lengths[at]
+        upto = np.cumsum(n)
+        joined = flat[np.repeat(begins[at] - upto + n, n) + np.arange(upto[-1])].tobytes()
+        cuts = np.append(0, upto[ends - 1]) * size
+        return [joined[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, kind: str) -> tuple[Tokenizer, WordIds | None]:
+    """Kept between the tasks of a worker process, which then knows the frequent words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
+    tool = Tokenizer.from_str(tokenizer)
+    return tool, WordIds(tool, kind) if splits_at_blanks(tool) else None
+
+
+def splits_at_blanks(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer works on words with the blank before them, and changes no text first."""
     rules = json.loads(tokenizer.to_str())
     before = rules.get("pre_tokenizer") or {}
@@ -69,7 +105,7 @@ def splits_at_blanks(tokenizer) -> bool:
             and not before.get("add_prefix_space") and before.get("use_regex", True))
 
 
-def encode(text: Column, tokenizer: str, end_id: int, kind: str = "<u4", batch_chars: int = 2_000_000) -> Column:
+def encode(text: Column, tokenizer: str, end_id: int, kind: str = "<u4", batch_chars: int = 4_000_000) -> Column:
     """The ids of each whole text as little-endian integers of NumPy type ``kind``, then ``end_id``.
 
     ``tokenizer`` is the serialised tokenizer.  Null counts as empty.
@@ -77,8 +113,7 @@ def encode(text: Column, tokenizer: str, end_id: int, kind: str = "<u4", batch_c
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tool = Tokenizer.from_str(tokenizer)
-        words = WordIds(tool, kind) if splits_at_blanks(tool) else None
+        tool, words = _encoder(tokenizer, kind)
         end = np.array([end_id], dtype=kind).tobytes()
         for texts in batches:
             texts, out = ["" if t is None else t for t in texts], []
@@ -86,7 +121,7 @@ def encode(text: Column, tokenizer: str, end_id: int, kind: str = "<u4", batch_c
             for k in np.unique(turn):
                 part = [texts[i] for i in np.flatnonzero(turn == k)]
                 out += words.encode(part) if words is not None else [
-                    np.array(e.ids, dtype=kind).tobytes() for e in tool.encode_batch(part, add_special_tokens=False)]
+                    np.array(e.ids, dtype=kind).tobytes() for e in tool.encode_batch_fast(part, add_special_tokens=False)]
             yield pd.Series([o + end for o in out], dtype=object)
 
     return encoded(text)
@@ -134,21 +169,31 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def write_block(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, bytes]:
-    """The codes of ``ids`` in a row, and the bit offset of every ``STEP``-th of them."""
+def write_blocks(blocks: list[np.ndarray], lengths: np.ndarray, codes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """For each block of ids: their codes in a row, and the bit offset of every ``STEP``-th of them."""
+    n = np.array([len(b) for b in blocks], dtype=np.int64)
+    ids = np.concatenate(blocks)
     bits = lengths[ids].astype(np.int64)
-    starts = np.cumsum(bits) - bits
-    total = int(bits.sum())
+    upto = np.append(0, np.cumsum(bits))
+    firsts = np.cumsum(n) - n
+    begins = upto[firsts]
+    size = -(-(upto[firsts + n] - begins) // 8)  # a block begins at a whole byte
+    byte = np.append(0, np.cumsum(size))
+    inside = upto[:-1] - np.repeat(begins, n)
+    starts = inside + np.repeat(8 * byte[:-1], n)
     # each code is put into the 64-bit window that begins at its first byte
     shifted = codes[ids] << (64 - bits - starts % 8).astype(np.uint64)
-    out = np.zeros(total // 8 + 8, dtype=np.uint8)
+    out = np.zeros(byte[-1] + 8, dtype=np.uint8)
+    first = np.flatnonzero(np.diff(starts // 8, prepend=-1))
     for k in range((MOST_BITS + 14) // 8):  # a code touches so many bytes at most
-        byte = ((shifted >> np.uint64(56 - 8 * k)) & np.uint64(255)).astype(np.uint8)
-        at = starts // 8 + k
-        first = np.flatnonzero(np.diff(at, prepend=-1))
+        part = ((shifted >> np.uint64(56 - 8 * k)) & np.uint64(255)).astype(np.uint8)
         if len(first):
-            out[at[first]] |= np.bitwise_or.reduceat(byte, first)
-    return out[: -(-total // 8)].tobytes(), starts[::STEP].astype("<u4").tobytes()
+            out[starts[first] // 8 + k] |= np.bitwise_or.reduceat(part, first)
+    data, steps = out.tobytes(), -(-n // STEP)
+    offsets = inside[(np.arange(len(ids)) - np.repeat(firsts, n)) % STEP == 0].astype("<u4").tobytes()
+    to = 4 * np.append(0, np.cumsum(steps))
+    return ([data[a:b] for a, b in zip(byte[:-1], byte[1:], strict=True)],
+            [offsets[a:b] for a, b in zip(to[:-1], to[1:], strict=True)])
 
 
 class Decoder:
@@ -196,8 +241,8 @@ def write(docs: DataFrame, key: str, text: str, path: str, tokenizer: str, end_i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for block in batch.column(0):
-                own = np.bincount(np.frombuffer(block.as_py(), kind))
+            for lo in range(0, len(batch), 500):
+                own = np.bincount(np.frombuffer(b"".join(batch.column(0).slice(lo, 500).to_pylist()), kind))
                 if len(own) > len(total):
                     total, own = own, total
                 total[: len(own)] += own
@@ -216,11 +261,11 @@ def write(docs: DataFrame, key: str, text: str, path: str, tokenizer: str, end_i
             for lo in range(0, len(batch), 500):
                 part = batch.slice(lo, 500)
                 own = [np.frombuffer(x.as_py(), kind) for x in part.column("ids")]
-                made = [write_block(x, lengths, codes) for x in own]
+                packed, offsets = write_blocks(own, lengths, codes)
                 n = np.array([len(x) for x in own], dtype=np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "before": before + np.cumsum(n) - n, "n_ids": n,
-                    "codes": [m[0] for m in made], "offsets": [m[1] for m in made]})
+                    "codes": packed, "offsets": offsets})
                 before += int(n.sum())
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("ids")]
