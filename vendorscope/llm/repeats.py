@@ -25,6 +25,19 @@ SUFFIX = "suffix binary, left binary, doc_id long, places array<int>"
 FOUND = "doc_id long, start int, stop int, other_id long, edge long, suffix binary, left binary, places array<int>"
 
 
+def selected(grams: np.ndarray, window: int) -> np.ndarray:
+    """Positions whose hash is the smallest of some ``window`` neighbouring ones, the first of equal ones.
+
+    Hash and position are compared as one number; minima over 2, 4, 8 ...
+    neighbours are built from one another.
+    """
+    low, width = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64), 1
+    while 2 * width <= window:
+        low, width = np.minimum(low[:-width], low[width:]), 2 * width
+    low = np.minimum(low[: len(low) - window + width], low[window - width :])
+    return np.unique(low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list[bytes], list[bytes], list[list[int]]]:
     """The kept suffixes of a text: words to the right, words to the left, and where they stand.
 
@@ -38,8 +51,7 @@ def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list[byt
     if len(h) < least:
         return [], [], []
     grams = ngram_hashes(h, GRAM)
-    lowest = np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1)
-    at = np.unique(lowest + np.arange(len(lowest)))
+    at = selected(grams, window)
     side = least - GRAM
     short = np.zeros(len(h) + 2 * side, dtype=">u2")
     short[side : side + len(h)] = np.maximum(h >> np.uint64(48), 1)
@@ -83,9 +95,11 @@ def compare(rows: pa.Table, least: int, reach: int, new_from: int = 0) -> pa.Rec
             before.append(to_left[long])
             after.append(to_right[long])
     owner, before, after, other = (np.concatenate(x or [np.zeros(0, np.int64)]) for x in (owner, before, after, other))
-    places = rows["places"].to_pylist()
-    times = np.array([len(places[i]) for i in owner], dtype=np.int64)
-    at = np.array([p for i in owner for p in places[i]], dtype=np.int64)
+    places = rows["places"].combine_chunks()
+    held = places.value_lengths().to_numpy()
+    times, firsts = held[owner], (np.cumsum(held) - held)[owner]
+    upto = np.cumsum(times)
+    at = places.flatten().to_numpy()[np.repeat(firsts - upto + times, times) + np.arange(times.sum())].astype(np.int64)
     spans = np.unique(np.stack([np.repeat(docs[owner], times), at - np.repeat(before, times), at + np.repeat(after, times),
                                 np.repeat(other, times)]), axis=1)
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
