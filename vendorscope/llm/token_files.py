@@ -250,7 +250,7 @@ def write(docs: DataFrame, key: str, text: str, path: str, tokenizer: str, end_i
         yield pa.RecordBatch.from_pydict({"id": at, "n": total[at]})
 
     counted = ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, dtype=np.int64)
+    counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, dtype=np.int64)
     counts[counted["id"].to_numpy(dtype=np.int64)] = counted["n"]
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
