@@ -11,8 +11,11 @@ import duckdb
 from vendorscope.sources.tables import RAW_TABLES, table_path
 
 
-def duck(tables_dir: str):
+def duck(tables_dir: str, stored: dict[str, str] | None = None):
+    """DuckDB with a view for each raw table, and for each folder of Parquet files in ``stored``."""
     con = duckdb.connect()
+    for name, folder in (stored or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(tables_dir, name)}')")
     return con
@@ -24,7 +27,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, (Decimal, int)):
-        return float(v)
+        return Decimal(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
@@ -35,14 +38,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
+    return tuple((v is None, isinstance(v, str), round(float(v), 6) if isinstance(v, (float, Decimal)) else v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, float) or isinstance(b, float):
+        return isinstance(a, (float, Decimal)) and isinstance(b, (float, Decimal)) and math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
     return a == b
 
 

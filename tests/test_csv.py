@@ -36,8 +36,7 @@ def _write_csv(spark, df, path):
 
 
 def _expected():
-    # An empty text field reads back as NULL, like every other empty field.
-    return sorted((tuple(None if v == "" else v for v in row) for row in ROWS), key=repr)
+    return sorted(ROWS, key=repr)
 
 
 def _tuples(df):
@@ -47,7 +46,7 @@ def _tuples(df):
 def test_read_csv_round_trip(spark, scratch):
     source = spark.createDataFrame(ROWS, PURCHASES)
     _write_csv(spark, source.repartition(3), f"{scratch}/csv")
-    loaded = read_csv(spark, f"{scratch}/csv")
+    loaded = read_csv(spark, f"{scratch}/csv", line_breaks=True)
     assert loaded.schema == source.schema
     assert _tuples(loaded) == _expected()
 
@@ -55,7 +54,7 @@ def test_read_csv_round_trip(spark, scratch):
 def test_ingest_csv_publishes_typed_table(spark, scratch):
     source = spark.createDataFrame(ROWS, PURCHASES)
     _write_csv(spark, source, f"{scratch}/csv")
-    stored = ingest_csv(spark, f"{scratch}/csv", f"{scratch}/store")
+    stored = ingest_csv(spark, f"{scratch}/csv", f"{scratch}/store", line_breaks=True)
     assert stored.schema == source.schema
     assert _tuples(stored) == _expected()
 

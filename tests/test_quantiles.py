@@ -1,10 +1,9 @@
-"""Exact quantiles: both plans (one buffer per group, and value-range buckets) against numpy."""
+"""Exact quantiles against numpy, with a hot value and few value ranges."""
 
 import math
 import random
 
 import numpy as np
-import pytest
 
 from vendorscope.operators.quantiles import exact_quantiles
 
@@ -33,25 +32,22 @@ def _expected(rows):
     return {(g, p): float(np.quantile(np.array(vs), p)) for g, vs in by_group.items() for p in PROBS}
 
 
-@pytest.mark.parametrize("max_buffered", [2_000_000, 0], ids=["buffered", "bucketed"])
-def test_grouped_quantiles_match_numpy(spark, max_buffered):
+def test_grouped_quantiles_match_numpy(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
     got = {(r["g"], r["p"]): r["value"]
-           for r in exact_quantiles(df, "v", PROBS, ["g"], buckets=4,
-                                    max_buffered=max_buffered).collect()}
+           for r in exact_quantiles(df, "v", PROBS, ["g"], buckets=4).collect()}
     want = _expected(rows)
     assert set(got) == set(want)
     for key, value in want.items():
         assert math.isclose(got[key], value, rel_tol=1e-12, abs_tol=1e-12), key
 
 
-@pytest.mark.parametrize("max_buffered", [2_000_000, 0], ids=["buffered", "bucketed"])
-def test_ungrouped_quantiles_match_numpy(spark, max_buffered):
+def test_ungrouped_quantiles_match_numpy(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["p"]: r["value"]
-           for r in exact_quantiles(df, "v", PROBS, buckets=3, max_buffered=max_buffered).collect()}
+           for r in exact_quantiles(df, "v", PROBS, buckets=3).collect()}
     values = np.array([v for _, v in rows if v is not None])
     for p in PROBS:
         assert math.isclose(got[p], float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-12), p

@@ -39,13 +39,19 @@ def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- summary and KPI tables -------------------------------------------------
 
 def vendor_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vendor-by-product summary (14 columns)."""
-    return summary_rows(spark, tables_dir)
+    """Build the vendor-by-product summary (14 columns), store it as the current one and return it."""
+    from vendorscope.plans import refresh
+    return refresh.publish(spark, work_root(spark, "vendor_sales_summary", tables_dir),
+                           {"summary": summary_rows(spark, tables_dir)})
 
 
 def vendor_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The KPI table (18 columns), one row per summary row."""
-    return kpi_rows(spark, tables_dir)
+    """Build the KPI table (18 columns), store it as the current one and return it.
+
+    The (VendorNumber, Brand) pairs that repeat are stored beside it, as table ``repeated_pairs``.
+    """
+    from vendorscope.plans import refresh
+    return refresh.publish_kpis(spark, work_root(spark, "vendor_kpis", tables_dir), kpi_rows(spark, tables_dir))
 
 
 def profitable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,22 +133,23 @@ def work_root(spark: SparkSession, job: str, tables_dir: str) -> str:
 
     Keyed by the tables folder, so rerunning a job over the same tables
     resumes its checkpoints and stores instead of starting another copy.
+    Tables that are single files are also told apart by size and time: a
+    replaced file is new input, not more of the old one.
     """
     import hashlib
 
     from vendorscope.session import ensure_checkpoint_dir
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    from vendorscope.sources.tables import RAW_TABLES, single_file_state
+    state = [single_file_state(spark, tables_dir, name) for name in RAW_TABLES]
+    tag = hashlib.sha1(repr((tables_dir.rstrip("/"), state)).encode()).hexdigest()[:12]
     return f"{ensure_checkpoint_dir(spark)}/vendorscope/{job}/{tag}"
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """(path, basePath) for streaming table ``name``: a folder of files, or one file."""
-    from vendorscope.sources.tables import table_path
+    from vendorscope.sources.tables import single_file_state, table_path
     path = table_path(tables_dir, name)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+    if single_file_state(spark, tables_dir, name):
         # A file stream source watches folders; a glob naming the one file
         # with its folder as base path streams exactly that file.
         return path[:-1] + "[" + path[-1] + "]", tables_dir
@@ -509,8 +516,7 @@ def stream_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream retail_sales in, dropping repeats and quarantining bad lines; accepted lines."""
     from vendorscope.streaming.ingest import run_ingest
     path, base = stream_source(spark, tables_dir, "retail_sales")
-    return run_ingest(spark, "retail_sales", path, work_root(spark, "stream_sales_ingest", tables_dir),
-                      base, watermark=("LoadedAt", "1 day"))
+    return run_ingest(spark, "retail_sales", path, work_root(spark, "stream_sales_ingest", tables_dir), base)
 
 
 def stream_purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -525,9 +531,7 @@ def stream_daily_vendor_sales(spark: SparkSession, tables_dir: str) -> DataFrame
     """Daily on-time sales per vendor from the sales stream."""
     from vendorscope.streaming.totals import run_daily_vendor_sales
     path, base = stream_source(spark, tables_dir, "retail_sales")
-    totals, _ = run_daily_vendor_sales(spark, path,
-                                       work_root(spark, "stream_daily_vendor_sales", tables_dir), base)
-    return totals
+    return run_daily_vendor_sales(spark, path, work_root(spark, "stream_daily_vendor_sales", tables_dir), base)
 
 
 def stream_freight_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,14 +544,8 @@ def stream_freight_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor summary kept current by merging streamed purchase and sales batches."""
     from vendorscope.streaming import merge
-    from vendorscope.streaming.ingest import read_stream
     root = work_root(spark, "incremental_summary_merge", tables_dir)
-    queries = []
-    for kind, name in (("purchases", "purchases"), ("sales", "retail_sales")):
-        path, base = stream_source(spark, tables_dir, name)
-        queries.append(merge.merge_stream(spark, root, kind, read_stream(spark, name, path, base),
-                                          f"{root}/checkpoint_{kind}"))
-    for q in queries:
-        q.awaitTermination()
+    for name in ("purchases", "retail_sales"):
+        merge.merge_lines(spark, root, name, *stream_source(spark, tables_dir, name))
     t = read_raw_tables(spark, tables_dir)
     return merge.publish_summary(spark, root, t.purchase_prices, t.vendor_invoice)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep one row per line id.
+    """Keep one row per line id; ``df`` holds ``id_col`` and the columns the caller uses.
 
-    Rows sharing a line id are whole-row copies of one delivery, so which copy
-    survives does not matter.  Spark plans this as an aggregate keyed on the
-    id: copies inside one task merge before the shuffle, and the shuffle is
-    keyed on an almost-unique id, so no single key can overload a task.  Only
-    the columns the caller later uses travel through it (Catalyst prunes the
-    rest before the exchange).
+    Rows sharing a line id are whole-row copies of one delivery, so the rows
+    are distinct exactly where their ids are.  Comparing all columns lets
+    Spark hash them without a sort, copies inside one task merge before the
+    shuffle, and its almost-unique keys overload no task.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} is not among the columns")
+    return df.distinct()

@@ -13,8 +13,7 @@ aggregation buffer, so a large (or hot) group ends up in one task's memory.
    task, and the values at the target ranks are read off.
 
 The (value, multiplicity) table is checkpointed once, so the input is
-computed a single time however many passes follow, and its measured size
-decides whether a single bounded buffer per group suffices.
+computed a single time however many passes follow.
 
 The quantile at probability p uses the linear rule: over the n sorted values
 v[0..n-1], h = p(n - 1) and the result is v[floor h] + (h - floor h) *
@@ -45,38 +44,20 @@ def _join_bounded(big: DataFrame, small: DataFrame, keys: list[str], bounded: bo
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), buckets: int = 256,
-                    max_buffered: int = 2_000_000) -> DataFrame:
+                    group_cols: Sequence[str] = (), buckets: int = 64) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group.
 
     Returns one row per (group, p) for every group holding at least one
     non-NULL value: the group columns, ``p`` and ``value`` (double).
-
-    The distinct (value, multiplicity) table is materialized first and its
-    size checked: when it has at most ``max_buffered`` rows, no group can
-    hold more, so Spark's exact ``percentile`` with frequencies runs as one
-    aggregate whose per-group buffer is bounded by that check.  Beyond it
-    the bucketed plan above is used, which never gathers a group.
     """
     data, g = _grouping(df.select(*group_cols, F.col(value_col).cast("double").alias("_v")),
                         group_cols)
     vals = (data.where(F.col("_v").isNotNull())
             .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    vals = materialize(vals)
-    if vals.count() <= max_buffered:
-        out = _buffered_quantiles(vals, g, probs)
-    else:
-        out = _bucketed_quantiles(vals, g, probs, buckets, bounded=not group_cols)
+    out = _bucketed_quantiles(materialize(vals), g, probs, buckets, bounded=not group_cols)
     return out.select(*group_cols, "p", "value")
 
 
-def _buffered_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
-    prob_list = [float(p) for p in probs]
-    q = vals.groupBy(*g).agg(F.percentile("_v", prob_list, F.col("_c")).alias("_q"))
-    prob_arr = F.array(*[F.lit(p) for p in prob_list])
-    return q.select(*g, F.inline(F.arrays_zip(prob_arr.alias("p"), F.col("_q").alias("value"))))
-
-
 def _bucketed_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float], buckets: int,
                         bounded: bool) -> DataFrame:
     cuts = [i / buckets for i in range(1, buckets)]
@@ -143,12 +124,6 @@ def approx_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     return sketch.select(*group_cols, F.inline(F.arrays_zip(prob_arr.alias("p"), F.col("_q").alias("value"))))
 
 
-def quantile_column(quantiles: DataFrame, p: float, name: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Pick the rows of one probability out of a quantile table, renaming ``value``."""
-    return quantiles.where(F.abs(F.col("p") - F.lit(p)) < 1e-12).select(
-        *group_cols, F.col("value").alias(name))
-
-
 def widen(quantiles: DataFrame, named: dict[str, float], group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per group with a column per named probability (``{"q1": 0.25, ...}``).
 

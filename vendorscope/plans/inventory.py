@@ -101,7 +101,7 @@ def never_sold_products(summary: DataFrame) -> DataFrame:
                        sold.isNotNull().alias("sold_match"))
 
 
-# Reference SQL (DuckDB dialect), over the clean CTE of ``kpis.with_kpis``.
+# Reference SQL (DuckDB dialect), over the stored table ``clean``.
 _UNSOLD = "CAST(TotalPurchaseQuantity - TotalSalesQuantity AS DECIMAL(20,0)) * PurchasePrice"
 
 _BUCKETS_SELECT = """
@@ -117,20 +117,15 @@ FROM clean,
              quantile_cont(CAST(TotalPurchaseQuantity AS DOUBLE), 2.0 / 3) AS e2 FROM clean) e"""
 
 
-def _with_kpis(select_sql: str) -> str:
-    from vendorscope.plans.kpis import with_kpis
-    return with_kpis(select_sql)
+ORDER_SIZE_BUCKETS_SQL = (_BUCKETS_SELECT)
 
-
-ORDER_SIZE_BUCKETS_SQL = _with_kpis(_BUCKETS_SELECT)
-
-UNIT_PRICE_BY_ORDER_SIZE_SQL = _with_kpis(f"""
+UNIT_PRICE_BY_ORDER_SIZE_SQL = (f"""
 SELECT l.OrderSize, AVG(b.UnitPurchasePrice) AS UnitPurchasePrice
 FROM (VALUES ('Small'), ('Medium'), ('Large')) l(OrderSize)
 LEFT JOIN ({_BUCKETS_SELECT}) b ON b.OrderSize = l.OrderSize
 GROUP BY l.OrderSize""")
 
-UNIT_PRICE_BOX_BY_ORDER_SIZE_SQL = _with_kpis(f"""
+UNIT_PRICE_BOX_BY_ORDER_SIZE_SQL = (f"""
 , b AS (SELECT OrderSize, UnitPurchasePrice AS v FROM ({_BUCKETS_SELECT}) WHERE UnitPurchasePrice IS NOT NULL),
 q AS (SELECT OrderSize, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
              quantile_cont(v, 0.75) AS q3 FROM b GROUP BY OrderSize)
@@ -144,26 +139,26 @@ GROUP BY q.OrderSize, n, q1, median, q3""").replace("clean)\n, b AS", "clean), b
 def _total_unsold_sql() -> str:
     from vendorscope.plans.ranking import AMOUNT_LABEL_SQL
     label = AMOUNT_LABEL_SQL.format(x="total_unsold_value")
-    return _with_kpis(f"""
+    return (f"""
 SELECT total_unsold_value, {label} AS total_label
 FROM (SELECT COALESCE(SUM({_UNSOLD}), 0) AS total_unsold_value FROM clean)""")
 
 
 TOTAL_UNSOLD_CAPITAL_SQL = _total_unsold_sql()
 
-UNSOLD_CAPITAL_BY_VENDOR_SQL = _with_kpis(f"""
+UNSOLD_CAPITAL_BY_VENDOR_SQL = (f"""
 SELECT VendorName, SUM({_UNSOLD}) AS UnsoldInventoryValue FROM clean GROUP BY VendorName""")
 
-SLOW_MOVING_VENDORS_SQL = _with_kpis("""
+SLOW_MOVING_VENDORS_SQL = ("""
 SELECT VendorName, AVG(StockTurnover) AS StockTurnover FROM clean WHERE StockTurnover < 1
 GROUP BY VendorName ORDER BY StockTurnover, VendorName LIMIT 10""")
 
-OVERSOLD_PRODUCTS_SQL = _with_kpis("""
+OVERSOLD_PRODUCTS_SQL = ("""
 SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume, ActualPrice,
        TotalPurchaseQuantity, TotalSalesQuantity, TotalSalesQuantity - TotalPurchaseQuantity AS excess
 FROM kpis WHERE TotalSalesQuantity > TotalPurchaseQuantity""")
 
-NEVER_SOLD_PRODUCTS_SQL = _with_kpis("""
+NEVER_SOLD_PRODUCTS_SQL = ("""
 SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, Volume, ActualPrice,
        TotalPurchaseQuantity, TotalPurchaseDollars,
        CAST(TotalPurchaseQuantity AS DECIMAL(20,0)) * PurchasePrice AS tied_up,

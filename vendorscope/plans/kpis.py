@@ -95,51 +95,6 @@ def summary_key_check(kpis: DataFrame) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
-# Reference SQL (DuckDB dialect): the KPI rules written out from their definition.
-KPIS_CTE_SQL = """
-filled AS (
-  SELECT VendorNumber, COALESCE(VendorName, '0') AS VendorName, Brand,
-         COALESCE(Description, '0') AS Description,
-         COALESCE(PurchasePrice, 0) AS PurchasePrice, COALESCE(ActualPrice, 0) AS ActualPrice,
-         COALESCE(CASE WHEN regexp_full_match(trim(Volume, ' ' || chr(9) || chr(10) || chr(13)),
-                        '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-                       THEN CAST(trim(Volume, ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END, 0)
-           AS Volume,
-         COALESCE(TotalPurchaseQuantity, 0) AS TotalPurchaseQuantity,
-         COALESCE(TotalPurchaseDollars, 0) AS TotalPurchaseDollars,
-         COALESCE(TotalSalesQuantity, 0) AS TotalSalesQuantity,
-         COALESCE(TotalSalesDollars, 0) AS TotalSalesDollars,
-         COALESCE(TotalSalesPrice, 0) AS TotalSalesPrice,
-         COALESCE(TotalExciseTax, 0) AS TotalExciseTax,
-         COALESCE(FreightCost, 0) AS FreightCost
-  FROM summary),
-kpis AS (
-  SELECT *,
-         CASE WHEN TotalSalesDollars = 0 OR TotalPurchaseDollars = 0 THEN 0
-              ELSE TotalSalesDollars - TotalPurchaseDollars END AS GrossProfit,
-         CASE WHEN TotalSalesDollars = 0 OR TotalPurchaseDollars = 0 THEN 0.0
-              ELSE CAST(TotalSalesDollars - TotalPurchaseDollars AS DOUBLE)
-                   / CAST(TotalSalesDollars AS DOUBLE) * 100 END AS ProfitMargin,
-         CASE WHEN TotalPurchaseQuantity = 0 THEN 0.0
-              ELSE CAST(TotalSalesQuantity AS DOUBLE) / CAST(TotalPurchaseQuantity AS DOUBLE) END
-           AS StockTurnover,
-         CASE WHEN TotalPurchaseDollars = 0 THEN 0.0
-              ELSE CAST(TotalSalesDollars AS DOUBLE) / CAST(TotalPurchaseDollars AS DOUBLE) END
-           AS SalestoPurchaseRatio
-  FROM filled),
-clean AS (
-  SELECT * FROM kpis WHERE GrossProfit > 0 AND ProfitMargin > 0 AND TotalSalesQuantity > 0)
-"""
-
-
-def with_kpis(select_sql: str) -> str:
-    """A complete DuckDB query: the summary, kpis and clean CTEs, then ``select_sql``."""
-    from vendorscope.plans.summary import SUMMARY_CTE_SQL
-    return "WITH " + SUMMARY_CTE_SQL + "," + KPIS_CTE_SQL + select_sql
-
-
-VENDOR_KPIS_SQL = with_kpis("SELECT * FROM kpis")
-PROFITABLE_ROWS_SQL = with_kpis("SELECT * FROM clean")
-SUMMARY_KEY_CHECK_SQL = with_kpis(
-    "SELECT VendorNumber, Brand, COUNT(*) AS n_rows FROM kpis "
-    "GROUP BY VendorNumber, Brand HAVING COUNT(*) > 1")
+# Reference SQL (DuckDB dialect) over the stored KPI table.
+SUMMARY_KEY_CHECK_SQL = ("SELECT VendorNumber, Brand, COUNT(*) AS n_rows FROM kpis "
+                         "GROUP BY VendorNumber, Brand HAVING COUNT(*) > 1")

@@ -180,12 +180,7 @@ def correlation_matrix(clean: DataFrame) -> DataFrame:
     return pearson_matrix(clean, NUMERIC_KPI_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect), over the CTEs of ``kpis.with_kpis``.
-def _with_kpis(select_sql: str) -> str:
-    from vendorscope.plans.kpis import with_kpis
-    return with_kpis(select_sql)
-
-
+# Reference SQL (DuckDB dialect), over the stored tables ``kpis`` and ``clean``.
 def _long(table: str, keys: str = "") -> str:
     """Unpivot the numeric KPI columns of ``table`` into (keys, col_name, value double)."""
     parts = [f"SELECT {keys}'{c}' AS col_name, CAST({c} AS DOUBLE) AS value FROM {table}"
@@ -205,22 +200,21 @@ SUMMARY_DTYPES = [
 
 
 def _column_profile_sql() -> str:
-    from vendorscope.plans.summary import SUMMARY_CTE_SQL
     parts = [f"SELECT '{c}' AS col_name, '{t}' AS dtype, COUNT(*) - COUNT({c}) AS n_null FROM summary"
              for c, t in SUMMARY_DTYPES]
-    return "WITH " + SUMMARY_CTE_SQL + "\n" + "\nUNION ALL\n".join(parts)
+    return "\nUNION ALL\n".join(parts)
 
 
 COLUMN_PROFILE_SQL = _column_profile_sql()
 
-NUMERIC_COLUMNS_SQL = _with_kpis("SELECT " + ", ".join(NUMERIC_KPI_COLUMNS) + " FROM kpis")
+NUMERIC_COLUMNS_SQL = ("SELECT " + ", ".join(NUMERIC_KPI_COLUMNS) + " FROM kpis")
 
-DISTINCT_VALUES_SQL = _with_kpis("""
+DISTINCT_VALUES_SQL = ("""
 SELECT DISTINCT 'VendorName' AS col_name, VendorName AS value FROM kpis
 UNION ALL
 SELECT DISTINCT 'Description' AS col_name, Description AS value FROM kpis""")
 
-MIN_GROSS_PROFIT_SQL = _with_kpis(
+MIN_GROSS_PROFIT_SQL = (
     "SELECT MIN(COALESCE(TotalSalesDollars, 0) - COALESCE(TotalPurchaseDollars, 0)) "
     "AS min_gross_profit FROM summary")
 
@@ -232,13 +226,13 @@ SELECT Volume, volume_ml, volume_ml IS NOT NULL AS parsed FROM (
               THEN CAST(trim(Volume, ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END AS volume_ml
   FROM purchase_prices WHERE Volume IS NOT NULL)"""
 
-DESCRIBE_NUMERIC_SQL = _with_kpis(f"""
+DESCRIBE_NUMERIC_SQL = (f"""
 SELECT col_name, COUNT(value) AS n, AVG(value) AS mean, stddev_samp(value) AS std,
        MIN(value) AS min, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
        quantile_cont(value, 0.75) AS p75, MAX(value) AS max
 FROM ({_long('kpis')}) GROUP BY col_name""")
 
-QUANTILE_THRESHOLDS_SQL = _with_kpis("\nUNION ALL\n".join(
+QUANTILE_THRESHOLDS_SQL = ("\nUNION ALL\n".join(
     f"SELECT '{c}' AS col_name, {p} AS p, quantile_cont(CAST({c} AS DOUBLE), {p}) AS value FROM clean"
     for c in THRESHOLD_COLUMNS for p in THRESHOLD_PROBS))
 
@@ -247,7 +241,7 @@ q AS (SELECT col_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.
              quantile_cont(value, 0.75) AS q3 FROM lv WHERE value IS NOT NULL GROUP BY col_name),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)"""
 
-BOX_STATS_SQL = _with_kpis(f"""
+BOX_STATS_SQL = (f"""
 , lv AS ({_long('kpis')}), {_BOX_SELECT}
 SELECT f.col_name, q1, median, q3,
        MIN(CASE WHEN value >= lo AND value <= hi THEN value END) AS whisker_lo,
@@ -256,13 +250,13 @@ SELECT f.col_name, q1, median, q3,
 FROM f JOIN lv ON f.col_name = lv.col_name WHERE value IS NOT NULL
 GROUP BY f.col_name, q1, median, q3""")
 
-OUTLIER_ROWS_SQL = _with_kpis(f"""
+OUTLIER_ROWS_SQL = (f"""
 , lv AS ({_long('kpis', 'VendorNumber AS vn, VendorName AS vname, Brand AS br, Description AS de, ')}),
 {_BOX_SELECT}
 SELECT vn AS VendorNumber, vname AS VendorName, br AS Brand, de AS Description, lv.col_name, value
 FROM lv JOIN f ON lv.col_name = f.col_name WHERE value < lo OR value > hi""")
 
-KPI_HISTOGRAMS_SQL = _with_kpis(f"""
+KPI_HISTOGRAMS_SQL = (f"""
 , lv AS (SELECT 'kpis' AS source, * FROM ({_long('kpis')})
          UNION ALL SELECT 'clean' AS source, * FROM ({_long('clean')})),
 r AS (SELECT source, col_name,
@@ -280,7 +274,7 @@ c AS (SELECT e.source, e.col_name, e.bin, COUNT(lv.value) AS n
 SELECT e.source, e.col_name, e.bin, e.lo, e.hi, c.n
 FROM e JOIN c ON e.source = c.source AND e.col_name = c.col_name AND e.bin = c.bin""")
 
-CORRELATION_MATRIX_SQL = _with_kpis("""
+CORRELATION_MATRIX_SQL = ("""
 SELECT x.c AS col_x, y.c AS col_y,
        CASE WHEN regr_count(y.v, x.v) >= 2 AND regr_sxx(y.v, x.v) > 0 AND regr_syy(y.v, x.v) > 0
             THEN CASE WHEN x.c = y.c THEN 1.0

@@ -162,13 +162,13 @@ def _global_running_sum(df: DataFrame, value: str, order: list, slices: int | No
         F.sum("_s").over(Window.partitionBy()).alias("_s_all"))
     out = (local.join(F.broadcast(offsets), "_slice")
            .withColumns({"rank": F.col("_rn") + F.col("_n_before"),
-                         "running": F.col("_run") + F.col("_s_before")}))
+                         "running": F.coalesce("_run", F.lit(0)) + F.col("_s_before")}))
     if with_total:
         out = out.withColumnRenamed("_s_all", "total")
     return out.drop("_slice", "_rn", "_run", "_n_before", "_s_before", "_s_all")
 
 
-# Reference SQL (DuckDB dialect), each over the clean CTE of ``kpis.with_kpis``.
+# Reference SQL (DuckDB dialect), each over the stored table ``clean``.
 # Amount labels: two decimals of the amount in millions or thousands, halves
 # to even, else the plain amount with one trailing zero dropped.
 AMOUNT_LABEL_SQL = """CASE
@@ -181,33 +181,28 @@ def _label(x: str) -> str:
     return AMOUNT_LABEL_SQL.format(x=x)
 
 
-def _with_kpis(select_sql: str) -> str:
-    from vendorscope.plans.kpis import with_kpis
-    return with_kpis(select_sql)
-
-
-TOP_VENDORS_BY_SALES_SQL = _with_kpis(f"""
+TOP_VENDORS_BY_SALES_SQL = (f"""
 SELECT VendorName, TotalSalesDollars, {_label('TotalSalesDollars')} AS sales_label FROM (
   SELECT VendorName, SUM(TotalSalesDollars) AS TotalSalesDollars FROM clean GROUP BY VendorName)
 ORDER BY TotalSalesDollars DESC, VendorName LIMIT 10""")
 
-TOP_BRANDS_BY_SALES_SQL = _with_kpis(f"""
+TOP_BRANDS_BY_SALES_SQL = (f"""
 SELECT Description, TotalSalesDollars, {_label('TotalSalesDollars')} AS sales_label FROM (
   SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars FROM clean GROUP BY Description)
 ORDER BY TotalSalesDollars DESC, Description LIMIT 10""")
 
-TOP_CATEGORIES_SQL = _with_kpis("""
+TOP_CATEGORIES_SQL = ("""
 SELECT * FROM (SELECT 'VendorName' AS col_name, VendorName AS value, COUNT(*) AS n FROM clean
                GROUP BY VendorName ORDER BY n DESC, value LIMIT 10)
 UNION ALL
 SELECT * FROM (SELECT 'Description' AS col_name, Description AS value, COUNT(*) AS n FROM clean
                GROUP BY Description ORDER BY n DESC, value LIMIT 10)""")
 
-BRAND_PERFORMANCE_SQL = _with_kpis("""
+BRAND_PERFORMANCE_SQL = ("""
 SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars, AVG(ProfitMargin) AS ProfitMargin
 FROM clean GROUP BY Description""")
 
-VENDOR_PERFORMANCE_SQL = _with_kpis("""
+VENDOR_PERFORMANCE_SQL = ("""
 SELECT VendorName, SUM(TotalPurchaseDollars) AS TotalPurchaseDollars,
        SUM(GrossProfit) AS GrossProfit, SUM(TotalSalesDollars) AS TotalSalesDollars
 FROM clean GROUP BY VendorName""")
@@ -220,7 +215,7 @@ FROM (SELECT VendorName, SUM(TotalPurchaseDollars) AS TotalPurchaseDollars,
              SUM(GrossProfit) AS GrossProfit, SUM(TotalSalesDollars) AS TotalSalesDollars
       FROM clean GROUP BY VendorName)"""
 
-PURCHASE_CONTRIBUTION_SQL = _with_kpis(_CONTRIBUTION_SELECT)
+PURCHASE_CONTRIBUTION_SQL = (_CONTRIBUTION_SELECT)
 
 _TOP_PURCHASERS_SELECT = f"""
 SELECT VendorName,
@@ -235,9 +230,9 @@ FROM (SELECT VendorName,
              round_even(share * 100, 0) / 100 AS PurchaseContribution
       FROM (SELECT *, PurchaseContribution AS share FROM ({_CONTRIBUTION_SELECT})
             ORDER BY share DESC, VendorName LIMIT 10))"""
-TOP_VENDORS_BY_PURCHASES_SQL = _with_kpis(_TOP_PURCHASERS_SELECT)
+TOP_VENDORS_BY_PURCHASES_SQL = (_TOP_PURCHASERS_SELECT)
 
-TOP_VENDOR_SHARES_SQL = _with_kpis(f"""
+TOP_VENDOR_SHARES_SQL = (f"""
 SELECT VendorName,
        round_even(TotalSalesDollars_num * 100 / NULLIF(SUM(TotalSalesDollars_num) OVER (), 0), 1)
          AS sales_share_pct,
@@ -259,7 +254,7 @@ ranked AS (
          SUM(spend) OVER () AS total
   FROM spend)
 SELECT VendorNumber, spend, rank,
-       CAST(running AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS cum_share,
+       CAST(COALESCE(running, 0) AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) AS cum_share,
        CASE WHEN rank = 1 THEN 'A'
             WHEN CAST(running - COALESCE(spend, 0) AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) < 0.8 THEN 'A'
             WHEN CAST(running - COALESCE(spend, 0) AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0) < 0.95 THEN 'B'

@@ -6,13 +6,54 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vendorscope.plans.kpis import profitable_rows, vendor_kpis
+from vendorscope.plans.kpis import profitable_rows, summary_key_check, vendor_kpis
 from vendorscope.plans.summary import vendor_sales_summary
 from vendorscope.sources import store
+from vendorscope.sources.schemas import columns
 from vendorscope.sources.tables import read_raw_tables
 
 REFRESHED = ("summary", "kpis", "clean")
+#: The stored tables' columns and types, which every run must meet.
+SUMMARY_SCHEMA = columns(
+    VendorNumber="bigint", VendorName="string", Brand="bigint", Description="string",
+    PurchasePrice="decimal(10,2)", ActualPrice="decimal(10,2)", Volume="string",
+    TotalPurchaseQuantity="bigint", TotalPurchaseDollars="decimal(25,2)", TotalSalesQuantity="bigint",
+    TotalSalesDollars="decimal(25,2)", TotalSalesPrice="decimal(20,2)", TotalExciseTax="decimal(25,2)",
+    FreightCost="decimal(25,2)")
+KPI_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DoubleType() if f.name == "Volume" else f.dataType) for f in SUMMARY_SCHEMA]
+    + columns(
+    GrossProfit="decimal(26,2)", ProfitMargin="double", StockTurnover="double",
+    SalestoPurchaseRatio="double").fields)
+SCHEMAS = {"summary": SUMMARY_SCHEMA, "kpis": KPI_SCHEMA, "clean": KPI_SCHEMA}
+
+
+def declared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the declared types of table ``name``; a missing, extra or incompatible column is an error."""
+    want = SCHEMAS[name]
+    if df.columns != want.fieldNames():
+        raise ValueError(f"{name}: columns {df.columns}, not {want.fieldNames()}")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in want])
+
+
+def publish(spark: SparkSession, store_root: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store ``tables`` as the current version, all at once, and return the first of them as stored."""
+    run_id = store.new_run_id()
+    for name, df in tables.items():
+        store.write_run_table(declared(df, name) if name in SCHEMAS else df, store_root, name, run_id)
+    store.commit_run(spark, store_root, run_id)
+    return store.read_current(spark, store_root, next(iter(tables)))
+
+
+def publish_kpis(spark: SparkSession, store_root: str, kpis: DataFrame) -> DataFrame:
+    """Store the KPI table and, from the stored rows, the (VendorNumber, Brand) pairs that repeat."""
+    run_id = store.new_run_id()
+    stored = spark.read.parquet(store.write_run_table(declared(kpis, "kpis"), store_root, "kpis", run_id))
+    store.write_run_table(summary_key_check(stored), store_root, "repeated_pairs", run_id)
+    store.commit_run(spark, store_root, run_id)
+    return store.read_current(spark, store_root, "kpis")
 
 
 def refresh_kpis(spark: SparkSession, tables_dir: str, store_root: str,
@@ -28,9 +69,9 @@ def refresh_kpis(spark: SparkSession, tables_dir: str, store_root: str,
     run_id = run_id or store.new_run_id()
     t = read_raw_tables(spark, tables_dir)
     summary_path = store.write_run_table(
-        vendor_sales_summary(t.purchases, t.purchase_prices, t.retail_sales, t.vendor_invoice),
+        declared(vendor_sales_summary(t.purchases, t.purchase_prices, t.retail_sales, t.vendor_invoice), "summary"),
         store_root, "summary", run_id, ["VendorNumber"])
-    kpi_path = store.write_run_table(vendor_kpis(spark.read.parquet(summary_path)),
+    kpi_path = store.write_run_table(declared(vendor_kpis(spark.read.parquet(summary_path)), "kpis"),
                                      store_root, "kpis", run_id, ["VendorNumber"])
     store.write_run_table(profitable_rows(spark.read.parquet(kpi_path)),
                           store_root, "clean", run_id, ["VendorNumber"])
@@ -46,11 +87,6 @@ def stored_counts(spark: SparkSession, store_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _refresh_counts_sql() -> str:
-    from vendorscope.plans.kpis import with_kpis
-    return with_kpis("\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, COUNT(*) AS n_rows FROM {name}" for name in REFRESHED))
-
-
-# Reference SQL (DuckDB dialect): row counts of the three published tables.
-KPIS_REFRESH_SQL = _refresh_counts_sql()
+# Reference SQL (DuckDB dialect): row counts of the three stored tables.
+KPIS_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS n_rows FROM {name}" for name in REFRESHED)

@@ -71,13 +71,8 @@ def margin_t_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
         "t", "dof", "p", "reject")
 
 
-# Reference SQL (DuckDB dialect), over the clean CTE of ``kpis.with_kpis``.
-def _with_kpis(select_sql: str) -> str:
-    from vendorscope.plans.kpis import with_kpis
-    return with_kpis(select_sql)
-
-
-PROMOTION_CANDIDATES_SQL = _with_kpis("""
+# Reference SQL (DuckDB dialect), over the stored table ``clean``.
+PROMOTION_CANDIDATES_SQL = ("""
 , brands AS (SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars,
                     AVG(ProfitMargin) AS ProfitMargin FROM clean GROUP BY Description),
 cuts AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.15) AS low,
@@ -99,4 +94,4 @@ SELECT * FROM (
         (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.25) FROM clean))
 WHERE ProfitMargin IS NOT NULL"""
 
-SALES_COHORTS_SQL = _with_kpis(_COHORTS_SELECT)
+SALES_COHORTS_SQL = (_COHORTS_SELECT)

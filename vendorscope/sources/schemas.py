@@ -116,3 +116,14 @@ def schema_problems(declared: T.StructType, found: T.StructType) -> list[str]:
                 f"column {field.name} is {have[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
     return problems
+
+
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(), "date": T.DateType(),
+          "timestamp_ntz": T.TimestampNTZType(), "decimal(10,2)": T.DecimalType(10, 2),
+          "decimal(20,2)": T.DecimalType(20, 2), "decimal(25,2)": T.DecimalType(25, 2),
+          "decimal(26,2)": T.DecimalType(26, 2)}
+
+
+def columns(**types: str) -> T.StructType:
+    """A schema from column names and type names; needs no running session, unlike ``StructType.fromDDL``."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in types.items()])

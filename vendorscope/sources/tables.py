@@ -22,6 +22,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def single_file_state(spark: SparkSession, base: str, name: str) -> tuple[int, int] | None:
+    """Size and time of change of table ``name`` if it is one file; None for a folder of files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.getFileStatus(path) if fs.exists(path) else None
+    return (found.getLen(), found.getModificationTime()) if found and found.isFile() else None
+
+
 def check_schema(df: DataFrame, name: str) -> DataFrame:
     """Fail fast when ``df`` lacks a declared column of table ``name`` or types it differently."""
     problems = schema_problems(RAW_SCHEMAS[name], df.schema)

@@ -2,7 +2,6 @@
 
 Every job keeps its progress in a checkpoint folder below a caller-given
 work root (normally under the session's ``spark.checkpoint.dir``), so a
-stopped job resumes where it left off, and every sink is exactly-once:
-either Spark's file sink with its metadata log, or a ``foreachBatch`` writer
-keyed by the micro-batch id so that a replayed batch is recognised.
+stopped job resumes where it left off, and writes every micro-batch under its
+number, so a replayed batch replaces itself.
 """

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vendorscope.sources.ingest import quarantine_reason
 from vendorscope.sources.schemas import LINE_IDS, RAW_SCHEMAS
+from vendorscope.streaming.batches import read_batches, run_batches, unseen_lines, write_batch
+
+#: The column whose month a line is filed under.
+TIME_COLUMNS = {"purchases": "PODate", "retail_sales": "LoadedAt"}
+_STATUS = [T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
 
 
 def read_stream(spark: SparkSession, name: str, source: str, base_path: str | None = None,
@@ -23,65 +29,28 @@ def read_stream(spark: SparkSession, name: str, source: str, base_path: str | No
     return reader.parquet(source)
 
 
-def flag_lines(lines: DataFrame, name: str, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Drop repeated line ids across batches, then add ``status`` and ``reason``.
-
-    With ``watermark=(column, delay)``, the de-duplication state for a line id
-    is kept only while the watermark on that column is within ``delay`` of
-    the line (all copies of a line are identical, so they share the value);
-    without it, every id ever seen is kept in the state store.
-    """
-    key = LINE_IDS[name]
-    if watermark:
-        column, delay = watermark
-        # Watermarks need a zoned timestamp; the tables hold wall-clock values.
-        lines = (lines.withColumn("_event_time", F.col(column).cast("timestamp"))
-                 .withWatermark("_event_time", delay)
-                 .dropDuplicatesWithinWatermark([key])
-                 .drop("_event_time"))
-    else:
-        lines = lines.dropDuplicates([key])
-    reason = quarantine_reason(name)
-    return lines.withColumns({
-        "status": F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")),
-        "reason": reason,
-    })
-
-
-def start_ingest(spark: SparkSession, name: str, source: str, out_dir: str, checkpoint: str,
-                 base_path: str | None = None, watermark: tuple[str, str] | None = None,
-                 files_per_batch: int | None = None, available_now: bool = True):
-    """Start the ingest stream of ``name``; accepted and quarantined lines land in one file sink.
-
-    The sink is partitioned by ``status``, so the accepted table and the
-    quarantine (with its ``reason``) are two partitions of one exactly-once
-    output whose metadata log also guards against replays.
-    """
-    flagged = flag_lines(read_stream(spark, name, source, base_path, files_per_batch), name, watermark)
-    writer = (flagged.writeStream.format("parquet").outputMode("append")
-              .partitionBy("status").option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out_dir)
+def stored_lines(spark: SparkSession, name: str, out_dir: str, status: str) -> DataFrame:
+    """Lines the ingest stream wrote with ``status`` 'accepted' or 'quarantined', with their ``reason``."""
+    rows = read_batches(spark, out_dir, T.StructType([*RAW_SCHEMAS[name].fields, *_STATUS]))
+    return rows.where(F.col("status") == status).select(*RAW_SCHEMAS[name].fieldNames(), "reason")
 
 
-def accepted_lines(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
-    """The accepted lines written by the ingest stream, columns as declared."""
-    rows = spark.read.parquet(out_dir).where(F.col("status") == "accepted")
-    return rows.select(*[f.name for f in RAW_SCHEMAS[name].fields])
-
-
-def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("status") == "quarantined")
+def run_ingest(spark: SparkSession, name: str, source: str, work_dir: str, base_path: str | None = None,
+               files_per_batch: int | None = None) -> DataFrame:
+    """Ingest everything available now (resuming from the checkpoint) and return the accepted lines.
 
+    Files may arrive in any order: a line is dropped only if its id was
+    accepted or quarantined before, however old it is.
+    """
+    out, reason = f"{work_dir}/lines", quarantine_reason(name)
 
-def run_ingest(spark: SparkSession, name: str, source: str, work_dir: str,
-               base_path: str | None = None, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Ingest everything available now (resuming from the checkpoint) and return the accepted lines."""
-    query = start_ingest(spark, name, source, f"{work_dir}/out", f"{work_dir}/checkpoint",
-                         base_path, watermark)
-    query.awaitTermination()
-    return accepted_lines(spark, name, f"{work_dir}/out")
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_lines(batch, batch_id, out, LINE_IDS[name], TIME_COLUMNS[name])
+        status = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+        write_batch(new.withColumns({"reason": reason, "status": status}), out, batch_id, "status", "month")
 
+    run_batches(read_stream(spark, name, source, base_path, files_per_batch), f"{work_dir}/checkpoint", ingest)
+    return stored_lines(spark, name, out, "accepted").drop("reason")
 
 
 # Reference SQL (DuckDB dialect): the accepted lines once the whole table has streamed.

@@ -2,15 +2,11 @@
 
 Instead of rebuilding the summary from all raw lines, each batch of purchase
 or sales lines is reduced to partial sums (per vendor, product and unit cost
-for purchases; per vendor and brand for sales) and stored under its batch id
-with a commit marker.  A batch whose marker exists is skipped, so replaying a
-batch or restarting after a stop changes nothing.  The summary is then
-derived from the partial sums -- orders of magnitude smaller than the lines --
-joined to the price list and freight as they stand, and published as a new
-version.
-
-Copies of a line are identical rows, so they arrive in the same batch (the
-batch is chosen by a column of the row) and are dropped inside it.
+for purchases; per vendor and brand for sales), stored under its number.
+Lines that an earlier batch had are left out first, so a line that is
+delivered again, a replayed batch or a restart changes nothing.  The summary
+is derived from the partial sums, which are far smaller than the lines, joined
+to the price list and freight as they stand, and published as a new version.
 """
 
 from __future__ import annotations
@@ -18,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorscope.operators.dedup import drop_repeated_lines
 from vendorscope.plans.summary import (
     SUMMARY_COLUMNS,
     SUMMARY_KEYS,
@@ -29,83 +24,60 @@ from vendorscope.plans.summary import (
     priced_purchases,
 )
 from vendorscope.sources import store
+from vendorscope.sources.schemas import LINE_IDS, columns
+from vendorscope.streaming.batches import read_batches, run_batches, unseen_lines, write_batch
+from vendorscope.streaming.ingest import TIME_COLUMNS, read_stream
 
 PURCHASE_KEYS = ["VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice"]
+PURCHASE_SUMS = columns(
+    VendorNumber="bigint", VendorName="string", Brand="bigint", Description="string",
+    PurchasePrice="decimal(10,2)", q="bigint", d="decimal(25,2)")
+SALES_SUMS = columns(
+    VendorNo="bigint", Brand="bigint", sq="bigint", sd="decimal(25,2)", sp="decimal(25,2)",
+    et="decimal(25,2)")
 
 
 def purchase_partials(lines: DataFrame) -> DataFrame:
     """Per-batch sums of priced purchase lines per (vendor, name, brand, description, unit cost)."""
-    lines = drop_repeated_lines(lines.select("PurchaseLineId", *PURCHASE_KEYS, "Quantity", "Dollars"),
-                                "PurchaseLineId")
     return priced_purchases(lines).groupBy(*PURCHASE_KEYS).agg(
-        F.sum("Quantity").alias("q"), F.sum("Dollars").alias("d"))
+        F.sum("Quantity").alias("q"), F.sum("Dollars").cast("decimal(25,2)").alias("d"))
 
 
 def sales_partials(lines: DataFrame) -> DataFrame:
     """Per-batch sums of sales lines per (VendorNo, Brand)."""
-    lines = drop_repeated_lines(lines.select("SalesLineId", "VendorNo", "Brand", "SalesQuantity",
-                                             "SalesDollars", "SalesPrice", "ExciseTax"), "SalesLineId")
     return lines.groupBy("VendorNo", "Brand").agg(
-        F.sum("SalesQuantity").alias("sq"), F.sum("SalesDollars").alias("sd"),
-        F.sum("SalesPrice").alias("sp"), F.sum("ExciseTax").alias("et"))
+        F.sum("SalesQuantity").alias("sq"), *[F.sum(c).cast("decimal(25,2)").alias(a) for c, a in (
+            ("SalesDollars", "sd"), ("SalesPrice", "sp"), ("ExciseTax", "et"))])
 
 
-def _merged(spark: SparkSession, root: str, kind: str) -> dict[str, str]:
-    """Committed batches of ``kind``: batch id -> the attempt folder that holds its sums."""
-    found = {}
-    for run in store.committed_runs(spark, root):
-        batch, _, _ = run.partition("@")
-        batch_kind, _, batch_id = batch.partition("-")
-        if batch_kind == kind:
-            found.setdefault(batch_id, store.table_dir(root, f"{kind}_partials", run))
-    return found
+def merge_lines(spark: SparkSession, root: str, kind: str, source: str, base_path: str | None = None,
+                files_per_batch: int | None = None) -> None:
+    """Merge all new files of ``kind`` ('purchases' or 'retail_sales') lines, one micro-batch after the other."""
+    key, sums = LINE_IDS[kind], {"purchases": purchase_partials, "retail_sales": sales_partials}[kind]
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_lines(batch, batch_id, f"{root}/{kind}_seen", key, TIME_COLUMNS[kind]).persist()
+        write_batch(sums(new), f"{root}/{kind}_partials", batch_id)
+        write_batch(new.select(key, "month"), f"{root}/{kind}_seen", batch_id, "month")
+        new.unpersist()
 
-def merge_batch(spark: SparkSession, root: str, kind: str, batch_id: str, lines: DataFrame) -> bool:
-    """Store the partial sums of one batch of ``kind`` ('purchases' or 'sales') lines.
-
-    Returns False (and does nothing) when the batch was already merged.  Each
-    attempt writes its own folder and only a committed attempt counts, so an
-    attempt that stopped before its commit is ignored and the batch is merged
-    again in full.
-    """
-    if batch_id in _merged(spark, root, kind):
-        return False
-    partials = purchase_partials(lines) if kind == "purchases" else sales_partials(lines)
-    attempt = f"{kind}-{batch_id}@{store.new_run_id()}"
-    store.write_run_table(partials, root, f"{kind}_partials", attempt)
-    store.commit_run(spark, root, attempt)
-    return True
-
-
-def _partials(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
-    paths = sorted(_merged(spark, root, kind).values())
-    return spark.read.parquet(*paths) if paths else None
+    run_batches(read_stream(spark, kind, source, base_path, files_per_batch), f"{root}/checkpoint_{kind}", merge)
 
 
 def summary_from_partials(spark: SparkSession, root: str, prices: DataFrame,
                           invoices: DataFrame) -> DataFrame:
     """The 14-column vendor summary from all merged partial sums."""
-    p = _partials(spark, root, "purchases")
-    if p is None:
-        raise FileNotFoundError(f"no purchase batches merged below {root}")
+    p = read_batches(spark, f"{root}/purchases_partials", PURCHASE_SUMS)
     per_key = p.groupBy(*PURCHASE_KEYS).agg(F.sum("q").alias("q"), F.sum("d").alias("d"))
     rows = attach_list_price(per_key, prices).groupBy(*SUMMARY_KEYS).agg(
         F.sum("q").cast("bigint").alias("TotalPurchaseQuantity"),
         F.sum("d").cast("decimal(25,2)").alias("TotalPurchaseDollars"))
-    s = _partials(spark, root, "sales")
-    if s is not None:
-        sales = s.groupBy("VendorNo", "Brand").agg(
-            F.sum("sq").cast("bigint").alias("TotalSalesQuantity"),
-            F.sum("sd").cast("decimal(25,2)").alias("TotalSalesDollars"),
-            F.sum("sp").cast("decimal(20,2)").alias("TotalSalesPrice"),
-            F.sum("et").cast("decimal(25,2)").alias("TotalExciseTax"))
-        rows = attach_sales(rows, sales)
-    else:
-        rows = rows.withColumns({"TotalSalesQuantity": F.lit(None).cast("bigint"),
-                                 "TotalSalesDollars": F.lit(None).cast("decimal(25,2)"),
-                                 "TotalSalesPrice": F.lit(None).cast("decimal(20,2)"),
-                                 "TotalExciseTax": F.lit(None).cast("decimal(25,2)")})
+    sales = read_batches(spark, f"{root}/retail_sales_partials", SALES_SUMS).groupBy("VendorNo", "Brand").agg(
+        F.sum("sq").cast("bigint").alias("TotalSalesQuantity"),
+        F.sum("sd").cast("decimal(25,2)").alias("TotalSalesDollars"),
+        F.sum("sp").cast("decimal(20,2)").alias("TotalSalesPrice"),
+        F.sum("et").cast("decimal(25,2)").alias("TotalExciseTax"))
+    rows = attach_sales(rows, sales)
     return attach_freight(rows, freight_summary(invoices)).select(*SUMMARY_COLUMNS)
 
 
@@ -117,17 +89,3 @@ def publish_summary(spark: SparkSession, root: str, prices: DataFrame, invoices:
                           summary_root, "summary", run_id, ["VendorNumber"])
     store.commit_run(spark, summary_root, run_id)
     return store.read_current(spark, summary_root, "summary")
-
-
-def merge_stream(spark: SparkSession, root: str, kind: str, lines_stream: DataFrame,
-                 checkpoint: str):
-    """Merge every micro-batch of a purchases or sales line stream as it arrives.
-
-    The micro-batch id, which Spark replays unchanged after a failure, names
-    the batch, so a replay is skipped by ``merge_batch``.
-    """
-    def merge(df: DataFrame, batch_id: int) -> None:
-        merge_batch(df.sparkSession, root, kind, f"{batch_id:012d}", df)
-
-    return (lines_stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(merge).trigger(availableNow=True).start())

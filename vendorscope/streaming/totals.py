@@ -1,104 +1,90 @@
-"""Running totals from streams: freight per vendor, daily sales per vendor."""
+"""Running totals from streams: freight per vendor, daily sales per vendor.
+
+Each micro-batch is reduced to sums, which are stored under its number; the
+totals are the sums of those.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendorscope.sources.schemas import columns
+from vendorscope.streaming.batches import read_batches, run_batches, unseen_lines, write_batch
 from vendorscope.streaming.ingest import read_stream
-from vendorscope.streaming.sinks import append_batch, latest_per_key
 
 ON_TIME_DAYS = 8
+_FREIGHT = columns(
+    VendorNumber="bigint", FreightCost="decimal(25,2)", n_invoices="bigint")
+_DAILY = columns(
+    VendorNo="bigint", sale_day="date", n_lines="bigint", SalesQuantity="bigint",
+    SalesDollars="decimal(25,2)", n_late="bigint")
 
 
-def freight_totals_stream(invoices: DataFrame) -> DataFrame:
-    """Running FreightCost and invoice count per vendor (state kept per vendor)."""
-    return invoices.groupBy("VendorNumber").agg(
-        F.sum("Freight").alias("FreightCost"), F.count(F.lit(1)).alias("n_invoices"))
+def run_freight_totals(spark: SparkSession, source: str, work_dir: str, base_path: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Add new invoices to the freight totals per vendor; return the current totals.
 
+    Every invoice row counts, repeats included.
+    """
+    out = f"{work_dir}/freight"
 
-def run_freight_totals(spark: SparkSession, source: str, work_dir: str,
-                       base_path: str | None = None) -> DataFrame:
-    """Update per-vendor freight totals from the invoice stream; return the current totals.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("VendorNumber").agg(
+            F.sum("Freight").cast("decimal(25,2)").alias("FreightCost"), F.count(F.lit(1)).alias("n_invoices")), out, batch_id)
 
-    Every invoice row counts, repeats included.  In update mode each
-    micro-batch emits the vendors whose totals changed; they are appended
-    with the batch id and the newest row per vendor is the running total.
-    """
-    totals = freight_totals_stream(read_stream(spark, "vendor_invoice", source, base_path))
-    out = f"{work_dir}/totals"
-    query = (totals.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .foreachBatch(lambda df, batch_id: append_batch(df, out, batch_id))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return latest_per_key(spark, out, ["VendorNumber"]).select(
-        "VendorNumber", F.col("FreightCost").cast("decimal(25,2)"), "n_invoices")
-
-
-def with_day(lines: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
-    """Add the sale ``day``, its timestamp ``day_ts`` and ``late``.
-
-    A line is late when it reached the warehouse more than ``on_time_days - 1``
-    days after the end of its sale day, i.e. after SalesDate + ``on_time_days``
-    days.
+    run_batches(read_stream(spark, "vendor_invoice", source, base_path, files_per_batch), f"{work_dir}/checkpoint", add)
+    return read_batches(spark, out, _FREIGHT).groupBy("VendorNumber").agg(
+        F.sum("FreightCost").cast("decimal(25,2)").alias("FreightCost"), F.sum("n_invoices").alias("n_invoices"))
+
+
+def daily_sums(lines: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
+    """Per vendor and sale day: sums over on-time lines, and the number of late ones.
+
+    A line is late when it reached the warehouse after SalesDate + ``on_time_days`` days.
     """
-    day = F.to_date("SalesDate")
-    day_ts = F.to_timestamp(day)
     deadline = F.col("SalesDate") + F.make_dt_interval(F.lit(on_time_days))
-    return lines.withColumns({"day": day, "day_ts": day_ts,
-                              "late": F.col("LoadedAt") > deadline})
+    on_time = ~F.coalesce(F.col("LoadedAt") > deadline, F.lit(True))
+    return lines.groupBy("VendorNo", F.to_date("SalesDate").alias("sale_day")).agg(
+        F.count_if(on_time).alias("n_lines"), F.sum(F.when(on_time, F.col("SalesQuantity"))).alias("SalesQuantity"),
+        F.sum(F.when(on_time, F.col("SalesDollars"))).cast("decimal(25,2)").alias("SalesDollars"),
+        F.count_if(~on_time).alias("n_late"))
 
 
-def run_daily_vendor_sales(spark: SparkSession, source: str, work_dir: str,
-                           base_path: str | None = None, on_time_days: int = ON_TIME_DAYS,
-                           dedup_delay: str = "1 day") -> tuple[DataFrame, DataFrame]:
-    """Daily sales per vendor from the sales stream; returns (daily totals, late-line counts).
+def daily_totals(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per vendor and sale ``day``: the totals so far and ``n_late``, the late lines left out of them."""
+    return read_batches(spark, f"{work_dir}/sums", _DAILY).groupBy("VendorNo", F.col("sale_day").alias("day")).agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("SalesQuantity").alias("SalesQuantity"),
+        F.sum("SalesDollars").cast("decimal(25,2)").alias("SalesDollars"), F.sum("n_late").alias("n_late"))
 
-    Two streams share the source, each with its own checkpoint:
 
-    * totals: on-time lines aggregated per (VendorNo, day) with a watermark
-      on the sale day; a day's state is dropped (the day closes) once the
-      watermark passes it by ``on_time_days`` days, and every update of a
-      day's running total is appended with its batch id;
-    * late lines: counted per (VendorNo, day) apart from the totals.
+def run_daily_vendor_sales(spark: SparkSession, source: str, work_dir: str, base_path: str | None = None,
+                           files_per_batch: int | None = None, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
+    """Add new sales lines to the daily totals per vendor; return those of days with an on-time line.
 
-    Repeated line ids count once: copies of a line are identical, so each
-    stream drops them within its watermark.
+    A day closes once a line arrives that was loaded ``on_time_days`` days
+    after it began: from then on its lines are late.  The batch with that line
+    writes the day's totals to the table ``closed``, once.  A line that is
+    delivered again counts once, and files may arrive in any order.
     """
-    delay = f"{on_time_days} days"
-    totals_out, late_out = f"{work_dir}/daily", f"{work_dir}/late"
-
-    on_time = (with_day(read_stream(spark, "retail_sales", source, base_path), on_time_days)
-               .withWatermark("day_ts", delay)
-               .dropDuplicatesWithinWatermark(["SalesLineId"])
-               .where(~F.col("late")))
-    daily = on_time.groupBy("VendorNo", "day_ts").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("SalesQuantity").alias("SalesQuantity"),
-        F.sum("SalesDollars").alias("SalesDollars"))
-    q1 = (daily.writeStream.outputMode("update")
-          .option("checkpointLocation", f"{work_dir}/checkpoint_daily")
-          .foreachBatch(lambda df, batch_id: append_batch(df, totals_out, batch_id))
-          .trigger(availableNow=True).start())
-
-    late = (with_day(read_stream(spark, "retail_sales", source, base_path), on_time_days)
-            .withColumn("_loaded_time", F.col("LoadedAt").cast("timestamp"))
-            .withWatermark("_loaded_time", dedup_delay)
-            .dropDuplicatesWithinWatermark(["SalesLineId"])
-            .where(F.col("late"))
-            .groupBy("VendorNo", "day").agg(F.count(F.lit(1)).alias("n_late")))
-    q2 = (late.writeStream.outputMode("update")
-          .option("checkpointLocation", f"{work_dir}/checkpoint_late")
-          .foreachBatch(lambda df, batch_id: append_batch(df, late_out, batch_id))
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
-
-    totals = latest_per_key(spark, totals_out, ["VendorNo", "day_ts"]).select(
-        "VendorNo", F.to_date("day_ts").alias("day"), "n_lines", "SalesQuantity",
-        F.col("SalesDollars").cast("decimal(25,2)"))
-    late_counts = latest_per_key(spark, late_out, ["VendorNo", "day"])
-    return totals, late_counts
+    clock = columns(
+    loaded="timestamp_ntz")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_lines(batch, batch_id, f"{work_dir}/seen", "SalesLineId", "LoadedAt").persist()
+        write_batch(daily_sums(new, on_time_days), f"{work_dir}/sums", batch_id)
+        write_batch(new.select("SalesLineId", "month"), f"{work_dir}/seen", batch_id, "month")
+        write_batch(new.agg(F.max("LoadedAt").cast("timestamp_ntz").alias("loaded")), f"{work_dir}/clock", batch_id)
+        new.unpersist()
+        latest = read_batches(spark, f"{work_dir}/clock", clock).where(F.col("batch_id") <= batch_id).agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("loaded"))).alias("before"), F.max("loaded").alias("now"))
+        closes = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(on_time_days))
+        closed = daily_totals(spark, work_dir).crossJoin(F.broadcast(latest)).where(  # one row of two times
+            (closes < F.col("now")) & F.coalesce(closes >= F.col("before"), F.lit(True)))
+        write_batch(closed.drop("before", "now"), f"{work_dir}/closed", batch_id)
+
+    run_batches(read_stream(spark, "retail_sales", source, base_path, files_per_batch), f"{work_dir}/checkpoint", add)
+    return daily_totals(spark, work_dir).where("n_lines > 0").drop("n_late")
 
 
 # Reference SQL (DuckDB dialect): the totals once the whole stream has been read.
