@@ -126,7 +126,7 @@ LEFT JOIN ({_BUCKETS_SELECT}) b ON b.OrderSize = l.OrderSize
 GROUP BY l.OrderSize""")
 
 UNIT_PRICE_BOX_BY_ORDER_SIZE_SQL = (f"""
-, b AS (SELECT OrderSize, UnitPurchasePrice AS v FROM ({_BUCKETS_SELECT}) WHERE UnitPurchasePrice IS NOT NULL),
+WITH b AS (SELECT OrderSize, UnitPurchasePrice AS v FROM ({_BUCKETS_SELECT}) WHERE UnitPurchasePrice IS NOT NULL),
 q AS (SELECT OrderSize, COUNT(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
              quantile_cont(v, 0.75) AS q3 FROM b GROUP BY OrderSize)
 SELECT q.OrderSize, n, q1, median, q3,

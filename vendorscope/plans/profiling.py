@@ -242,7 +242,7 @@ q AS (SELECT col_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)"""
 
 BOX_STATS_SQL = (f"""
-, lv AS ({_long('kpis')}), {_BOX_SELECT}
+WITH lv AS ({_long('kpis')}), {_BOX_SELECT}
 SELECT f.col_name, q1, median, q3,
        MIN(CASE WHEN value >= lo AND value <= hi THEN value END) AS whisker_lo,
        MAX(CASE WHEN value >= lo AND value <= hi THEN value END) AS whisker_hi,
@@ -251,13 +251,13 @@ FROM f JOIN lv ON f.col_name = lv.col_name WHERE value IS NOT NULL
 GROUP BY f.col_name, q1, median, q3""")
 
 OUTLIER_ROWS_SQL = (f"""
-, lv AS ({_long('kpis', 'VendorNumber AS vn, VendorName AS vname, Brand AS br, Description AS de, ')}),
+WITH lv AS ({_long('kpis', 'VendorNumber AS vn, VendorName AS vname, Brand AS br, Description AS de, ')}),
 {_BOX_SELECT}
 SELECT vn AS VendorNumber, vname AS VendorName, br AS Brand, de AS Description, lv.col_name, value
 FROM lv JOIN f ON lv.col_name = f.col_name WHERE value < lo OR value > hi""")
 
 KPI_HISTOGRAMS_SQL = (f"""
-, lv AS (SELECT 'kpis' AS source, * FROM ({_long('kpis')})
+WITH lv AS (SELECT 'kpis' AS source, * FROM ({_long('kpis')})
          UNION ALL SELECT 'clean' AS source, * FROM ({_long('clean')})),
 r AS (SELECT source, col_name,
              CASE WHEN MIN(value) = MAX(value) THEN MIN(value) - 0.5 ELSE MIN(value) END AS a,

@@ -73,7 +73,7 @@ def margin_t_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 # Reference SQL (DuckDB dialect), over the stored table ``clean``.
 PROMOTION_CANDIDATES_SQL = ("""
-, brands AS (SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars,
+WITH brands AS (SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars,
                     AVG(ProfitMargin) AS ProfitMargin FROM clean GROUP BY Description),
 cuts AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.15) AS low,
                 quantile_cont(ProfitMargin, 0.85) AS high FROM brands)
