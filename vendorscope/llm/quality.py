@@ -77,22 +77,20 @@ def train(labelled: DataFrame, text: str, label: str, key: str, max_rows: int =
     rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"),
                            F.col(label).cast("int").alias("y")).where("y IN (0, 1)")
     rows = bounded_sample(rows, F.col("k"), max_rows)
-    total = rows.count()
-    tasks = max(1, -(-total // rows_per_task))
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = TokenHashes(), []
-        for batch in batches:
-            for k, t, y in zip(*(batch.column(i) for i in range(3)), strict=True):
-                seen.append((str(k), *features(t.as_py(), hashes), y.as_py()))
+    groups = max(1, -(-rows.count() // rows_per_task))
+
+    def fit(group: pa.Table) -> pa.Table:
+        hashes = TokenHashes()
+        seen = [(str(k), *features(t.as_py(), hashes), y.as_py())
+                for k, t, y in zip(group["k"], group["t"], group["y"], strict=True)]
         seen.sort(key=lambda row: (row[0], row[3]))
         order = np.random.default_rng(7).permutation(len(seen))
-        if seen:
-            w = _ftrl([seen[i][1:] for i in order], epochs, alpha, beta, l1, l2)
-            yield pa.RecordBatch.from_pydict(
-                {"w": [w.astype("<f4").tobytes()], "rows": pa.array([len(seen)], pa.int64())})
+        w = _ftrl([seen[i][1:] for i in order], epochs, alpha, beta, l1, l2)
+        return pa.table({"w": [w.astype("<f4").tobytes()], "rows": pa.array([len(seen)], pa.int64())})
 
-    parts = rows.repartition(tasks, F.xxhash64("k")).mapInArrow(fit, "w binary, rows long").collect()
+    # groups are named by value, so there are as many models however many partitions a shuffle has
+    group = F.pmod(F.xxhash64("k"), F.lit(groups))
+    parts = rows.withColumn("group", group).groupBy("group").applyInArrow(fit, "w binary, rows long").collect()
     if not parts:
         return np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     return np.average([np.frombuffer(p.w, "<f4") for p in parts], axis=0,
