@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorscope.plans import kpis as kpi_plans
-from vendorscope.plans import ranking
+from vendorscope.plans import ranking, sourcing, supply
 from vendorscope.plans import summary as summary_plans
 from vendorscope.sources.tables import read_raw_tables, read_table
 
@@ -510,6 +510,54 @@ def approx_po_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.approx_po_counts(read_table(spark, tables_dir, "purchases"))
 
 
+# -- supply and sourcing ---------------------------------------------------------------
+
+def store_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units received, sold and left per store, product and day."""
+    return supply.store_stock_ledger(read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "retail_sales"))
+
+
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to reorder now, per product."""
+    return supply.replenishment_plan(read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "retail_sales"))
+
+
+def fifo_inventory_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of goods sold and value of stock per product, first in, first out."""
+    return supply.fifo_inventory_valuation(
+        read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "retail_sales"))
+
+
+def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of what was ordered each vendor delivers."""
+    return supply.vendor_fill_rate(read_table(spark, tables_dir, "purchase_orders"), read_table(spark, tables_dir, "purchases"))
+
+
+def purchase_price_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid against listed unit cost per vendor and month."""
+    return sourcing.purchase_price_variance(
+        read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "purchase_prices"))
+
+
+def sourcing_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bought products that another vendor lists cheaper."""
+    return sourcing.sourcing_alternatives(
+        read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "purchase_prices"))
+
+
+def vendor_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean record per vendor number, from its names in all four tables."""
+    t = read_raw_tables(spark, tables_dir)
+    return sourcing.vendor_master(
+        *[df.select("VendorNumber", "VendorName") for df in (t.purchases, t.purchase_prices, t.vendor_invoice)],
+        t.retail_sales.select("VendorNo", "VendorName"))
+
+
+def payables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each vendor was owed at every month end, by age."""
+    return sourcing.payables_aging(read_table(spark, tables_dir, "vendor_invoice"))
+
+
 # -- streams -------------------------------------------------------------------------
 
 def stream_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
