@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vendorscope.operators.quantiles import exact_quantiles
 
 from vendorscope.plans import inventory, kpis, operations, ranking, refresh, summary
+from vendorscope.sources import store
 
 # Invented vendors and goods.
 PURCHASES = [  # line, vendor, name, brand, description, unit cost, units, dollars
@@ -29,14 +30,18 @@ def money(rows, *at):
 
 
 @pytest.fixture(scope="module")
-def summary_rows(spark):
-    frames = [spark.createDataFrame(rows, schema) for rows, schema in (
+def frames(spark):
+    return [spark.createDataFrame(rows, schema) for rows, schema in (
         (money(PURCHASES, 5, 7), "PurchaseLineId long, VendorNumber long, VendorName string, Brand long, "
          "Description string, PurchasePrice decimal(10,2), Quantity long, Dollars decimal(15,2)"),
         (money(PRICES, 2), "VendorNumber long, Brand long, Price decimal(10,2), Volume string"),
         (money(SALES, 4, 5, 6), "SalesLineId long, VendorNo long, Brand long, SalesQuantity long, "
          "SalesDollars decimal(15,2), SalesPrice decimal(10,2), ExciseTax decimal(15,2)"),
         (money(INVOICES, 2), "VendorNumber long, PONumber long, Freight decimal(15,2)"))]
+
+
+@pytest.fixture(scope="module")
+def summary_rows(frames):
     return refresh.declared(summary.vendor_sales_summary(*frames), "summary")
 
 
@@ -97,3 +102,18 @@ def test_unknown_amounts_do_not_distort_ratios(spark):
 def test_quantile_of_one_hot_value(spark):
     rows = spark.range(50_000).select((F.when(F.col("id") % 3 > 0, 1.0).otherwise(F.col("id") * 1.0)).alias("v"))
     assert {r.p: r.value for r in exact_quantiles(rows, "v", [0.25, 0.5, 1.0]).collect()} == {0.25: 1.0, 0.5: 1.0, 1.0: 49998.0}
+
+
+def test_one_row_per_vendor_and_brand(spark, frames, scratch):
+    rows = refresh.product_rows(*frames)
+    too_large = rows.limit(1).withColumns({"Brand": F.lit(77).cast("long"), "TotalSalesDollars": F.lit("1e14").cast("decimal(25,2)")})
+    got = refresh.publish_products(spark, scratch, rows.unionByName(too_large))
+    assert got.schema == refresh.PRODUCT_SCHEMA
+    assert {(r.VendorNumber, r.Brand): (r.TotalPurchaseQuantity, r.TotalSalesDollars, r.GrossProfit, r.ProfitMargin,
+                                        r.StockTurnover, r.SalestoPurchaseRatio) for r in got.collect()} == {
+        (1, 10): (10, 120, 20, D("16.67"), D("0.8"), D("1.2")), (1, 11): (5, 0, 0, 0, 0, 0),
+        (2, 20): (12, 80, 30, D("37.5"), D("0.83"), D("1.6")), (2, 21): (10, 60, -30, -50, D("0.5"), D("0.67")),
+        (3, 30): (5, 60, 50, D("83.33"), D("2.4"), 6)}
+    assert [(r.Brand, r.faults) for r in store.read_current(spark, scratch, "misfits").collect()] == [(77, ["TotalSalesDollars"])]
+    with pytest.raises(ValueError, match="occurs 2 times"):
+        refresh.publish_products(spark, scratch, rows.unionByName(rows))

@@ -54,6 +54,14 @@ def vendor_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.publish_kpis(spark, work_root(spark, "vendor_kpis", tables_dir), kpi_rows(spark, tables_dir))
 
 
+def declared_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the table with one row per vendor and brand, store it under its declared types and return it."""
+    from vendorscope.plans import refresh
+    t = read_raw_tables(spark, tables_dir)
+    return refresh.publish_products(spark, work_root(spark, "declared_summary_table", tables_dir), refresh.product_rows(
+        t.purchases, t.purchase_prices, t.retail_sales, t.vendor_invoice))
+
+
 def profitable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean KPI rows: positive profit, margin and units sold."""
     return clean_rows(spark, tables_dir)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vendorscope.operators.dedup import drop_repeated_lines
+from vendorscope.operators.materialize import materialize
 from vendorscope.plans.kpis import profitable_rows, summary_key_check, vendor_kpis
-from vendorscope.plans.summary import vendor_sales_summary
+from vendorscope.plans.summary import (attach_freight, attach_sales, freight_summary, priced_purchases, sales_summary,
+                                       vendor_sales_summary)
 from vendorscope.sources import store
 from vendorscope.sources.schemas import columns
 from vendorscope.sources.tables import read_raw_tables
@@ -27,6 +30,12 @@ KPI_SCHEMA = T.StructType(
     + columns(
     GrossProfit="decimal(26,2)", ProfitMargin="double", StockTurnover="double",
     SalestoPurchaseRatio="double").fields)
+#: The table with one row per vendor and brand.
+PRODUCT_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DecimalType(15, 2) if f.name.startswith(("Total", "Freight")) and f.dataType != T.LongType()
+                   else f.dataType) for f in KPI_SCHEMA.fields[:14]]
+    + [T.StructField(name, T.DecimalType(15, 2)) for name in ("GrossProfit", "ProfitMargin", "StockTurnover")]
+    + [T.StructField("SalestoPurchaseRatio", T.DecimalType(8, 2))])
 SCHEMAS = {"summary": SUMMARY_SCHEMA, "kpis": KPI_SCHEMA, "clean": KPI_SCHEMA}
 
 
@@ -56,6 +65,55 @@ def publish_kpis(spark: SparkSession, store_root: str, kpis: DataFrame) -> DataF
     return store.read_current(spark, store_root, "kpis")
 
 
+def product_rows(purchases: DataFrame, prices: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The KPI columns with one row per (VendorNumber, Brand), so that each product's sales count once.
+
+    Spellings, unit costs and price-list entries of a product are merged; the
+    ones shown are the smallest.  Ratios are rounded to two decimals, computed
+    from whole cents so that halves stay exact.
+    """
+    lines = drop_repeated_lines(priced_purchases(purchases.select(
+        "PurchaseLineId", "VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice", "Quantity", "Dollars")),
+        "PurchaseLineId")
+    bought = lines.groupBy("VendorNumber", "Brand").agg(
+        *[F.min(c).alias(c) for c in ("VendorName", "Description", "PurchasePrice")],
+        F.sum("Quantity").alias("TotalPurchaseQuantity"), F.sum("Dollars").alias("TotalPurchaseDollars"))
+    listed = prices.groupBy("Brand").agg(F.min(F.struct(F.col("Price").isNull(), "Price", "Volume")).alias("p"))
+    rows = bought.join(listed, "Brand").withColumns({"ActualPrice": F.col("p.Price"), "Volume": F.col("p.Volume")})
+    rows = vendor_kpis(attach_freight(attach_sales(rows, sales_summary(sales)), freight_summary(invoices)))
+
+    def ratio(part: str, whole: str, scale: int = 1) -> Column:
+        cents = F.nullif((F.col(whole) * 100).cast("double"), F.lit(0.0))
+        return F.round(F.coalesce(F.try_divide((F.col(part) * 100 * scale).cast("double"), cents), F.lit(0.0)), 2)
+
+    return rows.withColumns({
+        "ProfitMargin": ratio("GrossProfit", "TotalSalesDollars", 100),
+        "StockTurnover": ratio("TotalSalesQuantity", "TotalPurchaseQuantity"),
+        "SalestoPurchaseRatio": ratio("TotalSalesDollars", "TotalPurchaseDollars")})
+
+
+def publish_products(spark: SparkSession, store_root: str, rows: DataFrame) -> DataFrame:
+    """Store ``product_rows`` under ``PRODUCT_SCHEMA`` and return them as stored.
+
+    Rows with a value too large for its column go to table ``misfits``, as they
+    are, with the names of those columns in ``faults``.  A repeated key stops
+    the run before anything is published.
+    """
+    rows = materialize(rows)
+    faults = F.array_compact(F.array(*[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in PRODUCT_SCHEMA]))
+    checked = rows.withColumn("faults", faults)
+    run_id = store.new_run_id()
+    fitting = checked.where(F.size("faults") == 0).select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SCHEMA])
+    stored = spark.read.parquet(store.write_run_table(fitting, store_root, "products", run_id))
+    store.write_run_table(checked.where(F.size("faults") > 0), store_root, "misfits", run_id)
+    repeated = summary_key_check(stored).first()
+    if repeated:
+        raise ValueError(f"products: vendor {repeated.VendorNumber}, brand {repeated.Brand} occurs {repeated.n_rows} times")
+    store.commit_run(spark, store_root, run_id)
+    return store.read_current(spark, store_root, "products")
+
+
 def refresh_kpis(spark: SparkSession, tables_dir: str, store_root: str,
                  run_id: str | None = None) -> DataFrame:
     """Rebuild and publish the summary, KPI and clean tables; return their row counts.
