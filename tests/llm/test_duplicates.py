@@ -55,24 +55,46 @@ def test_one_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def repeated_words(docs: list[list[str]], least: int) -> set[tuple[int, int]]:
+    """Text and place of every word within ``least`` words that also stand in another text."""
+    owners = {}
+    for i, d in enumerate(docs):
+        for k in range(len(d) - least + 1):
+            owners.setdefault(tuple(d[k : k + least]), set()).add(i)
+    return {(i, at) for i, d in enumerate(docs) for k in range(len(d) - least + 1)
+            if len(owners[tuple(d[k : k + least])]) > 1 for at in range(k, k + least)}
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(4)
     unique = lambda n: [f"w{rng.random()}" for _ in range(n)]
     shared = [unique(n) for n in (50, 51, 70, 400)]
     docs = [unique(30) + shared[i % 4] + unique(20) for i in range(24)] + [unique(300), shared[3], ["a"] * 80, unique(49), []]
     rows = [(i, " ".join(d)) for i, d in enumerate(docs)] + [(None, None)]
-    least, owners = 51, {}
-    for i, d in enumerate(docs):
-        for k in range(len(d) - least + 1):
-            owners.setdefault(tuple(d[k : k + least]), set()).add(i)
-    want = {(i, at) for i, d in enumerate(docs) for k in range(len(d) - least + 1)
-            if len(owners[tuple(d[k : k + least])]) > 1 for at in range(k, k + least)}
+    least = 51
+    want = repeated_words(docs, least)
     for parts in (1, 9):
         frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
         got = repeats.repeated_passages(frame, "doc_id", "text", least).collect()
         assert {(r.doc_id, at) for r in got for at in range(r.start_word, r.end_word)} == want
 
 
+def test_passages_that_run_into_a_frequent_line(spark):
+    rng = random.Random(8)
+    unique = lambda n: [f"w{rng.random()}" for _ in range(n)]
+    line = unique(30)
+    docs = [unique(30) + line + unique(60) for _ in range(300)]
+    for _ in range(20):  # before the line, behind it, and both with the line twice
+        before, after = unique(25), unique(25)
+        docs += [unique(9) + before + line + unique(50) for _ in range(2)] + [unique(50) + line + after + unique(9) for _ in range(2)]
+        docs += [unique(60) + line + unique(7) + before + line + unique(45)]
+    rng.shuffle(docs)
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = repeats.repeated_passages(frame, "doc_id", "text", 51).collect()
+    assert {(r.doc_id, at) for r in got for at in range(r.start_word, r.end_word)} == repeated_words(docs, 51)
+    assert all(r.other_id != r.doc_id for r in got)
+
+
 def edits(piece: str, text: str) -> int:
     """Fewest edits between ``piece`` and any part of ``text``."""
     row = [0] * (len(text) + 1)

@@ -4,7 +4,9 @@ Only suffixes that begin at content-selected positions are kept: where the
 hash of a few words is the smallest within a window.  Texts that share a long
 enough passage select the same positions in it.  The suffixes of all texts are
 sorted together, neighbours are compared, and each match is extended to the
-left and right word by word.
+left and right word by word.  Where so many suffixes begin alike that
+neighbours are not enough, all passages of the least length around them are
+compared by their hashes.
 """
 
 from __future__ import annotations
@@ -13,21 +15,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendorscope.llm.common import TokenHashes, ngram_hashes, store
+from vendorscope.llm.common import MIX, TokenHashes, ngram_hashes, store
 
 #: Words whose joint hash selects a position and begins the suffix.
 GRAM = 12
-SUFFIX = "suffix binary, left binary, doc_id long, places array<int>"
-FOUND = "doc_id long, start int, stop int, other_id long, edge long, suffix binary, left binary, places array<int>"
+#: A run of suffixes that begin alike is compared in parts of about so many, which bounds a task's memory.
+PART = 20_000
+SUFFIX = "suffix binary, left binary, doc_id long, nearest int, furthest int, places array<int>"
+FOUND = "doc_id long, start int, stop int, other_id long, window long"
 
 
-def selected(grams: np.ndarray, window: int) -> np.ndarray:
+def selected(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions whose hash is the smallest of some ``window`` neighbouring ones, the first of equal ones.
 
+    With each come the least and the most positions before it at which such a window begins.
     Hash and position are compared as one number; minima over 2, 4, 8 ...
     neighbours are built from one another.
     """
@@ -35,11 +39,15 @@ def selected(grams: np.ndarray, window: int) -> np.ndarray:
     while 2 * width <= window:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
     low = np.minimum(low[: len(low) - window + width], low[window - width :])
-    return np.unique(low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    low = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.diff(low, prepend=-1))
+    at = low[first]
+    return at, at - np.append(first[1:], len(low)) + 1, at - first
 
 
-def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list[bytes], list[bytes], list[list[int]]]:
-    """The kept suffixes of a text: words to the right, words to the left, and where they stand.
+def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list, list, list, list, list]:
+    """The kept suffixes of a text: words to the right, words to the left, the least and the most words by which
+    a window that selects them begins before them, and where they stand.
 
     A suffix is written as the hash of its first ``GRAM`` words and two bytes
     for each further one, up to ``least`` words; zero bytes stand for words
@@ -49,9 +57,9 @@ def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list[byt
     h = words.of((text or "").split())
     window = least - GRAM + 1
     if len(h) < least:
-        return [], [], []
+        return [], [], [], [], []
     grams = ngram_hashes(h, GRAM)
-    at = selected(grams, window)
+    at, nearest, furthest = selected(grams, window)
     side = least - GRAM
     short = np.zeros(len(h) + 2 * side, dtype=">u2")
     short[side : side + len(h)] = np.maximum(h >> np.uint64(48), 1)
@@ -59,11 +67,11 @@ def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list[byt
     right = around[at + side + GRAM].tobytes()
     left = np.ascontiguousarray(around[at][:, ::-1]).tobytes()
     keys, size = grams[at].astype(">u8").tobytes(), 2 * side
-    own: dict[tuple[bytes, bytes], list[int]] = {}
-    for i, place in enumerate(at.tolist()):
-        own.setdefault((keys[8 * i : 8 * i + 8] + right[size * i : size * (i + 1)], left[size * i : size * (i + 1)]),
+    own: dict[tuple[bytes, bytes, int, int], list[int]] = {}
+    for i, (place, near, far) in enumerate(zip(at.tolist(), nearest.tolist(), furthest.tolist(), strict=True)):
+        own.setdefault((keys[8 * i : 8 * i + 8] + right[size * i : size * (i + 1)], left[size * i : size * (i + 1)], near, far),
                        []).append(place)
-    return [k[0] for k in own], [k[1] for k in own], list(own.values())
+    return *([k[part] for k in own] for part in range(4)), list(own.values())
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -72,20 +80,47 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
 
 
-def compare(rows: pa.Table, least: int, reach: int, new_from: int = 0) -> pa.RecordBatch:
-    """Passages of at least ``least`` words that suffixes share with one of the ``reach`` next ones of other texts.
+def _first_words(rows: pa.Table) -> np.ndarray:
+    """The hash of the words that begin each suffix."""
+    return np.frombuffer(b"".join(s[:8] for s in rows["suffix"].to_pylist()), ">u8")
 
-    ``rows`` are in suffix order.  Pairs in which both come before ``new_from`` are left out.
-    """
+
+def _around(rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words to the right and to the left of each suffix's first ones, and its text."""
     side = least - GRAM
     suffix = np.frombuffer(b"".join(rows["suffix"].to_pylist()), np.uint8).reshape(len(rows), 8 + 2 * side)
-    key = np.ascontiguousarray(suffix[:, :8]).view(">u8").ravel()
     right = np.ascontiguousarray(suffix[:, 8:]).view(">u2")
     left = np.frombuffer(b"".join(rows["left"].to_pylist()), ">u2").reshape(len(rows), side)
-    docs = rows["doc_id"].fill_null(-1).to_numpy()
+    return right, left, rows["doc_id"].fill_null(-1).to_numpy()
+
+
+def _placed(rows: pa.Table, owner: np.ndarray, before: np.ndarray, after: np.ndarray, other: np.ndarray,
+            window: np.ndarray | None = None) -> pa.RecordBatch:
+    """Passages from ``before`` words before to ``after`` words behind every place of the suffixes ``owner``."""
+    places = rows["places"].combine_chunks()
+    held = places.value_lengths().to_numpy()
+    times, firsts = held[owner], (np.cumsum(held) - held)[owner]
+    upto = np.cumsum(times)
+    at = places.flatten().to_numpy()[np.repeat(firsts - upto + times, times) + np.arange(times.sum())].astype(np.int64)
+    spans = np.stack([np.repeat(rows["doc_id"].fill_null(-1).to_numpy()[owner], times), at - np.repeat(before, times),
+                      at + np.repeat(after, times), np.repeat(other, times)])
+    if window is None:
+        spans = np.unique(spans, axis=1)
+    last = pa.nulls(spans.shape[1], pa.int64()) if window is None else pa.array(np.repeat(window, times))
+    return pa.RecordBatch.from_arrays([*(pa.array(x, kind) for x, kind in zip(
+        spans, (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)), last],
+        names=["doc_id", "start", "stop", "other_id", "window"])
+
+
+def compare(rows: pa.Table, least: int, reach: int) -> pa.RecordBatch:
+    """Passages of at least ``least`` words that suffixes share with one of the ``reach`` next ones of other texts.
+
+    ``rows`` are in suffix order.
+    """
+    key, (right, left, docs) = _first_words(rows), _around(rows, least)
     owner, before, after, other = [], [], [], []
     for step in range(1, min(reach, len(rows) - 1) + 1):
-        i = np.arange(max(0, new_from - step), len(rows) - step)
+        i = np.arange(len(rows) - step)
         i = i[(key[i] == key[i + step]) & (docs[i] != docs[i + step])]
         to_left, to_right = _shared(left[i], left[i + step]), GRAM + _shared(right[i], right[i + step])
         long = to_left + to_right >= least
@@ -94,29 +129,74 @@ def compare(rows: pa.Table, least: int, reach: int, new_from: int = 0) -> pa.Rec
             other.append(docs[two])
             before.append(to_left[long])
             after.append(to_right[long])
-    owner, before, after, other = (np.concatenate(x or [np.zeros(0, np.int64)]) for x in (owner, before, after, other))
-    places = rows["places"].combine_chunks()
-    held = places.value_lengths().to_numpy()
-    times, firsts = held[owner], (np.cumsum(held) - held)[owner]
-    upto = np.cumsum(times)
-    at = places.flatten().to_numpy()[np.repeat(firsts - upto + times, times) + np.arange(times.sum())].astype(np.int64)
-    spans = np.unique(np.stack([np.repeat(docs[owner], times), at - np.repeat(before, times), at + np.repeat(after, times),
-                                np.repeat(other, times)]), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
-        spans, (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)], names=["doc_id", "start", "stop", "other_id"])
+    return _placed(rows, *(np.concatenate(x or [np.zeros(0, np.int64)]) for x in (owner, before, after, other)))
+
+
+def _chained(words: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, 2 ... words of each line."""
+    out = np.zeros((len(words), words.shape[1] + 1), np.uint64)
+    for k in range(words.shape[1]):
+        value = (out[:, k] + words[:, k]) * MIX[0]
+        out[:, k + 1] = value ^ (value >> np.uint64(29))
+    return out
+
 
+def compare_windows(rows: pa.Table, least: int, apart: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Passages around the suffixes whose windows of ``least`` words also stand in another text, however many there are.
 
-def _with_edge(batch: pa.RecordBatch | None, rows: pa.Table | None = None, edge: int = 0) -> pa.RecordBatch:
-    """A batch of the columns of ``FOUND``: passages, or the suffixes at a task's edge."""
-    kinds = {"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "other_id": pa.int64(), "edge": pa.int64(),
-             "suffix": pa.binary(), "left": pa.binary(), "places": pa.list_(pa.int32())}
-    source = batch if batch is not None else rows.combine_chunks()
-    n, have = len(source), set(source.schema.names)
-    columns = {c: source[c].combine_chunks() if rows is not None and c in have else source[c] if c in have
-               else pa.nulls(n, kind) for c, kind in kinds.items()}
-    if rows is not None:
-        columns["edge"] = pa.array(np.arange(n) + edge, pa.int64())
-    return pa.RecordBatch.from_arrays([columns[c].cast(kind) for c, kind in kinds.items()], names=list(kinds))
+    Every window of a text selects one suffix, so equal windows meet here if
+    all suffixes that begin alike do.  Those marked ``apart`` may have others
+    elsewhere: for them, the windows of a single text follow with their hash,
+    and of each shared window one of the two smallest texts each.
+    """
+    right, left, docs = _around(rows, least)
+    nearest, furthest = rows["nearest"].to_numpy().astype(np.int64), rows["furthest"].to_numpy().astype(np.int64)
+    order = np.argsort(docs, kind="stable")
+    times = (furthest - nearest + 1)[order]
+    row = np.repeat(order, times)
+    before = nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    window = (_chained(left)[row, before] * MIX[1] ^ _chained(right)[row, least - GRAM - before]) * MIX[2] + _first_words(rows)[row]
+    order = np.argsort(window, kind="stable")
+    row, before, window = row[order], before[order], window[order]
+    doc = docs[row]
+    new = np.append(True, window[1:] != window[:-1])
+    texts = np.flatnonzero(new | np.append(True, doc[1:] != doc[:-1]))  # where a text's entries for a window begin
+    begins = np.flatnonzero(new[texts])
+    several = np.diff(begins, append=len(texts)) > 1
+    one, two = texts[begins], texts[np.minimum(begins + 1, len(texts) - 1)]
+    number = np.cumsum(new) - 1
+    shared = several[number]
+    other = np.where(doc == doc[one][number], doc[two][number], doc[one][number])
+
+    near, far, least_id = np.full(len(rows), least), np.full(len(rows), -1), np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(near, row[shared], before[shared])
+    np.maximum.at(far, row[shared], before[shared])
+    np.minimum.at(least_id, row[shared], other[shared])
+    owner = np.flatnonzero(far >= 0)
+    yield _placed(rows, owner, far[owner], least - near[owner], least_id[owner])
+
+    sent = ~shared
+    sent[one] = sent[two[several]] = True
+    sent &= apart[row]
+    row, before = row[sent], before[sent]
+    yield _placed(rows, row, before, least - before, doc[sent], window[sent].view(np.int64))
+
+
+def passages(rows: pa.Table, least: int, reach: int, begun: bool, goes_on: bool) -> Iterator[pa.RecordBatch]:
+    """What suffixes in order share: few that begin alike are compared one by one, many by their windows.
+
+    ``begun`` and ``goes_on`` tell that the first and the last run of suffixes that begin alike may have more elsewhere.
+    """
+    run = np.cumsum(np.diff(_first_words(rows), prepend=np.uint64(0)) != 0)
+    run -= run[0]
+    apart = (run == 0) & begun | (run == run[-1]) & goes_on
+    size = np.bincount(run)[run]
+    many = apart | (size > reach + 1)
+    few = ~many & (size > 1)
+    if few.any():
+        yield compare(rows.filter(pa.array(few)), least, reach)
+    if many.any():
+        yield from compare_windows(rows.filter(pa.array(many)), least, apart[many])
 
 
 def repeated_passages(docs: DataFrame, key: str, text: str, least: int = 50, reach: int = 8) -> DataFrame:
@@ -125,51 +205,55 @@ def repeated_passages(docs: DataFrame, key: str, text: str, least: int = 50, rea
     One row per passage: ``doc_id``, ``start_word`` and ``end_word`` (counted
     from 0, end exclusive, words split at blanks), ``n_words``, and
     ``other_id``, the smallest id met that shares a part of it.  Overlapping
-    matches are joined.  A passage of 2 * ``least`` words is always found; a
-    shorter one unless more than ``reach`` suffixes that continue alike to the
-    right, but not to the left, are sorted between its copies.  Rows that
-    repeat an id count as one text; null and short texts have no passage.
+    matches are joined.  Every such passage is found, however many texts share
+    a part of it; where more than ``reach`` other suffixes begin alike, by the
+    hashes of its windows.  Rows that repeat an id count as one text; null and
+    short texts have no passage.
 
     Suffixes are dealt to tasks by sorted ranges that also split equal ones,
-    so a passage in very many texts is spread; the few suffixes at the edges of
-    the ranges are compared once more at the end.
+    so a passage in very many texts is spread; windows that may have copies in
+    another range meet once more at the end, at most a few of each per range.
     """
-    spark = docs.sparkSession
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = TokenHashes()
         for batch in batches:
             for lo in range(0, len(batch), 200):
-                rows: tuple[list, ...] = ([], [], [], [])
+                rows: tuple[list, ...] = ([], [], [], [], [], [])
                 for k, t in zip(*batch.slice(lo, 200).columns, strict=True):
                     for to, new in zip(rows, (*(found := suffixes(t.as_py(), words, least)), [k.as_py()] * len(found[0])),
                                        strict=True):
                         to.extend(new)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary()), pa.array(rows[3], pa.int64()),
-                     pa.array(rows[2], pa.list_(pa.int32()))], names=["suffix", "left", "doc_id", "places"])
+                    [pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary()), pa.array(rows[5], pa.int64()),
+                     pa.array(rows[2], pa.int32()), pa.array(rows[3], pa.int32()), pa.array(rows[4], pa.list_(pa.int32()))],
+                    names=["suffix", "left", "doc_id", "nearest", "furthest", "places"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, held, part = None, None, TaskContext.get().partitionId() << 8
+        held, begun = None, True
         for batch in batches:
-            new = pa.Table.from_batches([batch])
-            old = 0 if held is None else len(held)
-            rows = new if held is None else pa.concat_tables([held, new])
-            yield _with_edge(compare(rows, least, reach, old))
-            first = rows.slice(0, reach) if first is None or len(first) < reach else first
-            held = rows.slice(max(0, len(rows) - reach))
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            if not len(rows):
+                continue
+            key = _first_words(rows)
+            ended = int(np.flatnonzero(key != key[-1]).max(initial=-1)) + 1
+            goes_on = len(rows) - ended > PART
+            done = len(rows) if goes_on else ended
+            if done:
+                yield from passages(rows.slice(0, done), least, reach, begun, goes_on)
+                begun = goes_on
+            held = rows.slice(done)
         if held is not None and len(held):
-            yield _with_edge(None, first, part)
-            yield _with_edge(None, held, part + reach)
+            yield from passages(held, least, reach, begun, True)
 
     order = ["suffix", "left", "doc_id"]
     found = store(docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(select, SUFFIX)
                   .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, FOUND), "repeats")
-    edges = found.where("edge IS NOT NULL").select("edge", "suffix", "left", "doc_id", "places").toArrow().sort_by("edge")
-    spans = found.where("edge IS NULL").select("doc_id", "start", "stop", "other_id")
-    if len(edges):
-        across = compare(edges, least, 2 * reach)
-        spans = spans.unionByName(spark.createDataFrame(pa.Table.from_batches([across])))
+    same = Window.partitionBy("window")
+    across = (found.where("window IS NOT NULL").withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
+              .where("low < high").withColumn("other_id", F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))))
+    spans = found.where("window IS NULL").drop("window").unionByName(across.select("doc_id", "start", "stop", "other_id"))
     so_far = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, 0)
     spans = spans.groupBy("doc_id", "start", "stop").agg(F.min("other_id").alias("other_id"))
