@@ -87,3 +87,16 @@ def test_field_finds_a_second_mention_written_otherwise(spark):
     got = docs.select("doc_id", personal_data.find(F.col("t"), strong).alias("p")).orderBy("doc_id").collect()
     assert got[0].p.spans == "phone:5:17,phone:21:32" and got[0].p.n_phone == 1 and got[0].p.n_added == 1
     assert [r.p.spans for r in got[40:]] == ["", "", "", ""]
+
+
+def test_learned_field_finds_a_second_mention_without_its_plus(spark):
+    # invented numbers
+    texts = [f"call +1555{i:07d} or 1555{i:07d} now" for i in range(40)]
+    texts += [f"ring +1 555 {i:03d} 4567 today, again: 1 555 {i:03d} 4567 today" for i in range(100, 140)]
+    texts += [f"order 1666{i:07d} of {1990 + i % 30} came, order 1666{i:07d} went in 3 or 4 boxes of 20 30 {i % 9}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, t string")
+    field = personal_data.train(docs, "t", "doc_id")
+    got = docs.select("doc_id", personal_data.find(F.col("t"), field).alias("p")).orderBy("doc_id").collect()
+    assert {r.p.spans for r in got[:40]} == {"phone:5:17,phone:21:32"}
+    assert {r.p.spans for r in got[40:80]} == {"phone:5:20,phone:35:49"}
+    assert {r.p.spans for r in got[80:]} == {""}

@@ -40,6 +40,8 @@ TOKEN = re.compile(r"(?<![\w@.%+-])(?=[^\s0-9@]*+[0-9@])[\w@.%+-]++")
 RUN = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 #: Neighbouring tokens are linked over at most so many characters, none of them a line break.
 GAP = 3
+#: A number is taken for one that a pattern matched if it holds that one's last so many digits; what stands before may differ.
+SAME_DIGITS = 9
 
 
 def _luhn(digits: str) -> bool:
@@ -134,6 +136,30 @@ def graph(texts: list[tuple[str, list[Span]]]) -> Graph:
     return g
 
 
+def mentioned_again(g: Graph, text: str, spans: list[Span]) -> list[int]:
+    """For each token of ``text`` that no pattern matches but that repeats a matched number: its kind plus 1, else 0."""
+    again = [0] * len(g.known)
+    numbers = {d: k + 1 for k, a, b in spans if len(d := re.sub("[^0-9]", "", text[a:b])) >= SAME_DIGITS}
+    if not numbers or all(g.known):
+        return again
+    near, digits, owner = set(g.near), "", []
+    for node, (a, b) in enumerate(g.spans):
+        if g.known[node] or (node - 1, node) not in near:
+            digits, owner = digits + " ", [*owner, node]
+        if not g.known[node]:
+            own = re.sub("[^0-9]", "", text[a:b])
+            digits, owner = digits + own, owner + [node] * len(own)
+    for number, kind in numbers.items():
+        head, tail = number[:-SAME_DIGITS], number[-SAME_DIGITS:]
+        at = digits.find(tail)
+        while at >= 0:
+            more = next((n for n in range(len(head), 0, -1) if digits.endswith(head[-n:], 0, at)), 0)
+            for node in owner[at - more : at + SAME_DIGITS]:
+                again[node] = kind
+            at = digits.find(tail, at + 1)
+    return again
+
+
 @dataclass(frozen=True)
 class Field:
     """Potentials as logarithms: by shape and label, and by the labels at both ends of a link."""
@@ -150,6 +176,11 @@ def train(docs: DataFrame, text: str, key: str, max_rows: int = 20_000) -> Field
     Every factor is fitted by itself (piecewise training): a shape's potential
     is how often its tokens have each label, a link's how much more often two
     labels meet than chance would have it.  That takes counts alone.
+
+    Where a text repeats a matched number in a form that no pattern matches,
+    the second mention is no example of a token without personal data.  For
+    links it counts with the number's kind; for its shape half with that and
+    half with none, so that the shape alone never decides.
     """
     labels = len(KINDS) + 1
     rows = bounded_sample(docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t IS NOT NULL"), F.col("k"), max_rows)
@@ -158,15 +189,20 @@ def train(docs: DataFrame, text: str, key: str, max_rows: int = 20_000) -> Field
         n: Counter = Counter()
         for batch in batches:
             for t in batch.column(0).to_pylist():
-                g = graph([(t, pattern_spans(t))])
-                n.update(("shape", s, 0, y) for s, y in zip(g.shapes, g.known, strict=True))
-                n.update(("near", "", g.known[i], g.known[j]) for i, j in g.near)
-                n.update(("alike", "", g.known[i], g.known[j]) for i, j in g.alike)
+                spans = pattern_spans(t)
+                g = graph([(t, spans)])
+                again = mentioned_again(g, t, spans)
+                for s, y, other in zip(g.shapes, g.known, again, strict=True):
+                    n["shape", s, 0, y] += 0.5
+                    n["shape", s, 0, y or other] += 0.5
+                kinds = [y or other for y, other in zip(g.known, again, strict=True)]
+                n.update(("near", "", kinds[i], kinds[j]) for i, j in g.near)
+                n.update(("alike", "", kinds[i], kinds[j]) for i, j in g.alike)
         if n:
             part, what, one, two = zip(*n, strict=True)
-            yield pa.RecordBatch.from_pydict({"part": part, "what": what, "one": one, "two": two, "n": list(n.values())})
+            yield pa.RecordBatch.from_pydict({"part": part, "what": what, "one": one, "two": two, "n": [float(x) for x in n.values()]})
 
-    counted = (rows.select("t").mapInArrow(count, "part string, what string, one long, two long, n long")
+    counted = (rows.select("t").mapInArrow(count, "part string, what string, one long, two long, n double")
                .groupBy("part", "what", "one", "two").agg(F.sum("n").alias("n")).collect())
     shapes: dict[str, np.ndarray] = {}
     links = {"near": np.ones((labels, labels)), "alike": np.ones((labels, labels))}
