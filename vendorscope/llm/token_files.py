@@ -16,7 +16,6 @@ import json
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,69 +31,87 @@ from vendorscope.llm.common import delete_stored, store
 
 MOST_BITS = 18
 STEP = 64
-#: Byte-level tokenizers never join a blank to the character before it, unless that is a blank, too.
-BREAK = re.compile(r"(?<=\S) ")
-BLANK_BEFORE_BLANK = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
+#: Places where byte-level tokenizers always cut a text, so that frequent parts need encoding only once: behind a
+#: run of Latin letters, before the blank behind a visible character, and between a line's end and a letter.
+_LATIN = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}"
+CUTS = ((rf"([{_LATIN}])([\x01-@\[-`{{-\x7F])", "\\1\0\\2"), (r"([\pL\pM\pN\pP\pS]) ", "\\1\0 "),
+        (rf"\n([{_LATIN}])", "\n\0\\1"))
 
 
-class WordIds(dict):
-    """Remembers the ids of each word (with the blank before it), up to a bounded number of words."""
+class PartIds(dict):
+    """Remembers the ids of the parts that texts are cut into, up to a bounded number of parts.
 
-    limit = 300_000
+    Beyond it, those not met again are forgotten.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str):
-        self.tokenizer, self.kind, self.code = tokenizer, kind, {"<u2": "H", "<u4": "I"}[kind]
+    limit = 150_000
 
-    def learn(self, words: list[str]) -> None:
-        """Encode the unknown ones of ``words`` in one go; a full stop or comma behind a letter is a token of its own."""
+    def __init__(self, tokenizer: Tokenizer, kind: str):
+        self.tokenizer, self.kind = tokenizer, kind
+        self.older: dict[str, bytes] = {}
+        self.line_end = tokenizer.encode("\n", add_special_tokens=False).ids
+        special = [] if tokenizer.encode_special_tokens else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        #: Texts with one of these are encoded as a whole.
+        self.whole = "|".join(["\\x00", *map(re.escape, special)])
+
+    def of(self, parts: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``parts``."""
         if len(self) > self.limit:
+            self.older = dict(self)
             self.clear()
-        unknown = {w for w in words if w not in self}
-        ends = [w for w in unknown if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        new = list(unknown.difference(ends).union([w[:-1] for w in ends], ".,").difference(self))
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[w] = array(self.code, e.ids).tobytes()
-        for w in ends:
-            self[w] = self[w[:-1]] + self[w[-1]]
+        ids = list(map(self.get, parts))
+        unknown = [i for i, x in enumerate(ids) if x is None]
+        again = list(map(self.older.get, [parts[i] for i in unknown]))
+        new = self._encoded([parts[i] for i, x in zip(unknown, again, strict=True) if x is None])
+        for i, x in zip(unknown, again, strict=True):
+            ids[i] = self[parts[i]] = new[parts[i]] if x is None else x
+        return ids
+
+    def _encoded(self, parts: list[str], together: int = 100) -> dict[str, bytes]:
+        """Encode ``parts``; those without white space inside go as the lines of longer texts, which is faster."""
+        lines = [p for p in parts if p.split() == [p[p[:1] == " " :]]] if len(self.line_end) == 1 else []
+        others = list(set(parts).difference(lines))
+        out = dict(zip(others, [x.tobytes() for x in self._ids(others)], strict=True))
+        if lines:
+            ids = np.concatenate(self._ids(["\n".join(lines[i : i + together]) + "\n" for i in range(0, len(lines), together)]))
+            ends = np.flatnonzero(ids == self.line_end[0])
+            data, begins = ids.tobytes(), np.append(0, ends[:-1] + 1) * ids.itemsize
+            out.update(zip(lines, [data[a:b] for a, b in zip(begins.tolist(), (ends * ids.itemsize).tolist(), strict=True)], strict=True))
+        return out
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text: every distinct word is looked up once, then set in wherever it stands."""
+        """The ids of each text: every distinct part is looked up once, then set in wherever it stands."""
         column = pa.array(texts, pa.string())
-        odd = pc.match_substring_regex(column, BLANK_BEFORE_BLANK).to_numpy(zero_copy_only=False)
-        out: list[bytes] = [b""] * len(texts)
-        for which, split in ((~odd, lambda c: pc.split_pattern(c, " ")),
-                             (odd, lambda c: pa.array([BREAK.split(t) for t in c.to_pylist()], pa.list_(pa.string())))):
-            if which.any():
-                for i, ids in zip(np.flatnonzero(which), self._set_in(split(column.filter(pa.array(which)))), strict=True):
-                    out[i] = ids
-        return out
-
-    def _set_in(self, lists: pa.ListArray) -> list[bytes]:
-        words = lists.flatten().dictionary_encode()
-        ends = np.cumsum(lists.value_lengths().to_numpy())
-        firsts = np.append(0, ends[:-1])
-        known = words.dictionary.to_pylist()
-        at = words.indices.to_numpy().astype(np.int64)
-        distinct = [" " + w for w in known] + [known[i] for i in at[firsts]]  # a text's first word has no blank before it
-        at[firsts] = len(known) + np.arange(len(firsts))
-        self.learn(distinct)
-        ids = [self[w] for w in distinct]
+        whole = pc.match_substring_regex(column, self.whole).to_numpy(zero_copy_only=False)
+        for pattern, replacement in CUTS:
+            column = pc.replace_substring_regex(column, pattern, replacement)
+        lists = pc.split_pattern(column, "\0")
+        parts = lists.flatten().dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        ids = self.of(distinct)
         size = np.dtype(self.kind).itemsize
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // size
         flat, begins = np.frombuffer(b"".join(ids), self.kind), np.cumsum(lengths) - lengths
+        at = parts.indices.to_numpy()
         n = lengths[at]
         upto = np.cumsum(n)
-        joined = flat[np.repeat(begins[at] - upto + n, n) + np.arange(upto[-1])].tobytes()
-        cuts = np.append(0, upto[ends - 1]) * size
-        return [joined[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        joined = flat[np.repeat(begins[at] - upto + n, n) + np.arange(upto[-1])].tobytes() if len(at) else b""
+        cuts = np.append(0, upto[np.cumsum(lists.value_lengths().to_numpy()) - 1]) * size if len(at) else [0]
+        out = [joined[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        for i, own in zip(np.flatnonzero(whole), self._ids([texts[i] for i in np.flatnonzero(whole)]), strict=True):
+            out[i] = own.tobytes()
+        return out
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str, kind: str) -> tuple[Tokenizer, WordIds | None]:
+def _encoder(tokenizer: str, kind: str) -> tuple[Tokenizer, PartIds | None]:
     """Kept between the tasks of a worker process, which then knows the frequent words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     tool = Tokenizer.from_str(tokenizer)
-    return tool, WordIds(tool, kind) if splits_at_blanks(tool) else None
+    return tool, PartIds(tool, kind) if splits_at_blanks(tool) else None
 
 
 def splits_at_blanks(tokenizer: Tokenizer) -> bool:
@@ -105,7 +122,7 @@ def splits_at_blanks(tokenizer: Tokenizer) -> bool:
             and not before.get("add_prefix_space") and before.get("use_regex", True))
 
 
-def encode(text: Column, tokenizer: str, end_id: int, kind: str = "<u4", batch_chars: int = 4_000_000) -> Column:
+def encode(text: Column, tokenizer: str, end_id: int, kind: str = "<u4", batch_chars: int = 2_000_000) -> Column:
     """The ids of each whole text as little-endian integers of NumPy type ``kind``, then ``end_id``.
 
     ``tokenizer`` is the serialised tokenizer.  Null counts as empty.
