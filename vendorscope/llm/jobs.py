@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorscope.llm import (decontaminate, language, mixing, pages, personal_data, quality, repeats, simhash,
-                             token_files, vector_search)
+from vendorscope.llm import (alignment, decontaminate, language, mixing, pages, personal_data, quality, repeats, simhash,
+                             token_counts, token_files, vector_codes, vector_search)
 from vendorscope.llm.common import held_out, read, work_path
 
 
@@ -63,6 +63,30 @@ def tokenizer_text(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+def tokenizer_bytes(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """A binary tokenizer file's content; ``folder`` defaults to the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common the pairs are."""
+    return alignment.align_tokens(read(spark, tables_dir, "documents"), "doc_id", "text", tokenizer_text(), tokenizer_bytes())
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, most: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has over ``most`` tokens."""
+    text = F.coalesce("text", F.lit(""))
+    found = read(spark, tables_dir, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+        token_counts.count_tokens(text, tokenizer_bytes()).alias("n_tokens"))
+    return found.withColumn("over_limit", F.col("n_tokens") > most)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight code bytes for every embedding, with what the codes lose."""
+    return vector_codes.compress(read(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
 def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to files and return what those files say of each document."""
     path = work_path(spark, "token-files")
