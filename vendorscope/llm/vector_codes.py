@@ -50,8 +50,11 @@ class Codebook:
 
     def candidates(self, rows: np.ndarray) -> np.ndarray:
         """A mask for each row of the entries that may be nearest; the nearest one is always among them."""
-        place = np.minimum(np.searchsorted(self.sorted[:, 0], rows[:, 0]), len(self.entries) - 1)
-        radius = np.sqrt(self.distance(rows, self.order[place, 0])).astype(np.int64) + 1
+        near = np.full(len(rows), np.iinfo(np.int64).max)
+        for d in range(min(3, rows.shape[1])):  # the nearest of the entries next to the row in a few dimensions
+            place = np.minimum(np.searchsorted(self.sorted[:, d], rows[:, d]), len(self.entries) - 1)
+            near = np.minimum(near, self.distance(rows, self.order[place, d]))
+        radius = np.sqrt(near).astype(np.int64) + 1
         mask = np.full(len(rows), ~np.uint64(0))
         for d in range(rows.shape[1]):
             low = np.searchsorted(self.sorted[:, d], rows[:, d] - radius, side="left")
