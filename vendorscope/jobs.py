@@ -41,7 +41,7 @@ def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the vendor-by-product summary (14 columns), store it as the current one and return it."""
     from vendorscope.plans import refresh
-    return refresh.publish(spark, work_root(spark, "vendor_sales_summary", tables_dir),
+    return refresh.publish(spark, table_root(spark, "vendor_sales_summary", tables_dir),
                            {"summary": summary_rows(spark, tables_dir)})
 
 
@@ -51,14 +51,14 @@ def vendor_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     The (VendorNumber, Brand) pairs that repeat are stored beside it, as table ``repeated_pairs``.
     """
     from vendorscope.plans import refresh
-    return refresh.publish_kpis(spark, work_root(spark, "vendor_kpis", tables_dir), kpi_rows(spark, tables_dir))
+    return refresh.publish_kpis(spark, table_root(spark, "vendor_kpis", tables_dir), kpi_rows(spark, tables_dir))
 
 
 def declared_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the table with one row per vendor and brand, store it under its declared types and return it."""
     from vendorscope.plans import refresh
     t = read_raw_tables(spark, tables_dir)
-    return refresh.publish_products(spark, work_root(spark, "declared_summary_table", tables_dir), refresh.product_rows(
+    return refresh.publish_products(spark, table_root(spark, "declared_summary_table", tables_dir), refresh.product_rows(
         t.purchases, t.purchase_prices, t.retail_sales, t.vendor_invoice))
 
 
@@ -136,21 +136,31 @@ def vendor_pareto_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- helpers for jobs that keep state between runs ---------------------------
 
-def work_root(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Folder below the shared work root for ``job`` over the tables in ``tables_dir``.
+def table_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The place of the tables that ``job`` stores for the folder ``tables_dir``.
 
-    Keyed by the tables folder, so rerunning a job over the same tables
-    resumes its checkpoints and stores instead of starting another copy.
-    Tables that are single files are also told apart by size and time: a
-    replaced file is new input, not more of the old one.
+    It stays the same when the raw tables change, so every run replaces the
+    result of the last one.
     """
     import hashlib
 
     from vendorscope.session import ensure_checkpoint_dir
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{ensure_checkpoint_dir(spark)}/vendorscope/{job}/{tag}"
+
+
+def stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where the stream ``job`` over ``tables_dir`` keeps its checkpoint and results.
+
+    Rerunning it over the same tables goes on from there.  Tables that are
+    single files are also told apart by size and time: a replaced file is new
+    input, not more of the old one.
+    """
+    import hashlib
+
     from vendorscope.sources.tables import RAW_TABLES, single_file_state
     state = [single_file_state(spark, tables_dir, name) for name in RAW_TABLES]
-    tag = hashlib.sha1(repr((tables_dir.rstrip("/"), state)).encode()).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark)}/vendorscope/{job}/{tag}"
+    return f"{table_root(spark, job, tables_dir)}/{hashlib.sha1(repr(state).encode()).hexdigest()[:12]}"
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
@@ -188,13 +198,13 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check, de-duplicate, quarantine and store the four raw tables; counts per table."""
     from vendorscope.sources.ingest import load_raw_tables as load
-    return load(spark, tables_dir, work_root(spark, "raw_tables", tables_dir))
+    return load(spark, tables_dir, table_root(spark, "raw_tables", tables_dir))
 
 
 def kpis_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and publish the summary, KPI and clean tables; their row counts."""
     from vendorscope.plans.refresh import refresh_kpis
-    return refresh_kpis(spark, tables_dir, work_root(spark, "kpis_refresh", tables_dir))
+    return refresh_kpis(spark, tables_dir, table_root(spark, "kpis_refresh", tables_dir))
 
 
 # -- drill-downs -----------------------------------------------------------------
@@ -572,7 +582,7 @@ def stream_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream retail_sales in, dropping repeats and quarantining bad lines; accepted lines."""
     from vendorscope.streaming.ingest import run_ingest
     path, base = stream_source(spark, tables_dir, "retail_sales")
-    return run_ingest(spark, "retail_sales", path, work_root(spark, "stream_sales_ingest", tables_dir), base)
+    return run_ingest(spark, "retail_sales", path, stream_root(spark, "stream_sales_ingest", tables_dir), base)
 
 
 def stream_purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -580,27 +590,27 @@ def stream_purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vendorscope.streaming.ingest import run_ingest
     path, base = stream_source(spark, tables_dir, "purchases")
     return run_ingest(spark, "purchases", path,
-                      work_root(spark, "stream_purchase_ingest", tables_dir), base)
+                      stream_root(spark, "stream_purchase_ingest", tables_dir), base)
 
 
 def stream_daily_vendor_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily on-time sales per vendor from the sales stream."""
     from vendorscope.streaming.totals import run_daily_vendor_sales
     path, base = stream_source(spark, tables_dir, "retail_sales")
-    return run_daily_vendor_sales(spark, path, work_root(spark, "stream_daily_vendor_sales", tables_dir), base)
+    return run_daily_vendor_sales(spark, path, stream_root(spark, "stream_daily_vendor_sales", tables_dir), base)
 
 
 def stream_freight_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running freight total and invoice count per vendor from the invoice stream."""
     from vendorscope.streaming.totals import run_freight_totals
     path, base = stream_source(spark, tables_dir, "vendor_invoice")
-    return run_freight_totals(spark, path, work_root(spark, "stream_freight_totals", tables_dir), base)
+    return run_freight_totals(spark, path, stream_root(spark, "stream_freight_totals", tables_dir), base)
 
 
 def incremental_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor summary kept current by merging streamed purchase and sales batches."""
     from vendorscope.streaming import merge
-    root = work_root(spark, "incremental_summary_merge", tables_dir)
+    root = stream_root(spark, "incremental_summary_merge", tables_dir)
     for name in ("purchases", "retail_sales"):
         merge.merge_lines(spark, root, name, *stream_source(spark, tables_dir, name))
     t = read_raw_tables(spark, tables_dir)

@@ -49,19 +49,19 @@ def declared(df: DataFrame, name: str) -> DataFrame:
 
 def publish(spark: SparkSession, store_root: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Store ``tables`` as the current version, all at once, and return the first of them as stored."""
-    run_id = store.new_run_id()
+    slot = store.free_slot(spark, store_root)
     for name, df in tables.items():
-        store.write_run_table(declared(df, name) if name in SCHEMAS else df, store_root, name, run_id)
-    store.commit_run(spark, store_root, run_id)
+        store.write_table(declared(df, name) if name in SCHEMAS else df, slot, name)
+    store.switch(spark, slot)
     return store.read_current(spark, store_root, next(iter(tables)))
 
 
 def publish_kpis(spark: SparkSession, store_root: str, kpis: DataFrame) -> DataFrame:
     """Store the KPI table and, from the stored rows, the (VendorNumber, Brand) pairs that repeat."""
-    run_id = store.new_run_id()
-    stored = spark.read.parquet(store.write_run_table(declared(kpis, "kpis"), store_root, "kpis", run_id))
-    store.write_run_table(summary_key_check(stored), store_root, "repeated_pairs", run_id)
-    store.commit_run(spark, store_root, run_id)
+    slot = store.free_slot(spark, store_root)
+    stored = spark.read.parquet(store.write_table(declared(kpis, "kpis"), slot, "kpis"))
+    store.write_table(summary_key_check(stored), slot, "repeated_pairs")
+    store.switch(spark, slot)
     return store.read_current(spark, store_root, "kpis")
 
 
@@ -103,37 +103,34 @@ def publish_products(spark: SparkSession, store_root: str, rows: DataFrame) -> D
     faults = F.array_compact(F.array(*[
         F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in PRODUCT_SCHEMA]))
     checked = rows.withColumn("faults", faults)
-    run_id = store.new_run_id()
+    slot = store.free_slot(spark, store_root)
     fitting = checked.where(F.size("faults") == 0).select(*[F.col(f.name).cast(f.dataType) for f in PRODUCT_SCHEMA])
-    stored = spark.read.parquet(store.write_run_table(fitting, store_root, "products", run_id))
-    store.write_run_table(checked.where(F.size("faults") > 0), store_root, "misfits", run_id)
+    stored = spark.read.parquet(store.write_table(fitting, slot, "products"))
+    store.write_table(checked.where(F.size("faults") > 0), slot, "misfits")
     repeated = summary_key_check(stored).first()
     if repeated:
         raise ValueError(f"products: vendor {repeated.VendorNumber}, brand {repeated.Brand} occurs {repeated.n_rows} times")
-    store.commit_run(spark, store_root, run_id)
+    store.switch(spark, slot)
     return store.read_current(spark, store_root, "products")
 
 
-def refresh_kpis(spark: SparkSession, tables_dir: str, store_root: str,
-                 run_id: str | None = None) -> DataFrame:
+def refresh_kpis(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
     """Rebuild and publish the summary, KPI and clean tables; return their row counts.
 
     Each stage reads the table the previous stage wrote, which cuts the
     lineage: a lost executor during the KPI stage recomputes from the stored
-    summary, not from the raw lines.  The three tables are published together
-    by one commit marker, so a rerun or a run after a stop leaves readers
-    with one complete, consistent set.
+    summary, not from the raw lines.  The three tables replace the former ones
+    together, so a rerun or a run after a stop leaves readers with one
+    complete, consistent set.
     """
-    run_id = run_id or store.new_run_id()
+    slot = store.free_slot(spark, store_root)
     t = read_raw_tables(spark, tables_dir)
-    summary_path = store.write_run_table(
+    summary_path = store.write_table(
         declared(vendor_sales_summary(t.purchases, t.purchase_prices, t.retail_sales, t.vendor_invoice), "summary"),
-        store_root, "summary", run_id, ["VendorNumber"])
-    kpi_path = store.write_run_table(declared(vendor_kpis(spark.read.parquet(summary_path)), "kpis"),
-                                     store_root, "kpis", run_id, ["VendorNumber"])
-    store.write_run_table(profitable_rows(spark.read.parquet(kpi_path)),
-                          store_root, "clean", run_id, ["VendorNumber"])
-    store.commit_run(spark, store_root, run_id)
+        slot, "summary", ["VendorNumber"])
+    kpi_path = store.write_table(declared(vendor_kpis(spark.read.parquet(summary_path)), "kpis"), slot, "kpis", ["VendorNumber"])
+    store.write_table(profitable_rows(spark.read.parquet(kpi_path)), slot, "clean", ["VendorNumber"])
+    store.switch(spark, slot)
     return stored_counts(spark, store_root)
 
 

@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = PURCHASES,
 def ingest_csv(spark: SparkSession, path: str, store_root: str, name: str = "purchases",
                schema: T.StructType = PURCHASES, line_breaks: bool = False) -> DataFrame:
     """Load CSV files into a typed Parquet table published under ``store_root``; return it."""
-    run_id = store.new_run_id()
-    store.write_run_table(read_csv(spark, path, schema, line_breaks), store_root, name, run_id)
-    store.commit_run(spark, store_root, run_id)
+    slot = store.free_slot(spark, store_root)
+    store.write_table(read_csv(spark, path, schema, line_breaks), slot, name)
+    store.switch(spark, slot)
     return store.read_current(spark, store_root, name)

@@ -24,6 +24,8 @@ REQUIRED_VALUES: dict[str, tuple[str, ...]] = {
 VENDOR_KEY = {"purchases": "VendorNumber", "retail_sales": "VendorNo",
               "purchase_prices": "VendorNumber", "vendor_invoice": "VendorNumber"}
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 def quarantine_reason(name: str) -> Column:
     """Why a row of table ``name`` is unusable ('null X, null Y'), or NULL when it is fine."""
@@ -33,45 +35,50 @@ def quarantine_reason(name: str) -> Column:
 
 
 def split_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop repeated line ids (tables that have them), then flag unusable rows in ``_reason``."""
+    """Drop repeated line ids (tables that have them), then flag rows with ``load_reason`` and ``load_status``."""
     if name in LINE_IDS:
         df = drop_repeated_lines(df, LINE_IDS[name])
-    return df.withColumn("_reason", quarantine_reason(name))
+    df = df.withColumn("load_reason", quarantine_reason(name))
+    return df.withColumn("load_status", F.when(F.col("load_reason").isNull(), ACCEPTED).otherwise(QUARANTINED))
 
 
-def load_raw_tables(spark: SparkSession, tables_dir: str, store_root: str,
-                    run_id: str | None = None) -> DataFrame:
+def load_raw_tables(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
     """Check, clean and store the four raw tables; return one row of counts per table.
 
     For each table: the schema is checked against the declared one (a
     mismatch fails the job before any data is read), repeated line ids are
-    dropped, rows missing a required value go to ``<table>_quarantine`` with
-    their reason, and the rest are written unchanged, clustered by vendor.
-    The flagged rows are checkpointed once to the shared folder so both
-    outputs and the counts read the same materialized data.  All eight
-    tables are published together; a stopped run publishes nothing.
+    dropped, and the rest is written once, unchanged, clustered by vendor and
+    split into accepted rows and those that miss a required value, which keep
+    the reason.  The four tables replace those of the last run together; a
+    stopped run replaces nothing.
     """
-    run_id = run_id or store.new_run_id()
-    counts = []
+    slot, counts = store.free_slot(spark, store_root), []
     for name in RAW_TABLES:
         raw = read_table(spark, tables_dir, name)
-        flagged = split_rows(raw, name).checkpoint(eager=True)
-        good = flagged.where(F.col("_reason").isNull()).drop("_reason")
-        bad = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        store.write_run_table(good, store_root, name, run_id, [VENDOR_KEY[name]])
-        store.write_run_table(bad, store_root, f"{name}_quarantine", run_id)
-        kept = flagged.agg(F.count(F.lit(1)).alias("kept"),
-                           F.count_if(F.col("_reason").isNotNull()).alias("bad"))
+        flagged = split_rows(raw, name)
+        path = store.write_table(flagged, slot, name, [VENDOR_KEY[name]], split_by=["load_status"])
         rows_read = raw.select(F.count(F.lit(1))).scalar()
-        counts.append(kept.select(
-            F.lit(name).alias("table_name"), rows_read.alias("rows_read"),
-            (rows_read - F.col("kept")).alias("rows_repeated"),
-            F.col("bad").alias("rows_quarantined"),
-            (F.col("kept") - F.col("bad")).alias("rows_written")))
-    store.commit_run(spark, store_root, run_id)
+        bad = F.count_if(F.col("load_status") == QUARANTINED)
+        kept = F.count(F.lit(1))
+        counts.append(spark.read.schema(flagged.schema).parquet(path).agg(
+            F.lit(name).alias("table_name"), rows_read.alias("rows_read"), (rows_read - kept).alias("rows_repeated"),
+            bad.alias("rows_quarantined"), (kept - bad).alias("rows_written")))
+    store.switch(spark, slot)
     return reduce(DataFrame.unionByName, counts)
 
 
+def loaded_table(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    """The accepted rows of raw table ``name`` as last loaded."""
+    rows = store.read_current(spark, store_root, name)
+    return rows.where(F.col("load_status") == ACCEPTED).drop("load_status", "load_reason")
+
+
+def quarantined_rows(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    """The rows of raw table ``name`` that were set aside, with the ``reason``."""
+    rows = store.read_current(spark, store_root, name)
+    return rows.where(F.col("load_status") == QUARANTINED).drop("load_status").withColumnRenamed("load_reason", "reason")
+
+
 # Reference SQL (DuckDB dialect): the counts a load over the raw tables reports.
 def _load_counts_sql() -> str:
     parts = []

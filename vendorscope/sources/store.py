@@ -1,77 +1,76 @@
-"""Versioned table storage with all-or-nothing publication.
-
-A run writes every table it produces into fresh folders named by a run id
-(``<root>/<table>/run=<id>``).  Only after all of them are complete does it
-create a commit marker ``<root>/_commits/<id>``.  Readers resolve a table
-through the newest commit marker, so they see either the previous complete
-set of tables or the new one, never a half-written folder; a run that stops
-part-way leaves no marker and is simply ignored; a rerun writes a new set and
-commits it.  Nothing is appended to existing folders.
-
-Marker files are created through the Hadoop FileSystem API that Spark uses
-for all its I/O, so the same code works on HDFS, cloud object stores and
-local disks.  Earlier runs' folders are left in place for the storage
-retention policy to expire; the library never deletes data it did not
-create in the same run.
+"""Stored tables with one fixed place each, replaced as a whole by every run.
+
+A place has two slots, ``a`` and ``b``, and a small file ``current`` that names
+the one readers use.  A run writes all its tables into the other slot, over
+whatever an earlier or stopped run left there, and then switches ``current``
+by an atomic rename.  So readers see either all tables of the last complete
+run or all of the new one, a stopped run changes nothing for them, and the
+storage used never exceeds two copies.
+
+One run at a time may write to a place.  A reader may go on with what it
+opened while the next run writes, but not through a second one.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-COMMITS = "_commits"
+SLOTS = ("a", "b")
+CURRENT = "current"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def _path(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
-def new_run_id() -> str:
-    """A sortable, unique id: milliseconds since the epoch, then a random suffix."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def current_slot(spark: SparkSession, root: str) -> str | None:
+    """The slot below ``root`` that holds the last complete run's tables; None before the first."""
+    fs, marker = _path(spark, f"{root.rstrip('/')}/{CURRENT}")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        return f"{root.rstrip('/')}/{chr(stream.read())}"
+    finally:
+        stream.close()
 
 
-def table_dir(root: str, name: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/{name}/run={run_id}"
+def free_slot(spark: SparkSession, root: str) -> str:
+    """The slot below ``root`` that the next run writes to."""
+    used = current_slot(spark, root)
+    return f"{root.rstrip('/')}/{SLOTS[1] if used and used.endswith(SLOTS[0]) else SLOTS[0]}"
 
 
-def write_run_table(df: DataFrame, root: str, name: str, run_id: str,
-                    sort_within: list[str] | None = None) -> str:
-    """Write ``df`` as table ``name`` of run ``run_id``; the folder must not exist yet."""
-    path = table_dir(root, name, run_id)
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("errorifexists").parquet(path)
-    return path
+def write_table(df: DataFrame, slot: str, name: str, sort_within: list[str] | None = None,
+                split_by: list[str] | None = None) -> str:
+    """Write ``df`` as table ``name`` of the free slot, over what a former run left there; return its folder."""
+    out = df.sortWithinPartitions(*(split_by or []), *sort_within) if sort_within else df
+    out.write.mode("overwrite").partitionBy(*(split_by or [])).parquet(f"{slot}/{name}")
+    return f"{slot}/{name}"
 
 
-def commit_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Publish every table of ``run_id`` at once by creating its commit marker."""
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{run_id}")
-    stream = fs.create(marker, False)
+def switch(spark: SparkSession, slot: str) -> None:
+    """Make ``slot`` the one that readers use."""
+    root, letter = slot.rsplit("/", 1)
+    fs, new = _path(spark, f"{root}/next")
+    stream = fs.create(new, True)
+    stream.write(ord(letter))
     stream.close()
-
-
-def committed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Run ids with a commit marker, oldest first."""
-    fs, folder = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
-    if not fs.exists(folder):
-        return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(folder))
-
-
-def current_run(spark: SparkSession, root: str) -> str | None:
-    runs = committed_runs(spark, root)
-    return runs[-1] if runs else None
-
-
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` as of the newest committed run below ``root``."""
-    run_id = current_run(spark, root)
-    if run_id is None:
-        raise FileNotFoundError(f"no committed run below {root}")
-    return spark.read.parquet(table_dir(root, name, run_id))
+    java = spark.sparkContext._gateway
+    option = getattr(java.jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = java.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    files = java.jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(new, _path(spark, f"{root}/{CURRENT}")[1], options)
+
+
+def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Table ``name`` of the last complete run; ``schema`` is needed only for a table that may have no files."""
+    slot = current_slot(spark, root)
+    if slot is None:
+        raise FileNotFoundError(f"no complete run below {root}")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{slot}/{name}")

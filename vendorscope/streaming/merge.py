@@ -6,7 +6,7 @@ for purchases; per vendor and brand for sales), stored under its number.
 Lines that an earlier batch had are left out first, so a line that is
 delivered again, a replayed batch or a restart changes nothing.  The summary
 is derived from the partial sums, which are far smaller than the lines, joined
-to the price list and freight as they stand, and published as a new version.
+to the price list and freight as they stand, and published in place of the former one.
 """
 
 from __future__ import annotations
@@ -82,10 +82,9 @@ def summary_from_partials(spark: SparkSession, root: str, prices: DataFrame,
 
 
 def publish_summary(spark: SparkSession, root: str, prices: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Write the summary derived from the partial sums as a new published version."""
+    """Write the summary derived from the partial sums in place of the former one."""
     summary_root = f"{root.rstrip('/')}/published"
-    run_id = store.new_run_id()
-    store.write_run_table(summary_from_partials(spark, root, prices, invoices),
-                          summary_root, "summary", run_id, ["VendorNumber"])
-    store.commit_run(spark, summary_root, run_id)
+    slot = store.free_slot(spark, summary_root)
+    store.write_table(summary_from_partials(spark, root, prices, invoices), slot, "summary", ["VendorNumber"])
+    store.switch(spark, slot)
     return store.read_current(spark, summary_root, "summary")
