@@ -1,19 +1,16 @@
 """Exact and approximate quantiles that stay distributed.
 
 ``F.percentile`` is exact but merges every distinct value of a group into one
-aggregation buffer, so a large (or hot) group ends up in one task's memory.
-``exact_quantiles`` gives the same numbers without that:
+aggregation buffer, so a large group ends up in one task's memory.
+``exact_quantiles`` gives the same numbers for a few groups of any size:
 
-1. Values collapse to (value, multiplicity); a hot value becomes one row.
-2. An approximate sketch of the distinct values cuts each group into about
-   ``buckets`` contiguous value ranges of similar size.
-3. Per-bucket counts (at most ``buckets`` rows per group) give each bucket
-   its first rank, so every target rank is located in one bucket.
-4. Only the buckets holding a target rank are sorted, each within its own
-   task, and the values at the target ranks are read off.
-
-The (value, multiplicity) table is checkpointed once, so the input is
-computed a single time however many passes follow.
+1. A sketch of each group gives two values close to every quantile, one on
+   either side.  Only the sketches are shuffled, one per task and group.
+2. These values cut the group into ranges, whose sizes are counted.  So the
+   range that holds a wanted rank is known for certain, however good the
+   sketch was.
+3. Only values in such a range, less than a hundredth of all, are sorted, each
+   distinct one once, and the value at the wanted rank is read off.
 
 The quantile at probability p uses the linear rule: over the n sorted values
 v[0..n-1], h = p(n - 1) and the result is v[floor h] + (h - floor h) *
@@ -23,90 +20,80 @@ v[0..n-1], h = p(n - 1) and the result is v[floor h] + (h - floor h) *
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendorscope.operators.materialize import materialize
-
 _ALL = "_all_rows"
 
 
-def _grouping(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group_cols:
-        return df, list(group_cols)
-    return df.withColumn(_ALL, F.lit(0)), [_ALL]
+def _values(df: DataFrame, value_col: str, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The group columns and the values that are not NULL, as ``_v``."""
+    rows = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where("_v IS NOT NULL")
+    return (rows, list(group_cols)) if group_cols else (rows.withColumn(_ALL, F.lit(0)), [_ALL])
+
+
+def _ranked(counted: DataFrame, within: list[str], by: str) -> DataFrame:
+    """Adds the ranks ``_begin`` (from 0) to ``_end`` (exclusive) that the ``_c`` rows of each line take in order of ``by``."""
+    so_far = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+    return counted.withColumn("_end", F.sum("_c").over(so_far)).withColumn("_begin", F.col("_end") - F.col("_c"))
+
 
+def _wanted_ranks(sizes: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
+    """Two lines per group and probability: the rank below the quantile and the one above, and how far it lies between."""
+    h = F.col("p") * (F.col("_n") - 1)
+    return (sizes.groupBy(*g).agg(F.sum("_c").alias("_n"))
+            .select(*g, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+            .select(*g, "p", (h - F.floor(h)).alias("_part"), F.floor(h).alias("_low"), "_n")
+            .select(*g, "p", "_part", F.posexplode(F.array("_low", F.least(F.col("_low") + 1, F.col("_n") - 1))).alias("_above", "_rank")))
 
-def _join_bounded(big: DataFrame, small: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
-    """Join ``small`` (one row per key) onto ``big``; broadcast only when its size is bounded."""
-    return big.join(F.broadcast(small) if bounded else small, keys)
 
+def _holds_rank() -> Column:
+    return (F.col("_begin") <= F.col("_rank")) & (F.col("_rank") < F.col("_end"))
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), buckets: int = 64) -> DataFrame:
-    """Exact interpolated quantiles of ``value_col`` per group.
+
+def _read_off(hits: DataFrame, g: list[str], group_cols: Sequence[str]) -> DataFrame:
+    """The quantiles, from the values at the wanted ranks."""
+    low, high = (F.max(F.when(F.col("_above") == side, F.col("_v"))) for side in (0, 1))
+    found = hits.groupBy(*g, "p", "_part").agg(low.alias("_low"), high.alias("_high"))
+    return found.select(*group_cols, "p", F.when(F.col("_part") == 0, F.col("_low")).otherwise(
+        F.col("_low") + F.col("_part") * (F.col("_high") - F.col("_low"))).alias("value"))
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
+                    accuracy: int = 1000) -> DataFrame:
+    """Exact interpolated quantiles of ``value_col`` for each of a few groups, which may be of any size.
 
     Returns one row per (group, p) for every group holding at least one
-    non-NULL value: the group columns, ``p`` and ``value`` (double).
+    non-NULL value: the group columns, ``p`` and ``value`` (double).  ``df`` is
+    read three times, so it should be stored.  ``accuracy`` changes only how
+    much is sorted, never the result.
     """
-    data, g = _grouping(df.select(*group_cols, F.col(value_col).cast("double").alias("_v")),
-                        group_cols)
-    vals = (data.where(F.col("_v").isNotNull())
-            .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    out = _bucketed_quantiles(materialize(vals), g, probs, buckets, bounded=not group_cols)
-    return out.select(*group_cols, "p", "value")
-
-
-def _bucketed_quantiles(vals: DataFrame, g: list[str], probs: Sequence[float], buckets: int,
-                        bounded: bool) -> DataFrame:
-    cuts = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*g).agg(
-        F.percentile_approx("_v", cuts, max(1000, 4 * buckets)).alias("_cuts"))
-    bucketed = _join_bounded(vals, sketch, g, bounded).select(
-        *g, "_v", "_c", F.size(F.filter("_cuts", lambda s: s < F.col("_v"))).alias("_b"))
-
-    # One row per group: bucket ids in order with their first rank and size.
-    per_bucket = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    layout = per_bucket.groupBy(*g).agg(
-        F.sort_array(F.collect_list(F.struct("_b", "_bc"))).alias("_l"))
-    layout = layout.withColumn("_ends", F.transform(
-        "_l", lambda x, i: F.aggregate(F.slice("_l", 1, i + 1), F.lit(0).cast("bigint"),
-                                       lambda acc, y: acc + y["_bc"])))
-    layout = layout.withColumn("_n", F.element_at("_ends", -1))
-
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = layout.select(*g, "_l", "_ends", "_n", F.explode(prob_arr).alias("p"))
-    targets = (targets.withColumn("_h", F.col("p") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_h").cast("bigint"))
-               .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
-               .withColumn("_frac", F.col("_h") - F.col("_lo")))
-
-    def bucket_of(rank):
-        # Index of the first bucket whose end exceeds the rank.
-        return F.size(F.filter("_ends", lambda e: e <= rank))
-
-    ranks = targets.select(*g, "_l", "_ends", F.explode(F.array("_lo", "_hi")).alias("_r"))
-    ranks = ranks.withColumn("_i", bucket_of(F.col("_r")))
-    ranks = ranks.select(*g, "_r",
-                         F.element_at("_l", F.col("_i") + 1)["_b"].alias("_b"),
-                         (F.element_at("_ends", F.col("_i") + 1)
-                          - F.element_at("_l", F.col("_i") + 1)["_bc"]).alias("_bs"))
-    needed = ranks.groupBy(*g, "_b", "_bs").agg(F.collect_set("_r").alias("_ranks"))
-
-    in_bucket = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = (_join_bounded(bucketed, needed, [*g, "_b"], bounded)
-            .withColumn("_end", F.col("_bs") + F.sum("_c").over(in_bucket))
-            .withColumn("_begin", F.col("_end") - F.col("_c")))
-    hits = rows.select(*g, F.explode(F.filter(
-        "_ranks", lambda r: (F.col("_begin") <= r) & (r < F.col("_end")))).alias("_r"), "_v")
-    found = hits.groupBy(*g).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at"))
-
-    vlo = F.element_at("_at", F.col("_lo"))
-    vhi = F.element_at("_at", F.col("_hi"))
-    value = F.when(F.col("_frac") == 0, vlo).otherwise(vlo + F.col("_frac") * (vhi - vlo))
-    return _join_bounded(targets, found, g, bounded).select(*g, "p", value.alias("value"))
+    rows, g = _values(df, value_col, group_cols)
+    near = sorted({min(1.0, max(0.0, p + side * 2 / accuracy)) for p in probs for side in (-1, 1)})
+    sketched = rows.groupBy(*g).agg(F.percentile_approx("_v", near, accuracy).alias("_cuts"))
+    cuts = F.broadcast(sketched.select(*g, *[F.col("_cuts")[i].alias(f"_cut{i}") for i in range(len(near))]))
+    below = reduce(Column.__add__, [(F.col(f"_cut{i}") < F.col("_v")).cast("int") for i in range(len(near))])
+    placed = rows.join(cuts, g).select(*g, "_v", below.alias("_range"))
+    sizes = placed.groupBy(*g, "_range").agg(F.count(F.lit(1)).alias("_c"))
+    wanted = (_ranked(sizes, g, "_range").join(F.broadcast(_wanted_ranks(sizes, g, probs)), g).where(_holds_rank())
+              .select(*g, "_range", "p", "_part", "_above", (F.col("_rank") - F.col("_begin")).alias("_rank")))
+    ranges = F.broadcast(wanted.select(*g, "_range").distinct())
+    counted = placed.join(ranges, [*g, "_range"]).groupBy(*g, "_range", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hits = _ranked(counted, [*g, "_range"], "_v").join(F.broadcast(wanted), [*g, "_range"]).where(_holds_rank())
+    return _read_off(hits, g, group_cols)
+
+
+def quantiles_of_few_values(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str]) -> DataFrame:
+    """``exact_quantiles`` for any number of groups whose values are few different ones, such as whole days.
+
+    One pass: the values are counted first, so a task gets one line for each
+    different value of a group.
+    """
+    rows, g = _values(df, value_col, group_cols)
+    counted = rows.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return _read_off(_ranked(counted, g, "_v").join(_wanted_ranks(counted, g, probs), g).where(_holds_rank()), g, group_cols)
 
 
 def approx_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],

@@ -7,13 +7,19 @@ combine on the map side; nothing gathers a column into one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorscope.operators.quantiles import exact_quantiles, widen
 
+#: What a task says of each pair of columns.
+_PAIR_FIELDS = pa.schema([("x", pa.int32()), ("y", pa.int32()), *[(f, pa.float64()) for f in (
+    "n", "first_x", "mean_x", "first_y", "mean_y", "sxx", "syy", "sxy")]])
+
 
 def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
                 name: str = "col_name", value: str = "value") -> DataFrame:
@@ -159,11 +165,16 @@ def _kde_sum(weighted: DataFrame, moments: DataFrame, g: list[str], points: int,
     and the kernel is plain column arithmetic, so the whole step stays in
     generated code; the sum per grid point combines map-side.
     """
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
     on_grid = weighted.select(*g, at, weight, "_min", "_dx", "_h",
                               F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     z = (F.col("_min") + F.col("i") * F.col("_dx") - F.col(at)) / F.col("_h")
     sums = on_grid.groupBy(*g, "i").agg(F.sum(F.col(weight) * F.exp(-0.5 * z * z)).alias("_sum"))
+    return _kde_figures(sums, moments, g, points)
+
+
+def _kde_figures(sums: DataFrame, moments: DataFrame, g: list[str], points: int) -> DataFrame:
+    """Grid places, densities and scaled densities from the kernels' sums."""
+    norm = 1.0 / math.sqrt(2.0 * math.pi)
     out = sums.join(F.broadcast(moments), g)
     density = F.col("_sum") * norm / (F.col("_n") * F.col("_h"))
     x = F.when(F.col("i") == points - 1, F.col("_max")).otherwise(F.col("_min") + F.col("i") * F.col("_dx"))
@@ -171,22 +182,50 @@ def _kde_sum(weighted: DataFrame, moments: DataFrame, g: list[str], points: int,
                       density.alias("density"), (density * F.col("_scale")).alias("scaled"))
 
 
-def density_curve(long_df: DataFrame, group_cols: Sequence[str], points: int = 200,
-                  bins_for_scale: int = 30, value: str = "value") -> DataFrame:
-    """Exact Gaussian kernel density on an even grid per group.
+def kernel_sums(x: np.ndarray, weight: np.ndarray, low: float, step: float, width: float, points: int) -> np.ndarray:
+    """Gaussian kernels of bandwidth ``width`` around ``x``, added up at ``points`` places from ``low`` on.
+
+    A kernel is 0 in double precision beyond 39 bandwidths, so only the
+    places around each value are visited.
+    """
+    out, x = np.zeros(points), x - low
+    nearest = np.rint(x / step).astype(np.int64)
+    reach = min(points, int(39 * width / step) + 1)
+    for k in range(-reach, reach + 1):
+        at = nearest + k
+        inside = (at >= 0) & (at < points)
+        z = (at[inside] * step - x[inside]) / width
+        out += np.bincount(at[inside], weight[inside] * np.exp(-0.5 * z * z), points)
+    return out
+
+
+def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200, bins_for_scale: int = 30) -> DataFrame:
+    """Exact Gaussian kernel density of each of ``cols`` on an even grid: (col_name, i, x, density, scaled).
 
     Bandwidth h = sample standard deviation x n^(-1/5) (Scott's rule); the
     grid has ``points`` points from min to max; ``scaled`` = density x n x
-    (max - min) / ``bins_for_scale`` overlays a histogram.  Values collapse to
-    (value, multiplicity) first, which is exact.  Groups with fewer than two
-    values or zero deviation have no rows.
+    (max - min) / ``bins_for_scale`` overlays a histogram.  Columns with fewer
+    than two values or zero deviation have no rows.
+
+    ``df`` is read twice.  Every task adds its values' kernels up on the grid,
+    and only the sums are shuffled: ``points`` lines per column and task.
     """
-    g = list(group_cols)
-    present, moments = _kde_setup(long_df, g, value, points, bins_for_scale)
-    distinct = present.groupBy(*g, F.col(value).alias("_at")).agg(
-        F.count(F.lit(1)).cast("double").alias("_w"))
-    weighted = distinct.join(F.broadcast(moments), g)
-    return _kde_sum(weighted, moments, g, points, "_at", "_w")
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    _, moments = _kde_setup(long_values(wide, cols), ["col_name"], "value", points, bins_for_scale)
+    shapes = {r.col_name: r for r in moments.collect()}  # one row per column
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {c: np.zeros(points) for c in shapes}
+        for batch in batches:
+            for c, shape in shapes.items():
+                x = batch.column(c).drop_null().to_numpy()
+                x, n = np.unique(x, return_counts=True)
+                sums[c] += kernel_sums(x, n, shape["_min"], shape["_dx"], shape["_h"], points)
+        for c, own in sums.items():
+            yield pa.RecordBatch.from_pydict({"col_name": [c] * points, "i": pa.array(range(points), pa.int32()), "part": own})
+
+    sums = wide.mapInArrow(add, "col_name string, i int, part double").groupBy("col_name", "i").agg(F.sum("part").alias("_sum"))
+    return _kde_figures(sums, moments, ["col_name"], points)
 
 
 def binned_density_curve(long_df: DataFrame, group_cols: Sequence[str], points: int = 200,
@@ -217,38 +256,67 @@ def binned_density_curve(long_df: DataFrame, group_cols: Sequence[str], points:
     return _kde_sum(nodes, moments, g, points, "_at", "_wt")
 
 
+def _columns_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The batch as a matrix with NaN for missing values."""
+    return np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64, copy=False) for c in batch.columns])
+
+
+def pair_moments(batches: Iterator[np.ndarray], pairs: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """For each pair of columns: rows with both values, both means, and the sums of squares and products about them.
+
+    Values are taken relative to the first one of their column, so large
+    values that differ little lose no digits; a mean is given as that value
+    and what is to be added to it.
+    """
+    first, sums = None, 0
+    for x in batches:
+        known = ~np.isnan(x)
+        at = np.where(known.any(axis=0), x[known.argmax(axis=0), np.arange(x.shape[1])], np.nan)
+        first = at if first is None else np.where(np.isnan(first), at, first)
+        x, known = np.where(known, x - np.nan_to_num(first), 0.0), known.astype(np.float64)
+        sums = sums + np.stack([known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x])
+    if first is None:
+        return []
+    i, j = pairs
+    n, by_x, by_y = sums[0][i, j], sums[1][i, j], sums[1][j, i]
+    some = np.maximum(n, 1)
+    first = np.nan_to_num(first)
+    return [i, j, n, first[i], by_x / some, first[j], by_y / some, sums[2][i, j] - by_x * by_x / some,
+            sums[2][j, i] - by_y * by_y / some, sums[3][i, j] - by_x * by_y / some]
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of ``cols`` over pairwise-complete rows.
-
-    Each row emits its value pairs for the upper triangle (diagonal
-    included); one grouped aggregation over the pairs merges co-moments
-    (``regr_*``, numerically stable, skipping rows where either value is
-    NULL) with map-side partial aggregation, so the shuffle carries one
-    small state per pair and task.  r is NULL when fewer than two complete
-    rows exist or either column is constant over them; the lower triangle
-    mirrors the upper exactly.
+    """Pearson r for every ordered pair of ``cols`` over the rows where neither is missing.
+
+    Every task turns its rows into one matrix of co-moments, and only these
+    matrices are shuffled and merged: one line per pair and task.  r is NULL
+    when fewer than two complete rows exist or either column is constant over
+    them.  NaN counts as missing.
     """
     cols = list(cols)
-    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    # Pairs are keyed by their position (an int hashes and compares faster
-    # than two strings on every exploded row); names are attached after.
-    cells = F.array(*[F.struct(F.lit(k).alias("_k"), F.col(x).cast("double").alias("x"),
-                               F.col(y).cast("double").alias("y"))
-                      for k, (x, y) in enumerate(pairs)])
-    moments = df.select(F.inline(cells)).groupBy("_k").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    name_at = F.col("_k") + 1
-    moments = moments.select(
-        F.element_at(F.array(*[F.lit(x) for x, _ in pairs]), name_at).alias("col_x"),
-        F.element_at(F.array(*[F.lit(y) for _, y in pairs]), name_at).alias("col_y"),
-        "n", "sxx", "syy", "sxy")
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(F.col("col_x") == F.col("col_y"), F.lit(1.0)).otherwise(
-        F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0)))
-    r = F.when(ok, r)
-    both = F.when(F.col("col_x") == F.col("col_y"),
-                  F.array(F.struct(F.col("col_x"), F.col("col_y"), r.alias("r")))).otherwise(
-        F.array(F.struct(F.col("col_x"), F.col("col_y"), r.alias("r")),
-                F.struct(F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"), r.alias("r"))))
-    return moments.select(F.inline(both))
+    pairs = np.triu_indices(len(cols))
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pair_moments((_columns_of(b) for b in batches if len(b)), pairs)
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(found, _PAIR_FIELDS, strict=True)], schema=_PAIR_FIELDS)
+
+    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(
+        moments, "x int, y int, n double, first_x double, mean_x double, first_y double, mean_y double, sxx double, syy double, sxy double").where("n > 0")
+    # Merging adds what the tasks' means differ by, again relative to one of them.
+    pair = Window.partitionBy("x", "y")
+    for first, m in (("first_x", "mean_x"), ("first_y", "mean_y")):
+        apart = F.col(first) - F.min(first).over(pair) + F.col(m)
+        parts = parts.withColumn(m, apart).withColumn(m, F.col(m) - F.sum(F.col("n") * F.col(m)).over(pair) / F.sum("n").over(pair))
+    merged = parts.groupBy("x", "y").agg(F.sum("n").alias("n"), *[
+        F.sum(F.col(s) + F.col("n") * F.col(a) * F.col(b)).alias(s) for s, a, b in (
+            ("sxx", "mean_x", "mean_x"), ("syy", "mean_y", "mean_y"), ("sxy", "mean_x", "mean_y"))])
+    r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.col("sxy") / F.sqrt("sxx") / F.sqrt("syy"))))
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), r)
+    grid = df.sparkSession.createDataFrame([(int(i), int(j)) for i, j in zip(*pairs, strict=True)], "x int, y int")
+    name = F.array(*[F.lit(c) for c in cols])
+    both = F.array(F.struct(name[F.col("x")].alias("col_x"), name[F.col("y")].alias("col_y"), "r"),
+                   F.struct(name[F.col("y")].alias("col_x"), name[F.col("x")].alias("col_y"), "r"))
+    return (F.broadcast(grid).join(merged.select("x", "y", r.alias("r")), ["x", "y"], "left")
+            .select(F.inline(F.slice(both, F.lit(1), F.when(F.col("x") == F.col("y"), 1).otherwise(2)))))

@@ -123,7 +123,7 @@ def _thresholds(clean: DataFrame, quantiles: DataFrame) -> DataFrame:
 
 def quantile_thresholds(clean: DataFrame) -> DataFrame:
     """Exact sales and margin quantiles at 0.15, 0.25, 0.75 and 0.85 over the rows."""
-    q = exact_quantiles(long_values(clean, THRESHOLD_COLUMNS), "value", THRESHOLD_PROBS, ["col_name"])
+    q = exact_quantiles(long_values(materialize(clean.select(*THRESHOLD_COLUMNS)), THRESHOLD_COLUMNS), "value", THRESHOLD_PROBS, ["col_name"])
     return _thresholds(clean, q)
 
 
@@ -149,7 +149,8 @@ def kpi_histograms(sources: dict[str, DataFrame], bins: int = 30) -> DataFrame:
 
 def kpi_density_curves(sources: dict[str, DataFrame], points: int = 200) -> DataFrame:
     """Exact Gaussian density curves of every numeric KPI column, per named source table."""
-    return _per_source(sources, lambda v: density_curve(v, ["col_name"], points))
+    return reduce(DataFrame.unionByName, [
+        density_curve(df, NUMERIC_KPI_COLUMNS, points).select(F.lit(name).alias("source"), "*") for name, df in sources.items()])
 
 
 def approx_density_curves(sources: dict[str, DataFrame], points: int = 200) -> DataFrame:
