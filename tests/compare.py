@@ -16,7 +16,7 @@ def duck(tables_dir: str, stored: dict[str, str] | None = None):
     con = duckdb.connect()
     for name, folder in (stored or {}).items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
-    for name in (*RAW_TABLES, "purchase_orders"):
+    for name in (*RAW_TABLES, "purchase_orders", "stock_counts", "vendor_offers"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(tables_dir, name)}')")
     return con
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorscope.plans import kpis as kpi_plans
-from vendorscope.plans import ranking, sourcing, supply
+from vendorscope.plans import margins, planning, ranking, sourcing, stockouts, supply
 from vendorscope.plans import summary as summary_plans
 from vendorscope.sources.tables import read_raw_tables, read_table
 
@@ -329,6 +329,12 @@ def margin_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.margin_t_test(sales_cohorts(spark, tables_dir))
 
 
+def vendor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors grouped by sales, margin and turnover."""
+    from vendorscope.plans import segments
+    return segments.vendor_segments(vendor_scorecard(spark, tables_dir))
+
+
 # -- profiles ----------------------------------------------------------------------
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,6 +557,37 @@ def vendor_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.vendor_fill_rate(read_table(spark, tables_dir, "purchase_orders"), read_table(spark, tables_dir, "purchases"))
 
 
+def stock_out_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each store had run out of each product."""
+    return stockouts.stock_out_periods(*(read_table(spark, tables_dir, t) for t in ("stock_counts", "purchases", "retail_sales")))
+
+
+def stock_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock count against the one before plus deliveries minus sales."""
+    return stockouts.stock_count_reconciliation(
+        *(read_table(spark, tables_dir, t) for t in ("stock_counts", "purchases", "retail_sales", "purchase_prices")))
+
+
+def sale_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sale earned at the unit cost of the latest delivery before it."""
+    return margins.sale_margins(read_table(spark, tables_dir, "retail_sales"), read_table(spark, tables_dir, "purchases"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units each product will sell next month, with the error of recent forecasts."""
+    return planning.demand_forecast(read_table(spark, tables_dir, "retail_sales"))
+
+
+def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products that at least ten purchase orders contain."""
+    return planning.products_ordered_together(read_table(spark, tables_dir, "purchases"))
+
+
+def fewest_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Few vendors that together can supply every product bought."""
+    return planning.fewest_vendors(*(read_table(spark, tables_dir, t) for t in ("purchases", "purchase_prices", "vendor_offers")))
+
+
 def purchase_price_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid against listed unit cost per vendor and month."""
     return sourcing.purchase_price_variance(

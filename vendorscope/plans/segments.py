@@ -7,9 +7,11 @@ single value to every task, with no join against the data.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorscope.operators.materialize import materialize
@@ -71,6 +73,64 @@ def margin_t_test(cohorts: DataFrame, alpha: float = 0.05) -> DataFrame:
         "t", "dof", "p", "reject")
 
 
+FEATURES = ("z_sales", "z_margin", "z_turnover")
+
+
+def _distance(centre: Sequence[float]) -> Column:
+    """Euclidean distance of a row's features to ``centre``."""
+    return F.sqrt(reduce(Column.__add__, [(F.col(f) - F.lit(float(c))) * (F.col(f) - F.lit(float(c))) for f, c in zip(FEATURES, centre, strict=True)]))
+
+
+def _nearest(centres: list[tuple[float, ...]]) -> Column:
+    """Distance to the nearest centre and its number, the first of equally near ones."""
+    return F.least(*[F.struct(_distance(c).alias("distance"), F.lit(i).alias("segment")) for i, c in enumerate([*centres, centres[0]])])
+
+
+def _farthest(points: DataFrame, centres: list[tuple[float, ...]]) -> tuple[float, ...]:
+    """The features of the row farthest from its nearest centre."""
+    return tuple(points.select(F.max(F.struct(_nearest(centres)["distance"], *FEATURES)).alias("p")).select(
+        *[f"p.{f}" for f in FEATURES]).first())
+
+
+def vendor_segments(scorecard: DataFrame, segments: int = 4, settled: float = 1e-4) -> DataFrame:
+    """Vendors that perform alike by sales, margin and turnover: k-means over standardised features.
+
+    Vendors without sales or turnover are left out.  The start is fixed: the
+    vendor farthest from the average, then each time the one farthest from
+    all centres so far.  Rounds go on until no centre moves by more than
+    ``settled``, so a vendor's own centre is the nearest to within twice that.
+    A segment that loses all members starts anew at the farthest vendor.
+    Segments are numbered by falling mean sales.  Every round is one
+    aggregation of which only the centres reach the driver.
+    """
+    raw = (scorecard.where("TotalSalesDollars > 0 AND StockTurnover IS NOT NULL").select(
+        "VendorNumber", F.log(F.col("TotalSalesDollars").cast("double")).alias("z_sales"),
+        F.col("ProfitMargin").alias("z_margin"), F.col("StockTurnover").alias("z_turnover")))
+    raw = materialize(raw)
+    shape = raw.agg(*[g(f).alias(f"{n}_{f}") for f in FEATURES for n, g in (("mean", F.avg), ("sd", F.stddev_pop))])
+    points = materialize(raw.join(F.broadcast(shape)).select("VendorNumber", *[  # one row of means and deviations
+        F.when(F.col(f"sd_{f}") > 0, (F.col(f) - F.col(f"mean_{f}")) / F.col(f"sd_{f}")).otherwise(0.0).alias(f) for f in FEATURES]))
+    segments = min(segments, points.select(*FEATURES).distinct().limit(segments).count())
+    if not segments:
+        return points.select("VendorNumber", F.lit(1).alias("segment"), *FEATURES, F.lit(0.0).alias("distance"))
+    centres = [_farthest(points, [(0.0,) * len(FEATURES)])]
+    while len(centres) < segments:
+        centres.append(_farthest(points, centres))
+    moved = settled + 1
+    while moved > settled:
+        means = {r.segment: tuple(r[f] for f in FEATURES) for r in points.groupBy(
+            _nearest(centres)["segment"].alias("segment")).agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()}
+        after = [means[i] if i in means else _farthest(points, list(means.values())) for i in range(segments)]
+        moved = max(math.dist(a, b) for a, b in zip(centres, after, strict=True))
+        before, centres = centres, after
+    # Members are those of the last round, whose means the centres are.
+    order = sorted(range(segments), key=lambda i: (-centres[i][0], centres[i]))
+    number = F.array(*[F.lit(order.index(i) + 1) for i in range(segments)])
+    own = F.element_at(F.array(*[_distance(c) for c in centres]), F.col("at") + 1)
+    return points.withColumn("at", _nearest(before)["segment"]).select(
+        "VendorNumber", F.element_at(number, F.col("at") + 1).alias("segment"), *FEATURES, own.alias("distance"))
+
+
 # Reference SQL (DuckDB dialect), over the stored table ``clean``.
 PROMOTION_CANDIDATES_SQL = ("""
 WITH brands AS (SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars,
