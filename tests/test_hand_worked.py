@@ -60,6 +60,14 @@ def test_summary(summary_rows):
     assert "SortAggregate" not in summary_rows._jdf.queryExecution().toString()
 
 
+def test_purchase_overview_in_order(frames):
+    got = [(r.VendorNumber, r.Brand, r.PurchasePrice, r.Volume, r.ActualPrice, r.TotalPurchaseQuantity, r.TotalPurchaseDollars)
+           for r in summary.purchase_overview(frames[0], frames[1]).collect()]
+    assert got == [  # every line counts, once for each entry of the price list; ascending by dollars
+        (3, 30, 2, "50", 5, 10, 20), (2, 20, 4, "375", 8, 12, 50), (2, 21, 9, "162.5", 12, 10, 90), (1, 11, 20, "1000", 30, 5, 100),
+        (1, 10, 10, "750", 15, 14, 140)]
+
+
 def test_kpis_and_queries_on_them(summary_rows):
     rows = refresh.declared(kpis.vendor_kpis(summary_rows), "kpis")
     got = {(r.VendorNumber, r.Brand, int(r.PurchasePrice)): (
