@@ -110,7 +110,7 @@ def predict(text: Column, model: LanguageModel, ambiguous_below: float = 0.6) ->
         def one(t: str | None) -> tuple[str, float, bool]:
             counts = ngram_counts(t)
             total = counts.sum()
-            if not total or not model.languages:
+            if not total or not model.languages or not any(map(str.isalpha, t)):
                 return UNDETERMINED, 0.0, False
             margins = 8 * (counts @ model.weights) / total
             weight = np.abs(margins) / max(1e-9, np.abs(margins).sum())
