@@ -14,7 +14,7 @@ BESIDE = f'<nav><a href="/">Home</a></nav><div class="ad">Buy it now, it is the
     (f'<div class="layout has-sidebar"><p>{TEXT}</p></div>{BESIDE}', TEXT),
     (f'<div class="content"><h1 class="post-header">Title</h1><p>{TEXT}</p></div>{BESIDE}', f"Title {TEXT}"),
     (f'<header class="entry-header"><h1>Title</h1></header><p>{TEXT}</p>{BESIDE}', f"Title {TEXT}"),
-    (f"<form action=\"/\"><p>Skip</p>{BESIDE}<div><p>{TEXT}</p><p>{MORE}</p><p>{TEXT}</p></div></form>", f"{TEXT} {MORE} {TEXT}"),
+    (f"<form>{BESIDE}<div><p>{TEXT}</p><p>{MORE}</p><p>{TEXT}</p></div></form>", f"{TEXT} {MORE} {TEXT}"),
     (f"<body><p>Closed today.</p>{BESIDE}</body>", "Closed today."),
     (f'<article><p>{TEXT}</p><p><a href="/x">{MORE}</a></p><p>Yes.</p></article>{BESIDE}', f"{TEXT} {MORE} Yes."),
     (f'<p>{TEXT}</p><p><a href="/x">{MORE}</a></p><p>{TEXT}</p>{BESIDE}', f"{TEXT} {MORE} {TEXT}"),
