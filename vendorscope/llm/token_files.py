@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,71 +39,78 @@ CUTS = ((rf"([{_LATIN}])([\x01-@\[-`{{-\x7F])", "\\1\0\\2"), (r"([\pL\pM\pN\pP\p
         (rf"\n([{_LATIN}])", "\n\0\\1"))
 
 
-class PartIds(dict):
-    """Remembers the ids of the parts that texts are cut into, up to a bounded number of parts.
+#: Parts without white space inside, but for a blank in front.
+ONE_LINE = r"^ ?[!-~\x{A1}-\x{167F}]+$"
 
-    Beyond it, those not met again are forgotten.
+
+class PartIds:
+    """Remembers the ids of the parts that texts are cut into.
+
+    Beyond ``limit`` parts, only those of the latest texts are kept.
     """
 
-    limit = 150_000
+    limit = 250_000
 
     def __init__(self, tokenizer: Tokenizer, kind: str):
-        self.tokenizer, self.kind = tokenizer, kind
-        self.older: dict[str, bytes] = {}
+        self.tokenizer, self.kind = tokenizer, np.dtype(kind)
         self.line_end = tokenizer.encode("\n", add_special_tokens=False).ids
         special = [] if tokenizer.encode_special_tokens else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         #: Texts with one of these are encoded as a whole.
         self.whole = "|".join(["\\x00", *map(re.escape, special)])
-
-    def of(self, parts: list[str]) -> list[bytes]:
-        """The ids of each of the distinct ``parts``."""
-        if len(self) > self.limit:
-            self.older = dict(self)
-            self.clear()
-        ids = list(map(self.get, parts))
-        unknown = [i for i, x in enumerate(ids) if x is None]
-        again = list(map(self.older.get, [parts[i] for i in unknown]))
-        new = self._encoded([parts[i] for i, x in zip(unknown, again, strict=True) if x is None])
-        for i, x in zip(unknown, again, strict=True):
-            ids[i] = self[parts[i]] = new[parts[i]] if x is None else x
-        return ids
-
-    def _encoded(self, parts: list[str], together: int = 100) -> dict[str, bytes]:
-        """Encode ``parts``; those without white space inside go as the lines of longer texts, which is faster."""
-        lines = [p for p in parts if p.split() == [p[p[:1] == " " :]]] if len(self.line_end) == 1 else []
-        others = list(set(parts).difference(lines))
-        out = dict(zip(others, [x.tobytes() for x in self._ids(others)], strict=True))
-        if lines:
-            ids = np.concatenate(self._ids(["\n".join(lines[i : i + together]) + "\n" for i in range(0, len(lines), together)]))
-            ends = np.flatnonzero(ids == self.line_end[0])
-            data, begins = ids.tobytes(), np.append(0, ends[:-1] + 1) * ids.itemsize
-            out.update(zip(lines, [data[a:b] for a, b in zip(begins.tolist(), (ends * ids.itemsize).tolist(), strict=True)], strict=True))
+        self.parts = pa.array([], pa.string())
+        self.ids, self.lengths = np.zeros(0, self.kind), np.zeros(0, np.int64)
+
+    def places(self, parts: pa.StringArray) -> np.ndarray:
+        """Where each of the distinct ``parts`` stands in the memory; unknown ones are encoded and added."""
+        if len(self.parts) > self.limit:
+            at = pc.index_in(self.parts, value_set=parts).is_valid()
+            kept = at.to_numpy(zero_copy_only=False)
+            self.ids, self.lengths = self.ids[np.repeat(kept, self.lengths)], self.lengths[kept]
+            self.parts = self.parts.filter(at)
+        at = pc.index_in(parts, value_set=self.parts)
+        new = parts.filter(at.is_null())
+        lines = pc.match_substring_regex(new, ONE_LINE) if len(self.line_end) == 1 else pa.array(np.zeros(len(new), bool))
+        out = at.fill_null(0).to_numpy().astype(np.int64)
+        unknown = np.flatnonzero(at.is_null())
+        for own, encoded, where in ((new.filter(lines), self._lines, lines), (new.filter(pc.invert(lines)), self._texts, pc.invert(lines))):
+            if len(own):
+                ids, lengths = encoded(own.to_pylist())
+                out[unknown[where.to_numpy(zero_copy_only=False)]] = len(self.parts) + np.arange(len(own))
+                self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
+                self.parts = pa.concat_arrays([self.parts, own])
         return out
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.kind, int(lengths.sum())), lengths
+
+    def _lines(self, parts: list[str], together: int = 100) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts without line ends, encoded as the lines of longer texts, which is faster."""
+        ids, _ = self._texts(["\n".join(parts[i : i + together]) + "\n" for i in range(0, len(parts), together)])
+        ends = ids == self.line_end[0]
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text: every distinct part is looked up once, then set in wherever it stands."""
+        if not texts:
+            return []
         column = pa.array(texts, pa.string())
-        whole = pc.match_substring_regex(column, self.whole).to_numpy(zero_copy_only=False)
+        whole = np.flatnonzero(pc.match_substring_regex(column, self.whole))
         for pattern, replacement in CUTS:
             column = pc.replace_substring_regex(column, pattern, replacement)
         lists = pc.split_pattern(column, "\0")
         parts = lists.flatten().dictionary_encode()
-        distinct = parts.dictionary.to_pylist()
-        ids = self.of(distinct)
-        size = np.dtype(self.kind).itemsize
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // size
-        flat, begins = np.frombuffer(b"".join(ids), self.kind), np.cumsum(lengths) - lengths
-        at = parts.indices.to_numpy()
-        n = lengths[at]
+        at = self.places(parts.dictionary)[parts.indices.to_numpy()]
+        n = self.lengths[at]
         upto = np.cumsum(n)
-        joined = flat[np.repeat(begins[at] - upto + n, n) + np.arange(upto[-1])].tobytes() if len(at) else b""
-        cuts = np.append(0, upto[np.cumsum(lists.value_lengths().to_numpy()) - 1]) * size if len(at) else [0]
+        begins = (np.cumsum(self.lengths) - self.lengths)[at] - upto + n
+        joined = self.ids[np.repeat(begins, n) + np.arange(upto[-1])].tobytes()
+        cuts = (np.append(0, upto[np.cumsum(lists.value_lengths().to_numpy()) - 1]) * self.kind.itemsize).tolist()
         out = [joined[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        for i, own in zip(np.flatnonzero(whole), self._ids([texts[i] for i in np.flatnonzero(whole)]), strict=True):
-            out[i] = own.tobytes()
+        for i in whole:
+            out[i] = self._texts([texts[i]])[0].tobytes()
         return out
 
 
