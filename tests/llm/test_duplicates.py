@@ -128,3 +128,11 @@ def test_benchmark_passages_within_the_edit_budget(spark):
             if n <= int(0.05 * len(decontaminate.normalise(p))):
                 want[d, i] = n
     assert {(r.doc_id, r.item_id): r.edits for r in got} == want
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who am I?"), (2, "yes"), (3, "?!"), (4, "yes")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So... who am I, then? Yes!"), (2, "yesterday who am it"), (3, "Yes")], "doc_id long, text string")
+    got = decontaminate.find_passages(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id, r.start, r.edits) for r in got} == {
+        (1, 1, 3, 0), (1, 2, 17, 0), (1, 4, 17, 0), (3, 2, 0, 0), (3, 4, 0, 0)}

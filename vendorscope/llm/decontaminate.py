@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -70,10 +71,19 @@ def banded_edits(piece: str, text: str, diagonal: int, width: int, most: int) ->
 
 
 class PassageIndex:
-    """The q-grams of a bounded block of passages, with where they stand."""
+    """The q-grams of a bounded block of passages, with where they stand.
+
+    Passages shorter than a q-gram are kept apart and looked for word by word.
+    """
 
     def __init__(self, items: list[tuple[int, str]], q: int, error: float, piece: int):
         self.q = q
+        self.short: dict[str, list[int]] = {}
+        for item, text in items:
+            if 0 < len(text) < q:
+                self.short.setdefault(text, []).append(item)
+        self.short_words = sorted({t.count(" ") + 1 for t in self.short})
+        items = [i for i in items if len(i[1]) >= q]
         self.pieces = [(item, text[at : at + piece]) for item, text in items
                        for at in range(0, max(1, len(text) - piece // 2), piece // 2) if text]
         lengths = np.array([len(p) for _, p in self.pieces], dtype=np.int64)
@@ -94,6 +104,20 @@ class PassageIndex:
 
     def search(self, text: str) -> dict[int, tuple[int, int]]:
         """For each item found in ``text`` (normalised): the fewest edits and where the match begins."""
+        return self._search_short(text) | self._search_long(text)
+
+    def _search_short(self, text: str) -> dict[int, tuple[int, int]]:
+        """The short passages that occur in ``text`` as whole words, unchanged."""
+        found: dict[int, tuple[int, int]] = {}
+        words = text.split(" ") if self.short else []
+        begins = [0, *accumulate(len(w) + 1 for w in words)]
+        for n in self.short_words:
+            for i in range(len(words) - n + 1):
+                for item in self.short.get(text[begins[i] : begins[i + n] - 1], ()):
+                    found.setdefault(item, (0, begins[i]))
+        return found
+
+    def _search_long(self, text: str) -> dict[int, tuple[int, int]]:
         grams = qgrams(text, self.q)
         at = np.flatnonzero(self.known[(grams >> np.uint64(64 - _SLOTS)).astype(np.int64)])
         slot = np.searchsorted(self.grams, grams[at])
@@ -130,23 +154,23 @@ class PassageIndex:
 
 
 def find_passages(docs: DataFrame, key: str, text: str, passages: DataFrame, item_key: str, item_text: str,
-                  q: int = 10, error: float = 0.05, piece: int = 400, block_chars: int = 8_000_000) -> DataFrame:
+                  q: int = 10, error: float = 0.05, piece: int = 400, block_chars: int = 1_000_000) -> DataFrame:
     """Pairs of a text and a passage that occurs in it: ``doc_id``, ``item_id``, ``start`` and ``edits``.
 
     Both sides are compared as lower-case words.  A passage counts as found if
     it occurs with at most ``error`` edits a character; of one longer than
     ``piece`` characters, half-overlapping pieces of that length are looked
     for, so an excerpt is found too.  ``start`` counts characters of the text
-    as compared.  Passages are indexed in blocks of about ``block_chars``
+    as compared.  Passages shorter than ``q`` characters count only where they
+    stand unchanged, as whole words.  Passages are indexed in blocks of about ``block_chars``
     characters, each held against all texts, so no more than a block is ever
-    sent to the tasks at once.  Null and empty texts and passages, and
-    passages shorter than ``q`` characters, match nothing; repeated rows give
-    repeated pairs.
+    sent to the tasks at once.  Null and empty texts and passages match
+    nothing; repeated rows give repeated pairs.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long"), F.col(text))
     items = passages.select(F.col(item_key).cast("long").alias("i"), F.col(item_text).alias("t")).where(
-        F.length("t") >= q).distinct()
+        "t IS NOT NULL").distinct()
     total = items.agg(F.sum(F.length("t"))).first()[0] or 0
     blocks = -(-total // block_chars)
     found = spark.createDataFrame([], MATCH_SCHEMA)

@@ -33,10 +33,10 @@ from vendorscope.llm.common import delete_stored, store
 MOST_BITS = 18
 STEP = 64
 #: Places where byte-level tokenizers always cut a text, so that frequent parts need encoding only once: behind a
-#: run of Latin letters, before the blank behind a visible character, and between a line's end and a letter.
+#: run of Latin letters, before the blank behind a visible character, and between a single line end and a letter.
 _LATIN = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}"
 CUTS = ((rf"([{_LATIN}])([\x01-@\[-`{{-\x7F])", "\\1\0\\2"), (r"([\pL\pM\pN\pP\pS]) ", "\\1\0 "),
-        (rf"\n([{_LATIN}])", "\n\0\\1"))
+        (rf"([\x00!-~])\n([{_LATIN}])", "\\1\n\0\\2"))
 
 
 #: Parts without white space inside, but for a blank in front.
