@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vendorscope.llm.common import delete_stored, store
+from vendorscope.llm.common import delete_stored, small_batches, store
 
 MOST_BITS = 18
 STEP = 64
@@ -260,8 +260,9 @@ def write(docs: DataFrame, key: str, text: str, path: str, tokenizer: str, end_i
     spark = docs.sparkSession
     ids_in_all = max(end_id + 1, Tokenizer.from_str(tokenizer).get_vocab_size())
     kind = "<u2" if ids_in_all <= 1 << 16 else "<u4"
-    ids = store(docs.select(F.col(key).cast("long").alias("doc_id"),
-                            encode(F.col(text), tokenizer, end_id, kind).alias("ids")), "ids")
+    with small_batches(spark):
+        ids = store(docs.select(F.col(key).cast("long").alias("doc_id"),
+                                encode(F.col(text), tokenizer, end_id, kind).alias("ids")), "ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
@@ -294,10 +295,11 @@ def write(docs: DataFrame, key: str, text: str, path: str, tokenizer: str, end_i
                 before += int(n.sum())
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("ids")]
-    (ids.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(pack, "doc_id long, before long, n_ids long, codes binary, offsets binary")
-     .withColumn("file", F.spark_partition_id())
-     .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
+    with small_batches(spark):
+        (ids.repartitionByRange(*order).sortWithinPartitions(*order)
+         .mapInArrow(pack, "doc_id long, before long, n_ids long, codes binary, offsets binary")
+         .withColumn("file", F.spark_partition_id())
+         .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/lengths")
     delete_stored(ids)
 
