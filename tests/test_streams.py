@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vendorscope import jobs
 from vendorscope.sources.tables import read_table
-from vendorscope.streaming import batches, ingest, merge, totals
+from vendorscope.streaming import batches, ingest, matching, merge, totals
 
 
 def rows(df):
@@ -84,3 +84,21 @@ def test_a_replaced_file_gives_fresh_totals(spark, small_dir, scratch):
         assert got.agg(F.sum("n_invoices")).first()[0] == part.count()
     assert rows(got.drop("n_invoices")) == rows(jobs.freight_summary(spark, small_dir).withColumn(
         "FreightCost", F.col("FreightCost").cast("decimal(25,2)")))
+
+
+def test_orders_match_their_invoices_whichever_stream_runs_ahead(spark, small_dir, scratch):
+    lines, bills = (read_table(spark, small_dir, t) for t in ("purchases", "vendor_invoice"))
+    sources = [(f"{scratch}/lines", None), (f"{scratch}/bills", None)]
+    quarter = lambda column, n: F.least(F.quarter(column) + 4 * (F.year(column) - 2024), F.lit(4)) == n
+    closed = []
+    for n, (line_quarters, bill_quarters) in enumerate((((1, 2, 3), (1,)), ((), (2,)), ((4,), (3,)), ((), (4,)))):
+        for q in line_quarters:
+            deliver(lines.where(quarter("PODate", q)), sources[0][0], 10 * n + q)
+        for q in bill_quarters:
+            deliver(bills.where(quarter("InvoiceDate", q)), sources[1][0], 10 * n + q)
+        got = matching.run_invoice_matching(spark, *sources, f"{scratch}/work", files_per_batch=1)  # resumes each time
+        closed.append(matching.closed_orders(spark, f"{scratch}/work").count())
+    assert rows(got) == rows(matching.match_orders(lines, bills))
+    assert 0 < closed[0] <= closed[1] < closed[2] <= closed[3] < got.count()
+    late = bills.distinct().where("InvoiceDate > PODate + INTERVAL 30 DAY")
+    assert late.count() > 0 and rows(matching.late_invoices(spark, f"{scratch}/work")) == rows(late)

@@ -644,6 +644,13 @@ def stream_freight_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_freight_totals(spark, path, stream_root(spark, "stream_freight_totals", tables_dir), base)
 
 
+def stream_invoice_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with what was delivered and what was billed for it, matched live from both streams."""
+    from vendorscope.streaming.matching import run_invoice_matching
+    lines, invoices = (stream_source(spark, tables_dir, name) for name in ("purchases", "vendor_invoice"))
+    return run_invoice_matching(spark, lines, invoices, stream_root(spark, "stream_invoice_matching", tables_dir))
+
+
 def incremental_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor summary kept current by merging streamed purchase and sales batches."""
     from vendorscope.streaming import merge
