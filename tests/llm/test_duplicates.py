@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from vendorscope.llm import components, decontaminate, repeats, simhash
@@ -79,6 +80,25 @@ def test_repeated_passages_match_all_windows(spark):
         assert {(r.doc_id, at) for r in got for at in range(r.start_word, r.end_word)} == want
 
 
+def test_passages_end_where_similarly_hashed_words_differ(spark):
+    known = {}
+    for i in range(5000):  # two words whose hashes begin with the same 16 bits
+        word = f"x{i}"
+        other = known.setdefault(xxhash.xxh64_intdigest(word.encode()) >> 48, word)
+        if other != word:
+            break
+    rng = random.Random(3)
+    unique = lambda n: [f"w{rng.random()}" for _ in range(n)]
+    docs = []
+    for n in (50, 51, 52, 90):
+        shared = unique(n)
+        docs += [unique(60) + [w] + shared + [v] + unique(60) for w, v in ((word, other), (other, word))]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = repeats.repeated_passages(frame, "doc_id", "text", 51).collect()
+    assert {(r.doc_id, r.start_word, r.n_words, r.other_id) for r in got} == {
+        (i, 61, n, i ^ 1) for i, n in enumerate((50, 50, 51, 51, 52, 52, 90, 90)) if n > 50}
+
+
 def test_passages_that_run_into_a_frequent_line(spark):
     rng = random.Random(8)
     unique = lambda n: [f"w{rng.random()}" for _ in range(n)]

@@ -22,6 +22,9 @@ from vendorscope.llm.common import MIX, TokenHashes, ngram_hashes, store
 
 #: Words whose joint hash selects a position and begins the suffix.
 GRAM = 12
+#: How a word behind or before those is written: 32 bits of its hash, so that different ones pass for
+#: equal once in four billion times.
+WORD = ">u4"
 #: A run of suffixes that begin alike is compared in parts of about so many, which bounds a task's memory.
 PART = 20_000
 SUFFIX = "suffix binary, left binary, doc_id long, nearest int, furthest int, places array<int>"
@@ -49,9 +52,11 @@ def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list, li
     """The kept suffixes of a text: words to the right, words to the left, the least and the most words by which
     a window that selects them begins before them, and where they stand.
 
-    A suffix is written as the hash of its first ``GRAM`` words and two bytes
-    for each further one, up to ``least`` words; zero bytes stand for words
-    behind the end of the text.  A text that holds the same suffix between the
+    A suffix is written as the hash of its first ``GRAM`` words and four bytes
+    for each further one, up to where the last window that selects it ends;
+    the words to the left reach back to where the first such window begins.
+    Zero bytes, which the shuffle compresses, stand for all others: the windows
+    there select other suffixes.  A text that holds the same suffix between the
     same words several times gives it once, with all places.
     """
     h = words.of((text or "").split())
@@ -61,12 +66,12 @@ def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list, li
     grams = ngram_hashes(h, GRAM)
     at, nearest, furthest = selected(grams, window)
     side = least - GRAM
-    short = np.zeros(len(h) + 2 * side, dtype=">u2")
-    short[side : side + len(h)] = np.maximum(h >> np.uint64(48), 1)
-    around = np.lib.stride_tricks.sliding_window_view(short, side)
-    right = around[at + side + GRAM].tobytes()
-    left = np.ascontiguousarray(around[at][:, ::-1]).tobytes()
-    keys, size = grams[at].astype(">u8").tobytes(), 2 * side
+    short = np.zeros(len(h) + 2 * side, dtype=WORD)
+    short[side : side + len(h)] = np.maximum(h >> np.uint64(32), 1)
+    around, away = np.lib.stride_tricks.sliding_window_view(short, side), np.arange(side)
+    right = np.where(away < side - nearest[:, None], around[at + side + GRAM], 0).astype(WORD).tobytes()
+    left = np.where(away < furthest[:, None], around[at][:, ::-1], 0).astype(WORD).tobytes()
+    keys, size = grams[at].astype(">u8").tobytes(), side * np.dtype(WORD).itemsize
     own: dict[tuple[bytes, bytes, int, int], list[int]] = {}
     for i, (place, near, far) in enumerate(zip(at.tolist(), nearest.tolist(), furthest.tolist(), strict=True)):
         own.setdefault((keys[8 * i : 8 * i + 8] + right[size * i : size * (i + 1)], left[size * i : size * (i + 1)], near, far),
@@ -75,7 +80,7 @@ def suffixes(text: str | None, words: TokenHashes, least: int) -> tuple[list, li
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words two lines of two-byte words share."""
+    """How many leading words two lines of words share."""
     same = (a == b) & (a != 0)
     return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
 
@@ -88,9 +93,9 @@ def _first_words(rows: pa.Table) -> np.ndarray:
 def _around(rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words to the right and to the left of each suffix's first ones, and its text."""
     side = least - GRAM
-    suffix = np.frombuffer(b"".join(rows["suffix"].to_pylist()), np.uint8).reshape(len(rows), 8 + 2 * side)
-    right = np.ascontiguousarray(suffix[:, 8:]).view(">u2")
-    left = np.frombuffer(b"".join(rows["left"].to_pylist()), ">u2").reshape(len(rows), side)
+    suffix = np.frombuffer(b"".join(rows["suffix"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    right = np.ascontiguousarray(suffix[:, 8:]).view(WORD)
+    left = np.frombuffer(b"".join(rows["left"].to_pylist()), WORD).reshape(len(rows), side)
     return right, left, rows["doc_id"].fill_null(-1).to_numpy()
 
 
