@@ -11,6 +11,7 @@ compared by their hashes.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,10 @@ GRAM = 12
 WORD = ">u4"
 #: A run of suffixes that begin alike is compared in parts of about so many, which bounds a task's memory.
 PART = 20_000
-SUFFIX = "suffix binary, left binary, doc_id long, nearest int, furthest int, places array<int>"
+#: The ranges that suffixes are dealt to come from about so many texts for each of them.
+TEXTS_PER_RANGE = 20
+SUFFIX = "suffix binary, left binary, doc_id long, nearest int, furthest int, places array<int>, range int"
+ORDER = ["suffix", "left", "doc_id"]
 FOUND = "doc_id long, start int, stop int, other_id long, window long"
 
 
@@ -204,6 +208,21 @@ def passages(rows: pa.Table, least: int, reach: int, begun: bool, goes_on: bool)
         yield from compare_windows(rows.filter(pa.array(many)), least, apart[many])
 
 
+def _place(suffix: bytes, left: bytes, doc_id: int | None) -> tuple[bytes, bytes, float]:
+    """What orders suffixes as Spark does, null ids first."""
+    return suffix, left, float("-inf") if doc_id is None else doc_id
+
+
+def even_ranges(sample: DataFrame, parts: int) -> list[tuple[bytes, bytes, float]]:
+    """Where all but the first of ``parts`` ranges begin that hold about equally many suffixes of ``sample``.
+
+    Only these places reach the driver.  They decide how even the ranges are, never what is found.
+    """
+    ranges = (sample.select(*ORDER).repartitionByRange(parts, *ORDER).withColumn("part", F.spark_partition_id())
+              .groupBy("part").agg(F.min(F.struct(*ORDER)).alias("low")))
+    return sorted(_place(bytes(r.low.suffix), bytes(r.low.left), r.low.doc_id) for r in ranges.collect())[1:]
+
+
 def repeated_passages(docs: DataFrame, key: str, text: str, least: int = 50, reach: int = 8) -> DataFrame:
     """Passages of at least ``least`` words that also stand in another text.
 
@@ -216,10 +235,13 @@ def repeated_passages(docs: DataFrame, key: str, text: str, least: int = 50, rea
     short texts have no passage.
 
     Suffixes are dealt to tasks by sorted ranges that also split equal ones,
-    so a passage in very many texts is spread; windows that may have copies in
+    so a passage in very many texts is spread.  A few texts show where the
+    ranges begin, so that the suffixes of all are selected only once.  Windows that may have copies in
     another range meet once more at the end, at most a few of each per range.
     """
 
+    begins_at: list[tuple[bytes, bytes, float]] = []
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = TokenHashes()
         for batch in batches:
@@ -231,8 +253,10 @@ def repeated_passages(docs: DataFrame, key: str, text: str, least: int = 50, rea
                         to.extend(new)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary()), pa.array(rows[5], pa.int64()),
-                     pa.array(rows[2], pa.int32()), pa.array(rows[3], pa.int32()), pa.array(rows[4], pa.list_(pa.int32()))],
-                    names=["suffix", "left", "doc_id", "nearest", "furthest", "places"])
+                     pa.array(rows[2], pa.int32()), pa.array(rows[3], pa.int32()), pa.array(rows[4], pa.list_(pa.int32())),
+                     pa.array([bisect_right(begins_at, _place(*row)) for row in zip(rows[0], rows[1], rows[5], strict=True)],
+                              pa.int32())],
+                    names=["suffix", "left", "doc_id", "nearest", "furthest", "places", "range"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, begun = None, True
@@ -252,9 +276,12 @@ def repeated_passages(docs: DataFrame, key: str, text: str, least: int = 50, rea
         if held is not None and len(held):
             yield from passages(held, least, reach, begun, True)
 
-    order = ["suffix", "left", "doc_id"]
-    found = store(docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(select, SUFFIX)
-                  .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, FOUND), "repeats")
+    texts = docs.select(F.col(key).cast("long"), F.col(text))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, TEXTS_PER_RANGE * parts / max(1, texts.count()))
+    begins_at = even_ranges(texts.sample(share, seed=1).mapInArrow(select, SUFFIX), parts)
+    found = store(texts.mapInArrow(select, SUFFIX).repartitionById(len(begins_at) + 1, "range").drop("range")
+                  .sortWithinPartitions(*ORDER).mapInArrow(match, FOUND), "repeats")
     same = Window.partitionBy("window")
     across = (found.where("window IS NOT NULL").withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
               .where("low < high").withColumn("other_id", F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))))
