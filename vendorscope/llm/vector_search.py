@@ -124,7 +124,7 @@ def quantised(vector: Column, scale: int) -> Column:
 
 
 def top_k(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int = 20, scale: int = 64,
-          index_rows: int = 65_536, query_rows: int = 256) -> DataFrame:
+          index_rows: int = 65_536, query_rows: int = 4096) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query row, and fewer only where there are fewer.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
@@ -133,12 +133,15 @@ def top_k(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int =
     part, and rows that repeat an id and vector count once.  Vectors must have
     one length.  The rows are cut into blocks of about ``index_rows``, the
     queries into blocks of about ``query_rows``; each task holds one of each.
+    Only where that makes fewer tasks than the cluster has cores are the queries
+    cut further, so the rows are copied once per ``query_rows`` queries or core.
     """
     rows = store(vectors.select(F.col(key).cast("long").alias("id"), quantised(F.col(vector), scale).alias("v"),
                                 is_query.alias("q"))
                  .where("id IS NOT NULL AND v IS NOT NULL").dropDuplicates(["id", "v"]), "vectors")
     n, queries = rows.agg(F.count(F.lit(1)), F.count_if("q")).first()
-    blocks, turns = max(1, -(-n // index_rows)), max(1, -(-queries // query_rows))
+    blocks = max(1, -(-n // index_rows))
+    turns = max(1, -(-queries // query_rows), min(queries, -(-vectors.sparkSession.sparkContext.defaultParallelism // blocks)))
 
     def block(parts: int, name: str) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(parts)).cast("int")
