@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,18 +51,34 @@ def products_ordered_together(purchases: DataFrame, least_orders: int = 10) -> D
     """Every set of two or more products that at least ``least_orders`` purchase orders contain.
 
     ``lift`` compares the set's share of all orders with the one expected if
-    its products were ordered independently.  The sets are found by FP-growth,
-    which deals the orders out by product and never lists pairs.
+    its products were ordered independently.
+
+    Sets grow by one product a pass, in ascending order.  An order keeps, for
+    each set found in it, only the later products that often enough come with
+    that set; equal orders are counted as one.  All passes are joins and sums
+    over rows, so no task holds more than its share of them.
     """
-    baskets = materialize(purchases.groupBy("VendorNumber", "PONumber").agg(F.collect_set("Brand").alias("items")).select("items"))
-    n = baskets.count()
-    if n < least_orders:
-        return purchases.limit(0).select(F.array("Brand").alias("brands"), F.lit(0).cast("bigint").alias("n_orders"),
-                                         F.lit(0.0).alias("share"), F.lit(0.0).alias("lift"))
-    found = materialize(FPGrowth(minSupport=(least_orders - 0.5) / n).fit(baskets).freqItemsets.withColumn("share", F.col("freq") / F.lit(n)))
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("brand"), F.col("share").alias("alone"))
-    sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("brands"), F.col("freq").alias("n_orders"), "share")
-    return (sets.withColumn("brand", F.explode("brands")).join(single, "brand").groupBy("brands", "n_orders", "share")
+    order = ["VendorNumber", "PONumber"]
+    lines = materialize(purchases.select(*order, "Brand").distinct())
+    n = lines.select(*order).distinct().count()
+    single = materialize(lines.groupBy("Brand").agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= least_orders))
+    baskets = (lines.join(single, "Brand", "left_semi").groupBy(*order).agg(F.sort_array(F.collect_list("Brand")).alias("later"))
+               .groupBy("later").agg(F.count(F.lit(1)).alias("n")))
+    left = materialize(baskets.select(F.monotonically_increasing_id().alias("basket"), "n", F.array().cast("array<bigint>").alias("brands"), "later"))
+    found = []
+    while True:
+        grown = left.select("basket", "n", "brands", "later", F.posexplode("later").alias("at", "brand")).select(
+            "basket", "n", F.concat("brands", F.array("brand")).alias("brands"), F.expr("slice(later, at + 2, size(later))").alias("later"))
+        held = grown.select("basket", "n", "brands", F.explode("later").alias("brand"))
+        sets = materialize(held.groupBy("brands", "brand").agg(F.sum("n").alias("n_orders")).where(F.col("n_orders") >= least_orders))
+        found.append(sets.select(F.concat("brands", F.array("brand")).alias("brands"), "n_orders"))
+        if sets.isEmpty():
+            break
+        left = materialize(held.join(sets, ["brands", "brand"], "left_semi").groupBy("basket", "n", "brands")
+                           .agg(F.sort_array(F.collect_list("brand")).alias("later")).where(F.size("later") > 1))
+    alone = single.select(F.col("Brand").alias("brand"), (F.col("n_orders") / F.lit(n)).alias("alone"))
+    rows = reduce(DataFrame.unionByName, found).withColumn("share", F.col("n_orders") / F.lit(n))
+    return (rows.withColumn("brand", F.explode("brands")).join(alone, "brand").groupBy("brands", "n_orders", "share")
             .agg(F.product("alone").alias("expected"))
             .select("brands", "n_orders", "share", (F.col("share") / F.col("expected")).alias("lift")))
 
