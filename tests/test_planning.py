@@ -86,6 +86,21 @@ def test_chosen_vendors_equal_a_plain_greedy_run(spark, seed, at_once):
     assert not planning.fewest_vendors(frames[0].limit(0), frames[1]).collect()
 
 
+def test_many_vendors_are_settled_in_few_passes(spark):
+    """Each of 300 vendors is the only one for a product of its own, and any two neighbours share one."""
+    rows = [(v, b) for v in range(300) for b in (v, 1000 + v, 1000 + (v + 1) % 300)]
+    can = defaultdict(set)
+    for v, b in rows:
+        can[v].add(b)
+    spark.sparkContext.setJobGroup("few-passes", "choosing vendors")
+    try:
+        got = planning.fewest_vendors(spark.createDataFrame(rows, "VendorNumber long, Brand long")).orderBy("step").collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [(r.step, r.VendorNumber, r.n_new) for r in got] == greedy({b for _, b in rows}, can)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")) < 25
+
+
 def test_stock_out_periods_of_a_small_ledger(spark):
     """Store 1: 5 units on day 1, all sold by day 3, 4 more come on day 6 and go the same day, a count finds 2 on day 9."""
     def rows(values, schema):

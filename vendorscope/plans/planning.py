@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vendorscope.operators.dedup import drop_repeated_lines
 from vendorscope.operators.materialize import materialize
 
+#: Vendors that one pass of ``fewest_vendors`` looks at, at most.
+MOST_VENDORS = 2000
+
 
 def demand_forecast(sales: DataFrame, weight: float = 0.25, judged_months: int = 3) -> DataFrame:
     """Units each product will sell next month by exponential smoothing, and how far such forecasts were off.
@@ -83,45 +89,68 @@ def products_ordered_together(purchases: DataFrame, least_orders: int = 10) -> D
             .select("brands", "n_orders", "share", (F.col("share") / F.col("expected")).alias("lift")))
 
 
-def fewest_vendors(purchases: DataFrame, *suppliers: DataFrame, at_once: int = 16) -> DataFrame:
+def fewest_vendors(purchases: DataFrame, *suppliers: DataFrame, at_once: int = 500_000) -> DataFrame:
     """A short list of vendors that together can supply every product in ``purchases``.
 
     Each step takes the vendor that can supply the most products still open,
     the smallest number first.  A vendor can supply what ``purchases`` or one
     of the ``suppliers`` tables names it for.
 
-    Products with the same vendors are counted together.  One pass counts, for
-    the ``at_once`` vendors with the most open products, how many products each
-    combination of them has.  From these few numbers steps are taken for as
-    long as no other vendor can be ahead: its count can only have fallen.
+    Products with the same vendors are counted together.  A pass looks at the
+    vendors with the most open products, as many as have ``at_once`` products
+    together, and counts how many products each combination of them has.  From
+    these numbers steps are taken for as long as no other vendor can be ahead:
+    its count can only have fallen.  So one pass settles hundreds of vendors,
+    and what it brings together stays bounded.
     """
     can = reduce(DataFrame.unionByName, [t.select("VendorNumber", "Brand") for t in (purchases, *suppliers)])
-    sets = materialize(can.groupBy("Brand").agg(F.sort_array(F.collect_set("VendorNumber")).alias("vendors"))
+    left = materialize(can.groupBy("Brand").agg(F.sort_array(F.collect_set("VendorNumber")).alias("vendors")).where(F.size("vendors") > 0)
                        .join(purchases.select("Brand").distinct(), "Brand", "left_semi")
                        .groupBy("vendors").agg(F.count(F.lit(1)).alias("n")))
-    needed = sets.agg(F.sum("n")).first()[0] or 0
+    needed = left.agg(F.sum("n")).first()[0] or 0
     chosen: list[tuple[int, int, int, int, float]] = []
     covered = 0
     while covered < needed:
-        taken = F.array(*[F.lit(v).cast("bigint") for _, v, *_ in chosen]).cast("array<bigint>")
-        left = sets.where(~F.arrays_overlap("vendors", taken))
-        first = (left.select(F.explode("vendors").alias("v"), "n").groupBy("v").agg(F.sum("n").alias("n"))
-                 .orderBy(F.desc("n"), "v").limit(at_once + 1).collect())
-        ahead, rival = first[:at_once], first[at_once:]
-        bits = [F.when(F.array_contains("vendors", r.v), 1 << i).otherwise(0) for i, r in enumerate(ahead)]
-        groups = {r.held: r.n for r in left.groupBy(reduce(Column.__add__, bits).alias("held")).agg(F.sum("n").alias("n")).collect()}
-        while covered < needed:
-            counts = [sum(n for held, n in groups.items() if held >> i & 1) for i in range(len(ahead))]
-            best = min(range(len(ahead)), key=lambda i: (-counts[i], ahead[i].v))
-            if not counts[best] or rival and (-counts[best], ahead[best].v) > (-rival[0].n, rival[0].v):
-                break
-            groups = {held: n for held, n in groups.items() if not held >> best & 1}
-            covered += counts[best]
-            chosen.append((len(chosen) + 1, ahead[best].v, counts[best], covered, covered / needed))
+        counts = left.select(F.explode("vendors").alias("v"), "n").groupBy("v").agg(F.sum("n").alias("n"))
+        first = counts.orderBy(F.desc("n"), "v").limit(MOST_VENDORS + 1).collect()
+        k = max(1, sum(total <= at_once for total in accumulate(r.n for r in first[:MOST_VENDORS])))
+        ahead, rival = {r.v: r.n for r in first[:k]}, first[k:k + 1]
+        held = left.select(F.filter("vendors", lambda v: v.isin(list(ahead))).alias("held"), "n").where(F.size("held") > 0)
+        taken = _take_steps(ahead, held.groupBy("held").agg(F.sum("n").alias("n")).collect(), (-rival[0].n, rival[0].v) if rival else None)
+        for vendor, n in taken:
+            covered += n
+            chosen.append((len(chosen) + 1, vendor, n, covered, covered / needed))
+        if covered < needed:
+            left = materialize(left.where(~F.exists("vendors", lambda v: v.isin([vendor for vendor, _ in taken]))))
     return purchases.sparkSession.createDataFrame(
         chosen, "step int, VendorNumber bigint, n_new bigint, n_covered bigint, share_covered double")
 
 
+def _take_steps(counts: dict[int, int], groups: list[Row], rival: tuple[int, int] | None) -> list[tuple[int, int]]:
+    """The vendors to take one after the other, with the products each adds, until ``rival`` may be ahead."""
+    having = defaultdict(set)
+    for i, group in enumerate(groups):
+        for vendor in group.held:
+            having[vendor].add(i)
+    queue = [(-n, vendor) for vendor, n in counts.items()]
+    heapify(queue)
+    taken = []
+    while queue:
+        n, vendor = heappop(queue)
+        if -n != counts[vendor]:  # it has lost products since
+            if counts[vendor]:
+                heappush(queue, (-counts[vendor], vendor))
+            continue
+        if rival and (n, vendor) > rival:
+            break
+        taken.append((vendor, -n))
+        for i in list(having[vendor]):
+            for other in groups[i].held:
+                counts[other] -= groups[i].n
+                having[other].discard(i)
+    return taken
+
+
 # Reference SQL (DuckDB dialect): the same figures month by month.
 DEMAND_FORECAST_SQL = """
 WITH RECURSIVE lines AS (SELECT DISTINCT SalesLineId, Brand, SalesDate, SalesQuantity FROM retail_sales),
