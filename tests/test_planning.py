@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -119,3 +120,12 @@ def test_stock_out_periods_of_a_small_ledger(spark):
         "PurchasePrice", F.col("PurchasePrice").cast("decimal(10,2)"))).collect()
     assert [(r.Store, str(r.count_date), r.received, r.sold, r.expected, r.counted, r.difference, float(r.value)) for r in checked] == [
         (1, "2024-01-09", 4, 9, 0, 2, 2, 5.0)]
+
+
+@pytest.mark.parametrize("job", ["stock_count_reconciliation"])
+def test_stock_is_dealt_out_to_more_tasks_the_more_lines_there_are(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(stockouts, "LINES_A_TASK", 100, raising=False)
+    lines = sum(jobs.read_table(spark, small_dir, t).count() for t in ("stock_counts", "purchases", "retail_sales"))
+    plan = getattr(jobs, job)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(Store#\d+L?, Brand#\d+L?, (?:day#\d+, )?(\d+)\)", plan)]
+    assert dealt and min(dealt) >= lines // 100

@@ -10,20 +10,31 @@ from vendorscope.operators.dedup import drop_repeated_lines
 ITEM = ["Store", "Brand"]
 
 
-def valid_counts(counts: DataFrame) -> DataFrame:
-    """One line per store, product and day: the ``counted`` units, the latest count line if there are several."""
-    return counts.where("CountedQuantity IS NOT NULL").groupBy(*ITEM, F.to_date("CountDate").alias("day")).agg(
-        F.max_by("CountedQuantity", "CountLineId").alias("counted"))
+#: Lines that one task handles, about.
+LINES_A_TASK = 500_000
 
 
-def daily_movements(purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    """Units ``received`` and ``sold`` per store, product and day; unknown quantities count 0."""
-    arrived = drop_repeated_lines(purchases.where("ReceivingDate IS NOT NULL").select(
-        "PurchaseLineId", *ITEM, "ReceivingDate", "Quantity"), "PurchaseLineId").select(
-        *ITEM, F.to_date("ReceivingDate").alias("day"), F.coalesce("Quantity", F.lit(0)).alias("received"), F.lit(0).alias("sold"))
-    left = drop_repeated_lines(sales.select("SalesLineId", *ITEM, "SalesDate", "SalesQuantity"), "SalesLineId").select(
-        *ITEM, F.to_date("SalesDate").alias("day"), F.lit(0).alias("received"), F.coalesce("SalesQuantity", F.lit(0)).alias("sold"))
-    return arrived.unionByName(left).groupBy(*ITEM, "day").agg(F.sum("received").alias("received"), F.sum("sold").alias("sold"))
+def stock_days(counts: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units ``counted``, ``received`` and ``sold`` per store, product and day, dealt out by store and product.
+
+    Of several counts on a day the latest line stands, ``counted`` is null on
+    days without one, and unknown quantities moved count 0.  The rows are dealt
+    out to more tasks the more lines there are, so that the sorts behind need
+    the same memory at any size.
+    """
+    none = F.lit(None).cast("bigint")
+    counted = counts.where("CountedQuantity IS NOT NULL").select(
+        "CountLineId", *ITEM, F.to_date("CountDate").alias("day"), F.col("CountedQuantity").alias("counted"), F.lit(0).alias("received"), F.lit(0).alias("sold"))
+    arrived = purchases.where("ReceivingDate IS NOT NULL").select(
+        "PurchaseLineId", *ITEM, F.to_date("ReceivingDate").alias("day"), none.alias("counted"), F.coalesce("Quantity", F.lit(0)).alias("received"), F.lit(0).alias("sold"))
+    left = sales.select(
+        "SalesLineId", *ITEM, F.to_date("SalesDate").alias("day"), none.alias("counted"), F.lit(0).alias("received"), F.coalesce("SalesQuantity", F.lit(0)).alias("sold"))
+    tasks = sum(t.count() for t in (counts, purchases, sales)) // LINES_A_TASK + 1
+    lines = counted.union(arrived).union(left).withColumnRenamed("CountLineId", "line").repartition(tasks, *ITEM, "day")
+    # A line of one table never equals one of another, unless it moved nothing.
+    return drop_repeated_lines(lines, "line").groupBy(*ITEM, "day").agg(
+        F.max_by("counted", F.when(F.col("counted").isNotNull(), F.col("line"))).alias("counted"),
+        F.sum("received").alias("received"), F.sum("sold").alias("sold")).repartition(tasks, *ITEM)
 
 
 def stock_changes(counts: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
@@ -32,10 +43,10 @@ def stock_changes(counts: DataFrame, purchases: DataFrame, sales: DataFrame) ->
     A count shows what was there before that day's trade, and what came before
     it no longer matters.
     """
-    days = valid_counts(counts).join(daily_movements(purchases, sales), [*ITEM, "day"], "full_outer")
+    days = stock_days(counts, purchases, sales)
     so_far = Window.partitionBy(*ITEM).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     since_count = Window.partitionBy(*ITEM, "n_counts").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    moved = F.coalesce("received", F.lit(0)) - F.coalesce("sold", F.lit(0))
+    moved = F.col("received") - F.col("sold")
     return (days.withColumn("n_counts", F.count("counted").over(so_far)).where("n_counts > 0")
             .withColumn("stock", F.first("counted").over(since_count) + F.sum(moved).over(since_count)))
 
@@ -59,12 +70,12 @@ def stock_out_periods(counts: DataFrame, purchases: DataFrame, sales: DataFrame)
 
 def stock_count_reconciliation(counts: DataFrame, purchases: DataFrame, sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Each count against the one before plus deliveries minus sales, with the difference at the lowest listed unit cost."""
-    days = valid_counts(counts).join(daily_movements(purchases, sales), [*ITEM, "day"], "full_outer")
+    days = stock_days(counts, purchases, sales)
     before = Window.partitionBy(*ITEM).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     spans = days.withColumn("span", F.count("counted").over(before.rowsBetween(Window.unboundedPreceding, 0)))
     spans = spans.where("span > 0").groupBy(*ITEM, "span").agg(
         F.min("day").alias("previous_date"), F.min_by("counted", "day").alias("previous"),
-        F.coalesce(F.sum("received"), F.lit(0)).alias("received"), F.coalesce(F.sum("sold"), F.lit(0)).alias("sold"))
+        F.sum("received").alias("received"), F.sum("sold").alias("sold"))
     next_count = Window.partitionBy(*ITEM).orderBy("span")
     expected = F.col("previous") + F.col("received") - F.col("sold")
     rows = spans.withColumns({"count_date": F.lead("previous_date").over(next_count), "counted": F.lead("previous").over(next_count),
