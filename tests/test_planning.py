@@ -122,7 +122,7 @@ def test_stock_out_periods_of_a_small_ledger(spark):
         (1, "2024-01-09", 4, 9, 0, 2, 2, 5.0)]
 
 
-@pytest.mark.parametrize("job", ["stock_count_reconciliation"])
+@pytest.mark.parametrize("job", ["stock_count_reconciliation", "stock_out_periods"])
 def test_stock_is_dealt_out_to_more_tasks_the_more_lines_there_are(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(stockouts, "LINES_A_TASK", 100, raising=False)
     lines = sum(jobs.read_table(spark, small_dir, t).count() for t in ("stock_counts", "purchases", "retail_sales"))
