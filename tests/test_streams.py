@@ -102,3 +102,17 @@ def test_orders_match_their_invoices_whichever_stream_runs_ahead(spark, small_di
     assert 0 < closed[0] <= closed[1] < closed[2] <= closed[3] < got.count()
     late = bills.distinct().where("InvoiceDate > PODate + INTERVAL 30 DAY")
     assert late.count() > 0 and rows(matching.late_invoices(spark, f"{scratch}/work")) == rows(late)
+
+
+def test_merged_batches_carry_only_what_is_summed(spark, small_dir, scratch, monkeypatch):
+    from vendorscope import jobs
+    from vendorscope.streaming import merge
+    carried, search = [], merge.unseen_lines
+
+    def note(batch, *args):
+        carried.extend(batch.columns)
+        return search(batch, *args)
+
+    monkeypatch.setattr(merge, "unseen_lines", note)
+    merge.merge_lines(spark, scratch, "retail_sales", *jobs.stream_source(spark, small_dir, "retail_sales"))
+    assert set(carried) == {"SalesLineId", "LoadedAt", "VendorNo", "Brand", "SalesQuantity", "SalesDollars", "SalesPrice", "ExciseTax"}

@@ -36,6 +36,10 @@ SALES_SUMS = columns(
     VendorNo="bigint", Brand="bigint", sq="bigint", sd="decimal(25,2)", sp="decimal(25,2)",
     et="decimal(25,2)")
 
+#: The columns that the sums of a batch are made from.
+SUMMED = {"purchases": [*PURCHASE_KEYS, "Quantity", "Dollars"],
+          "retail_sales": ["VendorNo", "Brand", "SalesQuantity", "SalesDollars", "SalesPrice", "ExciseTax"]}
+
 
 def purchase_partials(lines: DataFrame) -> DataFrame:
     """Per-batch sums of priced purchase lines per (vendor, name, brand, description, unit cost)."""
@@ -56,7 +60,8 @@ def merge_lines(spark: SparkSession, root: str, kind: str, source: str, base_pat
     key, sums = LINE_IDS[kind], {"purchases": purchase_partials, "retail_sales": sales_partials}[kind]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = unseen_lines(batch, batch_id, f"{root}/{kind}_seen", key, TIME_COLUMNS[kind]).persist()
+        # Only what is summed goes through the search for repeated lines.
+        new = unseen_lines(batch.select(key, TIME_COLUMNS[kind], *SUMMED[kind]), batch_id, f"{root}/{kind}_seen", key, TIME_COLUMNS[kind]).persist()
         write_batch(sums(new), f"{root}/{kind}_partials", batch_id)
         write_batch(new.select(key, "month"), f"{root}/{kind}_seen", batch_id, "month")
         new.unpersist()
